@@ -48,11 +48,11 @@ def decode_flags(flags_col: str, tags) -> "F.Column":
 
 def decoded_catalog(movies: DataFrame, genres: DataFrame) -> DataFrame:
     """item_id, title, release_date and decoded genres of each latest listing."""
-    tags = tag_map(genres).scalar()
     latest = latest_listing(movies.select("item_id", "title", "release_date",
                                           "genre_flags", "updated_at"))
-    return latest.select("item_id", "title", "release_date",
-                         decode_flags("genre_flags", tags).alias("genres"))
+    with_tags = latest.withColumn("_tags", tag_map(genres).scalar())
+    return with_tags.select("item_id", "title", "release_date",
+                            decode_flags("genre_flags", F.col("_tags")).alias("genres"))
 
 
 def current_titles(movies: DataFrame) -> DataFrame:
