@@ -29,7 +29,10 @@ def assign(vecs: DataFrame, centres: DataFrame) -> DataFrame:
     scored = F.transform(fits, lambda c: F.struct(
         vx.sq_dist("v", c.getField("cv")).alias("d"), c.getField("cid").alias("cid")))
     best = F.array_min(scored)
-    return (vecs.select("id", best.alias("_best")).where(F.col("_best").isNotNull())
+    # filter on the cheap size test so the distances are computed once
+    return (vecs.where(F.exists(F.col("_centres"),
+                                lambda c: F.size(c.getField("cv")) == F.col("dim")))
+            .select("id", best.alias("_best"))
             .select("id", F.col("_best.cid").alias("cluster"), F.col("_best.d").alias("sq_dist")))
 
 

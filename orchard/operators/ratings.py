@@ -61,7 +61,7 @@ def latest_per_pair(valid: DataFrame) -> DataFrame:
     return latest.select(
         "user_id", "item_id",
         F.pmod(F.col("_k"), F.lit(8)).cast("double").alias("rating"),
-        F.expr("floor(_k / 8)").alias("ts"),
+        F.expr("(_k - pmod(_k, 8)) div 8").alias("ts"),
     )
 
 

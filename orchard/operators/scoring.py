@@ -164,3 +164,74 @@ def unit_vectors(vecs: DataFrame) -> DataFrame:
     n = vx.norm("v")
     return vecs.withColumn("v", F.when(n > 0, vx.scale("v", 1.0 / n))
                            .otherwise(F.transform("v", lambda x: F.lit(float("nan")))))
+
+
+# ---------------------------------------------------------------- positions in full rankings
+
+
+def _positions_fn(pdf: pd.DataFrame) -> pd.DataFrame:
+    users = pdf[pdf["side"] == 0]
+    items = pdf[pdf["side"] == 1]
+    rel = pdf[pdf["side"] == 2]
+    empty = pd.DataFrame({"user_id": pd.Series([], dtype="int64"),
+                          "item_id": pd.Series([], dtype="int64"),
+                          "beats": pd.Series([], dtype="int64")})
+    if rel.empty or users.empty:
+        return empty
+    uid = users["id"].to_numpy(dtype=np.int64)
+    um = np.stack(users["v"].to_numpy()).astype(np.float64)
+    ru = rel["id"].to_numpy(dtype=np.int64)
+    ri = rel["item"].to_numpy(dtype=np.int64)
+    if items.empty:
+        return pd.DataFrame({"user_id": ru, "item_id": ri, "beats": np.zeros(len(ru), np.int64)})
+    iid = items["id"].to_numpy(dtype=np.int64)
+    im = np.stack(items["v"].to_numpy()).astype(np.float64)
+    rv = np.stack(rel["v"].to_numpy()).astype(np.float64)
+    row_of = pd.Series(np.arange(len(uid)), index=uid)
+    rows = row_of.reindex(ru).to_numpy()
+    s = um @ im.T
+    beats = np.zeros(len(ru), dtype=np.int64)
+    known = ~np.isnan(rows)
+    by_user = pd.Series(np.nonzero(known)[0]).groupby(rows[known].astype(np.int64))
+    for r, idx in by_user:
+        idx = idx.to_numpy()
+        own = rv[idx] @ um[r]
+        scores = s[r][None, :]
+        mine = ri[idx][:, None]
+        better = (scores > own[:, None]) | ((scores == own[:, None]) & (iid[None, :] < mine))
+        better &= iid[None, :] != mine
+        beats[idx] = better.sum(axis=1)
+    return pd.DataFrame({"user_id": ru, "item_id": ri, "beats": beats})
+
+
+def relevant_positions(users: DataFrame, items: DataFrame, relevant: DataFrame,
+                       block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """user_id, item_id, pos: where each relevant item falls in its user's
+    ranking of every item (score descending, ties by item id).
+
+    The full rankings are never materialized: each block pair counts, for the
+    relevant pairs of its users, how many of its items score higher, and the
+    counts are summed per pair.
+    """
+    bl, br = _n_blocks(users, block_rows), _n_blocks(items, block_rows)
+    lrows = (users.withColumn("lb", F.pmod(F.xxhash64("id"), F.lit(bl)))
+             .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(br - 1))))
+             .select("dim", "lb", "rb", F.lit(0).alias("side"), "id",
+                     F.lit(None).cast("long").alias("item"), "v"))
+    rrows = (items.withColumn("rb", F.pmod(F.xxhash64("id"), F.lit(br)))
+             .withColumn("lb", F.explode(F.sequence(F.lit(0), F.lit(bl - 1))))
+             .select("dim", "lb", "rb", F.lit(1).alias("side"), "id",
+                     F.lit(None).cast("long").alias("item"), "v"))
+    item_vecs = items.select(F.col("id").alias("item_id"), F.col("v").alias("iv"),
+                             F.col("dim").alias("idim"))
+    prow = (relevant.join(item_vecs, "item_id")
+            .withColumn("lb", F.pmod(F.xxhash64("user_id"), F.lit(bl)))
+            .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(br - 1))))
+            .select(F.col("idim").alias("dim"), "lb", "rb", F.lit(2).alias("side"),
+                    F.col("user_id").alias("id"), F.col("item_id").alias("item"),
+                    F.col("iv").alias("v")))
+    groups = lrows.unionByName(rrows).unionByName(prow)
+    counted = groups.groupBy("dim", "lb", "rb").applyInPandas(
+        _positions_fn, "user_id long, item_id long, beats long")
+    return counted.groupBy("user_id", "item_id").agg(
+        (F.sum("beats") + 1).cast("int").alias("pos"))
