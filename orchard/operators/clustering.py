@@ -55,12 +55,19 @@ def cost(assigned: DataFrame) -> DataFrame:
 
 def fit_best_of(vecs: DataFrame, k: int, max_iter: int = 10, runs: int = 3,
                 seed: int = 7) -> tuple[KMeansModel, float, int]:
-    """Fit ``runs`` seeded k-means models and keep the one of lowest training cost."""
-    data = vecs.select(array_to_vector("v").alias("features")).cache()
+    """Fit ``runs`` seeded k-means models and keep the one of lowest cost.
+
+    The cost is the squared distance of every row to the nearest *final*
+    centre, computed with :func:`cost`; the fit summary's training cost is
+    measured before the last centre update and can rank runs differently.
+    """
+    data = vecs.select("id", "v", "dim").cache()
+    feats = data.select(array_to_vector("v").alias("features"))
+    spark = vecs.sparkSession
     best = None
     for r in range(runs):
-        model = KMeans(k=k, maxIter=max_iter, seed=seed + r, featuresCol="features").fit(data)
-        c = model.summary.trainingCost
+        model = KMeans(k=k, maxIter=max_iter, seed=seed + r, featuresCol="features").fit(feats)
+        c = cost(assign(data, centres_of(spark, model))).first()["cost"]
         if best is None or c < best[1]:
             best = (model, c, seed + r)
     data.unpersist()

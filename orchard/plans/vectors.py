@@ -249,3 +249,21 @@ def fit_kmeans(spark: SparkSession, data_dir: str, k: int = 5, max_iter: int = 1
                     F.coalesce("size", F.lit(0)).alias("size"),
                     F.coalesce("cost", F.lit(0.0)).alias("cost"),
                     F.lit(seed).alias("seed"), F.lit(total).alias("run_cost")))
+
+
+def approx_similar_items(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """About k nearest other items per item, from an inverted-file index.
+
+    Vectors of each length are indexed separately (the set of lengths is
+    small). Zero vectors have no defined cosine and are not indexed.
+    """
+    from orchard.operators.neighbours import approx_top_k
+    vecs = load_vectors(spark, data_dir)
+    dims = [r["dim"] for r in vecs.select("dim").distinct().collect()]
+    parts = [approx_top_k(vecs.where(F.col("dim") == d), k) for d in dims]
+    if not parts:
+        return spark.createDataFrame([], "vec_id long, rank int, neighbour_id long, cosine double")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -23,3 +23,28 @@ from tests.conftest import assert_same_rows
 def test_vector_jobs_match_sql(spark, request, folder, name, sql):
     data = request.getfixturevalue(folder)
     assert_same_rows(getattr(plan, name)(spark, data), sql, data, digits=8)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_approx_neighbours_recall(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    exact = {}
+    for r in plan.all_items_top_similar(spark, data).collect():
+        if r.cosine is not None:
+            exact.setdefault(r.vec_id, set()).add(r.neighbour_id)
+    got = plan.approx_similar_items(spark, data).collect()
+    approx = {}
+    for r in got:
+        assert r.vec_id != r.neighbour_id
+        approx.setdefault(r.vec_id, set()).add(r.neighbour_id)
+    assert all(len(v) <= 10 for v in approx.values())
+    recall = sum(len(exact[q] & approx.get(q, set())) / len(exact[q]) for q in exact) / len(exact)
+    assert recall >= 0.9
+
+
+def test_fit_kmeans_keeps_cheapest_run(spark, small):
+    rows = plan.fit_kmeans(spark, small).collect()
+    assert len(rows) == 5
+    assert abs(sum(r.cost for r in rows) - rows[0].run_cost) <= 1e-6 * max(1.0, rows[0].run_cost)
+    n = plan.load_vectors(spark, small).count()
+    assert sum(r.size for r in rows) == n
