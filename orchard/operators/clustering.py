@@ -8,6 +8,8 @@ ties go to the smaller id. No join and no shuffle are needed to assign.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -53,6 +55,9 @@ def cost(assigned: DataFrame) -> DataFrame:
                         F.coalesce(F.sum("sq_dist"), F.lit(0.0)).alias("cost"))
 
 
+ROWS_PER_PARTITION = 50_000
+
+
 def fit_best_of(vecs: DataFrame, k: int, max_iter: int = 10, runs: int = 3,
                 seed: int = 7) -> tuple[KMeansModel, float, int]:
     """Fit ``runs`` seeded k-means models and keep the one of lowest cost.
@@ -60,18 +65,25 @@ def fit_best_of(vecs: DataFrame, k: int, max_iter: int = 10, runs: int = 3,
     The cost is the squared distance of every row to the nearest *final*
     centre, computed with :func:`cost`; the fit summary's training cost is
     measured before the last centre update and can rank runs differently.
+    Runs are fitted concurrently (each is a sequence of small jobs), and the
+    input is cached in about one partition per 50,000 rows, so small tables do
+    not pay for many near-empty tasks in every iteration.
     """
-    data = vecs.select("id", "v", "dim").cache()
-    feats = data.select(array_to_vector("v").alias("features"))
     spark = vecs.sparkSession
-    best = None
-    for r in range(runs):
+    n = vecs.count()
+    parts = max(1, min(spark.sparkContext.defaultParallelism * 2,
+                       -(-n // ROWS_PER_PARTITION)))
+    data = vecs.select("id", "v", "dim").repartition(parts).cache()
+    feats = data.select(array_to_vector("v").alias("features"))
+
+    def one(r: int):
         model = KMeans(k=k, maxIter=max_iter, seed=seed + r, featuresCol="features").fit(feats)
-        c = cost(assign(data, centres_of(spark, model))).first()["cost"]
-        if best is None or c < best[1]:
-            best = (model, c, seed + r)
+        return model, cost(assign(data, centres_of(spark, model))).first()["cost"], seed + r
+
+    with ThreadPoolExecutor(max_workers=runs) as pool:
+        fits = list(pool.map(one, range(runs)))
     data.unpersist()
-    return best
+    return min(fits, key=lambda f: (f[1], f[2]))
 
 
 def centres_of(spark: SparkSession, model: KMeansModel) -> DataFrame:

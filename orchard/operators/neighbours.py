@@ -3,9 +3,13 @@
 Unit vectors are clustered with ``pyspark.ml`` k-means into about sqrt(N)
 cells. Every vector is stored in its nearest cell and probes its
 ``n_probe`` nearest cells; candidates are the members of the probed cells,
-scored exactly. Work is about N x n_probe x N / cells dot products instead of
-N^2, and a candidate list never spans more than ``n_probe`` cells. Small
-tables (up to ``exact_below`` vectors) probe every cell, which is exact.
+scored exactly with the blocked NumPy kernel of :mod:`orchard.operators.scoring`:
+one group per (cell, query block) holds the cell's members and a bounded block
+of the queries probing it. Work is about N x n_probe x N / cells dot products
+instead of N^2, and a candidate list never spans more than ``n_probe`` cells.
+Below ``exact_below`` vectors, or when the calibrated probe count reaches
+``break_even`` of the cells, the exact blocked product is cheaper than the
+index and is used instead; the result is then exact.
 
 ``n_probe`` is calibrated on the data: the exact neighbours of a fixed sample
 of queries (chosen by a keyed hash, about ``sample`` of them) are found with
@@ -71,35 +75,49 @@ def calibrate_probes(units: DataFrame, cells: DataFrame, k: int, target: float,
 
 
 def approx_top_k(vecs: DataFrame, k: int = 10, probes: int | None = None,
-                 exact_below: int = 64, seed: int = 11, target: float = 0.95,
-                 sample: int = 256) -> DataFrame:
-    """vec_id, rank, neighbour_id, cosine for one vector length (``dim``)."""
+                 exact_below: int = 20_000, seed: int = 11, target: float = 0.95,
+                 sample: int = 256, break_even: float = 0.5,
+                 block_rows: int = 2048) -> DataFrame:
+    """vec_id, rank, neighbour_id, cosine for vectors of one length (``dim``)."""
+    from orchard.operators.scoring import _top_k_fn, top_k_pairs, unit_vectors
     n = vecs.count()
     if n == 0:
         return vecs.sparkSession.createDataFrame(
             [], "vec_id long, rank int, neighbour_id long, cosine double")
+
+    def exact() -> DataFrame:
+        units_all = unit_vectors(vecs)
+        top = top_k_pairs(units_all, units_all, k, exclude_self=True, score_name="cosine")
+        return top.select(F.col("user_id").alias("vec_id"), "rank",
+                          F.col("item_id").alias("neighbour_id"), "cosine")
+
+    if n <= exact_below:
+        return exact()
     nrm = vx.norm("v")
     units = (vecs.where(nrm > 0)
-             .select("id", vx.scale("v", 1.0 / nrm).alias("v")))
+             .select("id", vx.scale("v", 1.0 / nrm).alias("v"), "dim")).checkpoint(eager=True)
     n_cells = max(1, math.ceil(math.sqrt(n)))
     cells = _cells(units, n_cells, seed)
-    if n <= exact_below:
-        n_probe = n_cells
-    else:
-        n_probe = probes or calibrate_probes(units, cells, k, target, sample, seed)
+    n_probe = probes or calibrate_probes(units, cells, k, target, sample, seed)
     n_probe = min(max(n_probe, 1), n_cells)
+    if n_probe >= break_even * n_cells:
+        return exact()
     # the centroid table has about sqrt(N) rows
     cent = cells.agg(F.collect_list(F.struct("cell", "c")).alias("cs")).scalar()
     placed = (units.withColumn("_cs", cent)
               .withColumn("_near", F.slice(_cell_order("_cs"), 1, n_probe))
-              .select("id", "v", F.col("_near")[0].alias("home"), F.col("_near").alias("probe")))
-    placed = placed.checkpoint(eager=True)
-    members = placed.select(F.col("home").alias("cell"), F.col("id").alias("neighbour_id"),
-                            F.col("v").alias("nv"))
-    queries = placed.select(F.col("id").alias("vec_id"), F.col("v").alias("qv"),
-                            F.explode("probe").alias("cell"))
-    cand = (queries.join(members, "cell").where(F.col("vec_id") != F.col("neighbour_id"))
-            .select("vec_id", "neighbour_id", vx.dot("qv", "nv").alias("cosine")))
-    w = Window.partitionBy("vec_id").orderBy(F.col("cosine").desc(), "neighbour_id")
-    return (cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("vec_id", F.col("rank").cast("int"), "neighbour_id", "cosine"))
+              .select("id", "v", "dim", F.col("_near")[0].alias("home"),
+                      F.col("_near").alias("probe"))).checkpoint(eager=True)
+    n_qb = max(1, math.ceil(n * n_probe / n_cells / block_rows))
+    queries = placed.select("dim", F.explode("probe").alias("lb"),
+                            F.pmod(F.xxhash64("id"), F.lit(n_qb)).alias("rb"),
+                            F.lit(0).alias("side"), "id", "v")
+    members = (placed.select("dim", F.col("home").alias("lb"), F.lit(1).alias("side"), "id", "v")
+               .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
+    groups = queries.unionByName(members.select(*queries.columns))
+    cands = groups.groupBy("dim", "lb", "rb").applyInPandas(
+        _top_k_fn(k, True, "cosine"), "user_id long, item_id long, cosine double")
+    w = Window.partitionBy("user_id").orderBy(F.col("cosine").desc(), "item_id")
+    return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select(F.col("user_id").alias("vec_id"), F.col("rank").cast("int"),
+                    F.col("item_id").alias("neighbour_id"), "cosine"))

@@ -63,10 +63,12 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-cluster sum of squares of item and of user factors, k = 5."""
     users, items = _factors(spark, data_dir)
-    parts = []
-    for side, vecs in (("item", items), ("user", users)):
-        parts.append(cl.cost(cl.assign(vecs, _segments(spark, vecs)))
-                     .select(F.lit(side).alias("side"), F.lit(K).alias("k"), "n", "cost"))
+    sides = (("item", items), ("user", users))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        centres = list(pool.map(lambda sv: _segments(spark, sv[1]), sides))
+    parts = [cl.cost(cl.assign(vecs, c)).select(F.lit(side).alias("side"),
+                                                 F.lit(K).alias("k"), "n", "cost")
+             for (side, vecs), c in zip(sides, centres)]
     return parts[0].unionByName(parts[1])
 
 
@@ -87,7 +89,7 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str,
         row = cl.cost(cl.assign(hold, centres)).first()
         return side, k, float(row["cost"])
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=8) as pool:
         rows = list(pool.map(run, jobs))
     return spark.createDataFrame(rows,
                                  "side string, k int, cost double")

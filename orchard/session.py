@@ -12,7 +12,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "orchard") -> SparkSession:
+                  app_name: str = "orchard", checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins at run time: it turns a join into a
@@ -20,8 +20,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     partitions (the hot item and the walk-in member card) and coalesces small
     ones. Timestamps are zoneless, so the session zone is pinned to UTC.
     """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -30,6 +33,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
 
@@ -37,19 +41,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir`` and every
-    executor can reach it. Only when the setting is absent (a local session, a
-    test) is a fresh private folder created and registered as the checkpoint
-    folder, so ``DataFrame.checkpoint`` works in both cases.
+    On a cluster this is the folder named by ``spark.checkpoint.dir`` (a
+    startup setting) and every executor can reach it. Only when no checkpoint
+    folder is configured at all (a local session, a test) is a fresh private
+    folder created and registered, so ``DataFrame.checkpoint`` works in both
+    cases.
     """
     sc = spark.sparkContext
-    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="orchard-work-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(path)
-    return path.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    path = sc.getConf().get(CHECKPOINT_CONF, None) or tempfile.mkdtemp(prefix="orchard-work-")
+    sc.setCheckpointDir(path)
+    return (sc.getCheckpointDir() or path).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

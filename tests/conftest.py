@@ -26,11 +26,8 @@ def sf_dir(name: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[4]", shuffle_partitions=4, app_name="orchard-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="orchard-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    session = build_session("local[4]", shuffle_partitions=4, app_name="orchard-tests",
+                            checkpoint_dir=tempfile.mkdtemp(prefix="orchard-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

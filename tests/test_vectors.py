@@ -33,6 +33,7 @@ def test_approx_neighbours_recall(spark, request, folder):
         if r.cosine is not None:
             exact.setdefault(r.vec_id, set()).add(r.neighbour_id)
     got = plan.approx_similar_items(spark, data).collect()
+    assert len(got) == len(plan.all_items_top_similar(spark, data).collect())
     approx = {}
     for r in got:
         assert r.vec_id != r.neighbour_id
@@ -48,3 +49,22 @@ def test_fit_kmeans_keeps_cheapest_run(spark, small):
     assert abs(sum(r.cost for r in rows) - rows[0].run_cost) <= 1e-6 * max(1.0, rows[0].run_cost)
     n = plan.load_vectors(spark, small).count()
     assert sum(r.size for r in rows) == n
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_inverted_file_path_recall(spark, request, folder):
+    """The index path itself (forced on although the table is small) keeps 90% recall."""
+    from orchard.operators.neighbours import approx_top_k
+    data = request.getfixturevalue(folder)
+    vecs = plan.load_vectors(spark, data)
+    exact = {}
+    for r in plan.all_items_top_similar(spark, data).collect():
+        if r.cosine is not None:
+            exact.setdefault(r.vec_id, set()).add(r.neighbour_id)
+    got = approx_top_k(vecs, 10, exact_below=0, break_even=1.01).collect()
+    approx = {}
+    for r in got:
+        assert r.vec_id != r.neighbour_id
+        approx.setdefault(r.vec_id, set()).add(r.neighbour_id)
+    recall = sum(len(exact[q] & approx.get(q, set())) / len(exact[q]) for q in exact) / len(exact)
+    assert recall >= 0.9
