@@ -182,11 +182,11 @@ def _positions_fn(pdf: pd.DataFrame) -> pd.DataFrame:
     um = np.stack(users["v"].to_numpy()).astype(np.float64)
     ru = rel["id"].to_numpy(dtype=np.int64)
     ri = rel["item"].to_numpy(dtype=np.int64)
+    own_all = rel["own"].to_numpy(dtype=np.float64)
     if items.empty:
         return pd.DataFrame({"user_id": ru, "item_id": ri, "beats": np.zeros(len(ru), np.int64)})
     iid = items["id"].to_numpy(dtype=np.int64)
     im = np.stack(items["v"].to_numpy()).astype(np.float64)
-    rv = np.stack(rel["v"].to_numpy()).astype(np.float64)
     row_of = pd.Series(np.arange(len(uid)), index=uid)
     rows = row_of.reindex(ru).to_numpy()
     s = um @ im.T
@@ -195,7 +195,7 @@ def _positions_fn(pdf: pd.DataFrame) -> pd.DataFrame:
     by_user = pd.Series(np.nonzero(known)[0]).groupby(rows[known].astype(np.int64))
     for r, idx in by_user:
         idx = idx.to_numpy()
-        own = rv[idx] @ um[r]
+        own = own_all[idx]
         scores = s[r][None, :]
         mine = ri[idx][:, None]
         better = (scores > own[:, None]) | ((scores == own[:, None]) & (iid[None, :] < mine))
@@ -211,25 +211,31 @@ def relevant_positions(users: DataFrame, items: DataFrame, relevant: DataFrame,
 
     The full rankings are never materialized: each block pair counts, for the
     relevant pairs of its users, how many of its items score higher, and the
-    counts are summed per pair.
+    counts are summed per pair. A relevant pair travels with its own score
+    (one double), not with its item vector.
     """
     bl, br = _n_blocks(users, block_rows), _n_blocks(items, block_rows)
+    no_item, no_score = F.lit(None).cast("long"), F.lit(None).cast("double")
     lrows = (users.withColumn("lb", F.pmod(F.xxhash64("id"), F.lit(bl)))
              .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(br - 1))))
              .select("dim", "lb", "rb", F.lit(0).alias("side"), "id",
-                     F.lit(None).cast("long").alias("item"), "v"))
+                     no_item.alias("item"), no_score.alias("own"), "v"))
     rrows = (items.withColumn("rb", F.pmod(F.xxhash64("id"), F.lit(br)))
              .withColumn("lb", F.explode(F.sequence(F.lit(0), F.lit(bl - 1))))
              .select("dim", "lb", "rb", F.lit(1).alias("side"), "id",
-                     F.lit(None).cast("long").alias("item"), "v"))
+                     no_item.alias("item"), no_score.alias("own"), "v"))
+    user_vecs = users.select(F.col("id").alias("user_id"), F.col("v").alias("uv"),
+                             F.col("dim").alias("udim"))
     item_vecs = items.select(F.col("id").alias("item_id"), F.col("v").alias("iv"),
                              F.col("dim").alias("idim"))
-    prow = (relevant.join(item_vecs, "item_id")
+    prow = (relevant.join(user_vecs, "user_id").join(item_vecs, "item_id")
+            .where(F.col("udim") == F.col("idim"))
+            .withColumn("own", vx.dot("uv", "iv"))
             .withColumn("lb", F.pmod(F.xxhash64("user_id"), F.lit(bl)))
             .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(br - 1))))
             .select(F.col("idim").alias("dim"), "lb", "rb", F.lit(2).alias("side"),
-                    F.col("user_id").alias("id"), F.col("item_id").alias("item"),
-                    F.col("iv").alias("v")))
+                    F.col("user_id").alias("id"), F.col("item_id").alias("item"), "own",
+                    F.lit(None).cast("array<double>").alias("v")))
     groups = lrows.unionByName(rrows).unionByName(prow)
     counted = groups.groupBy("dim", "lb", "rb").applyInPandas(
         _positions_fn, "user_id long, item_id long, beats long")

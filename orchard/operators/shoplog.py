@@ -17,7 +17,8 @@ TYPED_COLUMNS = ["log_id", "member_id", "logged_at", "item", "store_code",
                  "receipt_no", "qty", "unit_price"]
 
 
-def _parsed(shop_log: DataFrame) -> DataFrame:
+def parsed_log(shop_log: DataFrame) -> DataFrame:
+    """One row per log_id with the parsed time (null when unparseable)."""
     item = F.regexp_replace(F.col("item_code"), r"^\s+|\s+$", "")
     return (shop_log.dropDuplicates(["log_id"])
             .select("log_id", "member_id",
@@ -27,16 +28,24 @@ def _parsed(shop_log: DataFrame) -> DataFrame:
                     "store_code", "receipt_no", "qty", "unit_price"))
 
 
-def typed_log(shop_log: DataFrame) -> DataFrame:
-    """The typed log: rows with a parseable time, one per log_id."""
-    return (_parsed(shop_log).where(F.col("parsed_at").isNotNull())
+def typed_of(parsed: DataFrame) -> DataFrame:
+    return (parsed.where(F.col("parsed_at").isNotNull())
             .select("log_id", "member_id", F.col("parsed_at").alias("logged_at"),
                     "item", "store_code", "receipt_no", "qty", "unit_price"))
 
 
+def typed_log(shop_log: DataFrame) -> DataFrame:
+    """The typed log: rows with a parseable time, one per log_id."""
+    return typed_of(parsed_log(shop_log))
+
+
 def unparseable_lines(shop_log: DataFrame) -> DataFrame:
     """Quarantine: lines whose time text does not parse, with the raw text."""
-    return (_parsed(shop_log).where(F.col("parsed_at").isNull())
+    return unparseable_of(parsed_log(shop_log))
+
+
+def unparseable_of(parsed: DataFrame) -> DataFrame:
+    return (parsed.where(F.col("parsed_at").isNull())
             .select("log_id", "member_id", "logged_at_text",
                     F.lit("unparseable logged_at").alias("reason")))
 

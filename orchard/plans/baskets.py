@@ -120,9 +120,10 @@ SELECT items, '[' || array_to_string(items, ',') || ']' AS label, freq FROM s WH
 def ingest_shop_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the typed log and quarantine lines whose time does not parse."""
     out = out_dir or scratch_path(spark, "typed_log")
-    raw = tables.shop_log(spark, data_dir)
-    shoplog.unparseable_lines(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
-    shoplog.typed_log(raw).write.mode("overwrite").parquet(f"{out}/typed_log")
+    parsed = shoplog.parsed_log(tables.shop_log(spark, data_dir)).persist()
+    shoplog.unparseable_of(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    shoplog.typed_of(parsed).write.mode("overwrite").parquet(f"{out}/typed_log")
+    parsed.unpersist()
     return spark.read.parquet(f"{out}/typed_log")
 
 

@@ -236,11 +236,25 @@ def baseline_rating_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression_metrics(item_mean_errors(load_clean_ratings(spark, data_dir)))
 
 
+def _popularity_order():
+    return [F.col("n_raters").desc(), F.col("item_id").asc()]
+
+
+def _rater_counts(clean: DataFrame) -> DataFrame:
+    return clean.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_raters"))
+
+
 def popularity_positions(clean: DataFrame) -> DataFrame:
-    """item_id, pos: items by descending rater count, ties by ascending id."""
-    counts = clean.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_raters"))
-    return ranking.global_positions(
-        counts, [F.col("n_raters").desc(), F.col("item_id").asc()]).select("item_id", "pos")
+    """item_id, pos for every rated item: descending rater count, ties by id."""
+    return ranking.global_positions(_rater_counts(clean), _popularity_order()).select("item_id", "pos")
+
+
+def popularity_top(clean: DataFrame, k: int) -> DataFrame:
+    """item_id, pos for the first k positions only: a distributed top-k, no global sort."""
+    top = _rater_counts(clean).orderBy(*_popularity_order()).limit(k)
+    # k rows at most, so the unpartitioned window is bounded
+    return top.select("item_id", F.row_number().over(Window.orderBy(*_popularity_order()))
+                      .cast("int").alias("pos"))
 
 
 def _relevant(clean: DataFrame) -> DataFrame:
@@ -249,7 +263,7 @@ def _relevant(clean: DataFrame) -> DataFrame:
 
 def popularity_precision_at_hits(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     clean = load_clean_ratings(spark, data_dir)
-    top = popularity_positions(clean).where(F.col("pos") <= k)
+    top = popularity_top(clean, k)
     # at most k ranking rows: broadcast them instead of shuffling the ratings
     hits = ranking.precision_at_hits(_relevant(clean), F.broadcast(top))
     return hits.select("user_id", F.col("pos").alias("rank"), "item_id",
@@ -258,15 +272,15 @@ def popularity_precision_at_hits(spark: SparkSession, data_dir: str, k: int = 10
 
 def popularity_average_precision(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     clean = load_clean_ratings(spark, data_dir)
-    top = popularity_positions(clean).where(F.col("pos") <= k)
+    top = popularity_top(clean, k)
     return ranking.average_precision(_relevant(clean), F.broadcast(top), k)
 
 
 def popularity_map_at_k(spark: SparkSession, data_dir: str,
                         ks: tuple[int, ...] = (10, 2000)) -> DataFrame:
     clean = load_clean_ratings(spark, data_dir)
-    positions = popularity_positions(clean)
-    parts = [ranking.mean_of(ranking.average_precision(_relevant(clean), positions, k))
+    parts = [ranking.mean_of(ranking.average_precision(
+        _relevant(clean), F.broadcast(popularity_top(clean, k)), k))
              .select(F.lit(k).cast("int").alias("k"), "n_users", "map") for k in ks]
     out = parts[0]
     for p in parts[1:]:
