@@ -23,8 +23,10 @@ hot, is gathered into one task:
 4. Orbits are expanded by pointer doubling: jump tables ``next^(2^j)`` are
    built by self-joins, then the anchor set grows as ``P | jump_j(P)`` for
    ``j`` from high to low. Both loops take ``log2`` of the longest segment (in
-   buckets) rounds; every table is checkpointed to the shared work folder,
-   which keeps plans small and lets a lost executor recompute only one round.
+   buckets) rounds; every jump table and anchor set is checkpointed to the
+   shared work folder, which keeps plans small and lets a lost executor
+   recompute only one round. The first tables (distinct times, bucket
+   summary) have a short lineage and are only persisted.
 5. Each row joins the anchors of its bucket and the bucket before on equality
    keys, and windows aggregate with map-side combining.
 """
@@ -69,9 +71,9 @@ def anchors(times: DataFrame, keys: list[str], threshold_s: int) -> DataFrame:
     """
     work_dir(times.sparkSession)
     width = int(threshold_s) * 1_000_000
+    # short lineage (scan, distinct): persisting is enough; recomputing is cheap
     d = (times.select(*keys, "_t").distinct()
-         .withColumn("_b", _floor_div(F.col("_t"), width)))
-    d = _save(d)
+         .withColumn("_b", _floor_div(F.col("_t"), width))).persist(StorageLevel.MEMORY_AND_DISK)
 
     # 2. bucket summary and segment starts
     s = d.groupBy(*keys, "_b").agg(F.min("_t").alias("_min"), F.max("_t").alias("_max"))
@@ -80,7 +82,7 @@ def anchors(times: DataFrame, keys: list[str], threshold_s: int) -> DataFrame:
         "_start", F.col("_pmax").isNull() | (F.col("_min") - F.col("_pmax") >= width))
     seg_w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     s = s.withColumn("_seg", F.max(F.when(F.col("_start"), F.col("_b"))).over(seg_w))
-    s = _save(s.select(*keys, "_b", "_min", "_start", "_seg"))
+    s = s.select(*keys, "_b", "_min", "_start", "_seg").persist(StorageLevel.MEMORY_AND_DISK)
     longest = s.groupBy(*keys, "_seg").count().agg(F.max("count")).first()[0] or 1
     rounds = max(1, math.ceil(math.log2(longest + 1)))
 
@@ -117,6 +119,8 @@ def anchors(times: DataFrame, keys: list[str], threshold_s: int) -> DataFrame:
         step = (found.join(jumps[j], [*keys, "_t"])
                 .where(F.col("_n").isNotNull()).select(*keys, F.col("_n").alias("_t")))
         found = _save(found.unionByName(step).distinct())
+    d.unpersist()
+    s.unpersist()
     return found.select(*keys, _floor_div(F.col("_t"), width).alias("_b"), F.col("_t").alias("_a"))
 
 
