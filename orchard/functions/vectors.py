@@ -55,3 +55,15 @@ def cosine(a_dot_b: Column, norm_a: Column, norm_b: Column) -> Column:
 
 def scale(vec: Column | str, factor: Column) -> Column:
     return F.transform(as_double(vec), lambda x: x * factor)
+
+
+def to_ml_vector(vec: Column | str) -> Column:
+    """An array column as an ``pyspark.ml`` dense vector, for estimators."""
+    from pyspark.ml.functions import array_to_vector
+    return array_to_vector(_c(vec))
+
+
+def from_ml_vector(vec: Column | str) -> Column:
+    """An ``pyspark.ml`` vector column as ``array<double>``."""
+    from pyspark.ml.functions import vector_to_array
+    return vector_to_array(_c(vec))

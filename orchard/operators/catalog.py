@@ -59,3 +59,13 @@ def current_titles(movies: DataFrame) -> DataFrame:
     """item_id and the title of its latest listing."""
     return latest_listing(movies.select("item_id", "title", "updated_at")).select(
         "item_id", "title")
+
+
+def attach_titles(rows: DataFrame, titles: DataFrame, id_col: str = "item_id") -> DataFrame:
+    """``rows`` with the current ``title`` of their item; unlisted items get null.
+
+    ``titles`` is :func:`current_titles` (one row per item). A left join keeps
+    every input row; a missing id gives a null title instead of an error.
+    """
+    t = titles.select(F.col("item_id").alias(id_col), "title")
+    return rows.join(t, id_col, "left")

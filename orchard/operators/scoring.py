@@ -241,3 +241,43 @@ def relevant_positions(users: DataFrame, items: DataFrame, relevant: DataFrame,
         _positions_fn, "user_id long, item_id long, beats long")
     return counted.groupBy("user_id", "item_id").agg(
         (F.sum("beats") + 1).cast("int").alias("pos"))
+
+
+# ---------------------------------------------------------------- pair predictions
+
+
+def predict_pairs(users: DataFrame, items: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` (with user_id, item_id) plus ``prediction`` = user . item factors.
+
+    Pairs whose user or item has no usable vector of equal length drop out.
+    The factor tables are joined on their ids; adaptive execution broadcasts a
+    factor table once it has measured it small, and splits the hot item's
+    partition otherwise.
+    """
+    uv = users.select(F.col("id").alias("user_id"), F.col("v").alias("_uv"),
+                      F.col("dim").alias("_ud"))
+    iv = items.select(F.col("id").alias("item_id"), F.col("v").alias("_iv"),
+                      F.col("dim").alias("_id"))
+    return (pairs.join(uv, "user_id").join(iv, "item_id")
+            .where(F.col("_ud") == F.col("_id"))
+            .withColumn("prediction", vx.dot("_uv", "_iv"))
+            .drop("_uv", "_iv", "_ud", "_id"))
+
+
+def predict_rating(users: DataFrame, items: DataFrame, user_id: int, item_id: int) -> DataFrame:
+    """One row (user_id, item_id, prediction), or none when a vector is missing."""
+    spark = users.sparkSession
+    pair = spark.range(1).select(F.lit(user_id).cast("long").alias("user_id"),
+                                 F.lit(item_id).cast("long").alias("item_id"))
+    return predict_pairs(users.where(F.col("id") == user_id),
+                         items.where(F.col("id") == item_id), pair)
+
+
+def recommend_for_user(users: DataFrame, items: DataFrame, user_id: int, k: int = 10,
+                       score_name: str = "score") -> DataFrame:
+    """rank, item_id, score: one user's k best items, ties by ascending item id."""
+    # the user id is unique in the factor table: the subquery is one row
+    q = users.where(F.col("id") == user_id).select(F.col("v")).scalar()
+    scored = (items.withColumn("_q", q).where(F.col("dim") == F.size("_q"))
+              .select(F.col("id").alias("item_id"), vx.dot("v", "_q").alias(score_name)))
+    return ranked_limit(scored, [F.col(score_name).desc(), F.col("item_id")], k)

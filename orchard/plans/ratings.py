@@ -211,8 +211,7 @@ def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 def titled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ratings with the current title; unlisted items keep a null title."""
     clean = load_clean_ratings(spark, data_dir)
-    titles = load_current_titles(spark, data_dir)
-    return clean.join(titles, "item_id", "left").select(
+    return cat.attach_titles(clean, load_current_titles(spark, data_dir)).select(
         "user_id", "item_id", "rating", "title")
 
 

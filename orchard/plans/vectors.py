@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.functions import vectors as vx
 from orchard.operators import clustering as cl
 from orchard.operators import scoring as sc
 from orchard.operators.metrics import regression_metrics
@@ -213,13 +212,9 @@ def all_items_top_similar(spark: SparkSession, data_dir: str, k: int = TOP_K) ->
 
 def saved_factor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ratings scored by the dot product of their saved user and item vectors."""
-    clean = load_clean_ratings(spark, data_dir)
+    clean = load_clean_ratings(spark, data_dir).select("user_id", "item_id", "rating")
     vecs = load_vectors(spark, data_dir)
-    users = vecs.select(F.col("id").alias("user_id"), F.col("v").alias("uv"), F.col("dim").alias("ud"))
-    items = vecs.select(F.col("id").alias("item_id"), F.col("v").alias("iv"), F.col("dim").alias("idim"))
-    return (clean.join(users, "user_id").join(items, "item_id")
-            .where(F.col("ud") == F.col("idim"))
-            .select("user_id", "item_id", "rating", vx.dot("uv", "iv").alias("prediction")))
+    return sc.predict_pairs(vecs, vecs, clean).select("user_id", "item_id", "rating", "prediction")
 
 
 def predict_ratings_saved_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from orchard.plans import baskets, ratings
 from orchard.streaming import ratings_upsert, shop_baskets
