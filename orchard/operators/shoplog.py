@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orchard.functions.timeparse import parse_till_time
+from orchard.functions.timeparse import TILL_TIME_PATTERN, parse_till_time
 
 TYPED_COLUMNS = ["log_id", "member_id", "logged_at", "item", "store_code",
                  "receipt_no", "qty", "unit_price"]
@@ -44,10 +44,20 @@ def unparseable_lines(shop_log: DataFrame) -> DataFrame:
     return unparseable_of(parsed_log(shop_log))
 
 
+def time_rejection_reason(text: str = "logged_at_text") -> F.Column:
+    """Why a time text did not parse: missing, empty, unrecognised form, or a
+    recognised form holding an impossible date or time."""
+    t = F.col(text)
+    return (F.when(t.isNull(), F.lit("missing"))
+            .when(t == "", F.lit("empty"))
+            .when(~t.rlike(TILL_TIME_PATTERN), F.lit("unrecognised form"))
+            .otherwise(F.lit("impossible date or time")))
+
+
 def unparseable_of(parsed: DataFrame) -> DataFrame:
     return (parsed.where(F.col("parsed_at").isNull())
             .select("log_id", "member_id", "logged_at_text",
-                    F.lit("unparseable logged_at").alias("reason")))
+                    time_rejection_reason().alias("reason")))
 
 
 def basket_lines_of(shop_log: DataFrame) -> DataFrame:

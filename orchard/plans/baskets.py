@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.functions.timeparse import TILL_TIME_PATTERN
 from orchard.operators import anchored, itemsets, shoplog
 from orchard.session import scratch_path
 from orchard.sources import tables
@@ -17,7 +18,7 @@ MIN_SUPPORT = 0.1
 TYPED_LOG_CTE = r"""
 parts AS (
   SELECT *, regexp_extract(logged_at,
-      '^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) (?:(上午|下午) )?([0-9]{1,2}):([0-9]{2}):([0-9]{2})$',
+      '__TILL_TIME_PATTERN__',
       ['y', 'mo', 'd', 'mk', 'h', 'mi', 's']) AS g
   FROM (SELECT DISTINCT ON (log_id) * FROM shop_log ORDER BY log_id)
 ),
@@ -40,7 +41,7 @@ typed_log AS (
          store_code, receipt_no, qty, unit_price
   FROM hours
   WHERE y IS NOT NULL AND h24 BETWEEN 0 AND 23 AND mi < 60 AND s < 60
-)"""
+)""".replace("__TILL_TIME_PATTERN__", TILL_TIME_PATTERN)
 
 TYPED_LOG_SQL = f"""
 WITH {TYPED_LOG_CTE}
@@ -81,6 +82,18 @@ ANCHORED_MEMBER_BASKETS_SQL = _anchored_sql("member_id")
 
 ANCHORED_LOG_BASKETS_SQL = _anchored_sql(None)
 
+TILL_TIME_REJECTIONS_SQL = f"""
+WITH {TYPED_LOG_CTE}
+SELECT reason, count(*) AS n_lines FROM (
+  SELECT CASE
+      WHEN logged_at IS NULL THEN 'missing'
+      WHEN logged_at = '' THEN 'empty'
+      WHEN NOT regexp_matches(logged_at, '{TILL_TIME_PATTERN}') THEN 'unrecognised form'
+      ELSE 'impossible date or time' END AS reason
+  FROM (SELECT DISTINCT ON (log_id) * FROM shop_log ORDER BY log_id) s
+  WHERE log_id NOT IN (SELECT log_id FROM typed_log WHERE logged_at IS NOT NULL))
+GROUP BY reason"""
+
 BASKET_FILE_CTE = """
 baskets AS (
   SELECT line_no AS bid,
@@ -127,6 +140,12 @@ def ingest_shop_log(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.parquet(f"{out}/typed_log")
 
 
+def till_time_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Till lines whose time text does not parse, counted by cause (one line per log_id)."""
+    rejected = shoplog.unparseable_lines(tables.shop_log(spark, data_dir))
+    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
 def member_baskets(spark: SparkSession, data_dir: str, threshold_s: int = THRESHOLD_S) -> DataFrame:
     """Anchored windows of each member's lines, one basket per window."""
     lines = shoplog.basket_lines_of(tables.shop_log(spark, data_dir))

@@ -91,6 +91,16 @@ ITEM_MEAN_ERROR_SUMMARY_SQL = f"""
 WITH errors AS ({ITEM_MEAN_ERRORS_SQL})
 SELECT count(*) AS n, avg(sq_error) AS mse, sqrt(avg(sq_error)) AS rmse FROM errors"""
 
+RATING_REJECTIONS_SQL = """
+SELECT reason, count(*) AS n_rows FROM (
+  SELECT CASE WHEN user_id IS NULL THEN 'missing user_id'
+              WHEN item_id IS NULL THEN 'missing item_id'
+              WHEN rating IS NULL THEN 'missing rating'
+              WHEN rating NOT IN (1, 2, 3, 4, 5) THEN 'rating not a whole number 1-5'
+         END AS reason
+  FROM ratings) WHERE reason IS NOT NULL
+GROUP BY reason"""
+
 POPULARITY_POSITIONS_CTE = """
 popularity AS (
   SELECT item_id, CAST(row_number() OVER (ORDER BY n DESC, item_id) AS INTEGER) AS pos
@@ -162,6 +172,12 @@ def ingest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out}/clean_ratings")
 
 
+def rating_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid raw ratings counted by rejection reason: the quarantine at a glance."""
+    raw = tables.read_table(spark, data_dir, "ratings", ["user_id", "item_id", "rating"])
+    return rt.rejected_ratings(raw).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def project_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (user, item) occurrence with both ids present, repeats kept."""
     return rt.interactions(tables.read_table(spark, data_dir, "ratings", ["user_id", "item_id"]))

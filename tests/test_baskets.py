@@ -26,3 +26,30 @@ def test_basket_file_itemsets_match_sql(spark, small):
 
 def test_multi_item_itemsets_match_sql(spark, small):
     assert_same_rows(plan.multi_item_itemsets(spark, small), plan.MULTI_ITEM_ITEMSETS_SQL, small)
+
+
+def test_till_time_rejections_match_sql(spark, odd):
+    assert_same_rows(plan.till_time_rejections(spark, odd), plan.TILL_TIME_REJECTIONS_SQL, odd)
+
+
+def test_till_time_parsing_edges(spark):
+    from pyspark.sql import functions as F
+    from orchard.functions.timeparse import parse_till_time
+    # made-up till texts covering both markers, midnight/noon and bad values
+    cases = {
+        "2015/6/11 上午 09:05:00": "2015-06-11 09:05:00",
+        "2015/6/11 下午 03:00:00": "2015-06-11 15:00:00",
+        "2015/6/11 上午 12:05:00": "2015-06-11 00:05:00",
+        "2015/6/11 下午 12:30:00": "2015-06-11 12:30:00",
+        "2015/6/11 17:30:00": "2015-06-11 17:30:00",
+        "2015/6/11 下午 13:00:00": None,
+        "2015/2/30 10:00:00": None,
+        "2015/6/11 24:00:00": None,
+        "2015/6/11 10:60:00": None,
+        "N/A": None,
+        "": None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r.t: (r.p.strftime("%Y-%m-%d %H:%M:%S") if r.p else None)
+           for r in df.select("t", parse_till_time("t").alias("p")).collect()}
+    assert got == cases

@@ -54,3 +54,9 @@ def test_latest_rating_wins_ties_by_larger_rating(spark):
         "user_id long, item_id long, rating double, ts long, arrived_at timestamp")
     got = {(r.user_id, r.item_id): r.rating for r in clean_ratings(raw).collect()}
     assert got == {(1, 1): 4.0, (2, 1): 5.0}
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_rating_rejections_match_sql(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(plan.rating_rejections(spark, data), plan.RATING_REJECTIONS_SQL, data)
