@@ -1,19 +1,30 @@
 """Incremental anchored member baskets as till lines are uploaded.
 
 Lines are parsed and filtered as in the typed log; re-sent lines are dropped
-by streaming de-duplication on ``log_id`` (checkpointed state). Each
-micro-batch stores its new lines under ``lines/batch=<id>`` and recomputes the
-windows of the members it touched from all their stored lines, writing them
-under ``windows/batch=<id>``. A late line can move every later anchor of its
-member, so a touched member's windows are rebuilt rather than patched. The
-current table takes, per member, the windows of the latest batch that touched
-it. Every write overwrites its batch folder, so a replayed batch after a
-restart produces the same files.
+by streaming de-duplication on ``log_id`` (checkpointed state).
+
+Each micro-batch:
+
+1. stores its new lines under ``lines/batch=<id>/mb=<member bucket>``;
+2. for every member it touched, finds the *cut*: the start of the segment
+   holding the member's earliest new line. A segment starts after a gap of at
+   least the threshold, and no window crosses such a gap, so windows that
+   start before the cut cannot change. The cut comes from per-bucket minima
+   and maxima of the member's times (a table sized by time span, not rows);
+3. rebuilds the member's windows from its lines at or after the cut (reading
+   only the touched member buckets) and writes them under
+   ``windows/batch=<id>``, with the cuts under ``cuts/batch=<id>``.
+
+A window written by batch j is current unless a later batch cut the same
+member at or before its start. The current table applies that rule with an
+equi-join on (member, batch) and a suffix minimum over the small cuts table.
+Every write overwrites its batch folder, so a batch replayed after a restart
+writes the same files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.operators import anchored, shoplog
@@ -21,6 +32,24 @@ from orchard.session import exists, scratch_path
 from orchard.streaming.common import source_glob, source_schema
 
 THRESHOLD_S = 6000
+MEMBER_BUCKETS = 64
+
+
+def _cuts(history: DataFrame, first_new: DataFrame, threshold_s: int) -> DataFrame:
+    """member_id, _cut (microseconds): start of the segment of the first new line."""
+    width = threshold_s * 1_000_000
+    h = (history.select("member_id", anchored.to_micros("logged_at").alias("_t"))
+         .withColumn("_b", anchored._floor_div(F.col("_t"), width)))
+    summ = h.groupBy("member_id", "_b").agg(F.min("_t").alias("_min"), F.max("_t").alias("_max"))
+    prev = summ.select("member_id", (F.col("_b") + 1).alias("_b"), F.col("_max").alias("_pmax"))
+    starts = (summ.join(prev, ["member_id", "_b"], "left")
+              .where(F.col("_pmax").isNull() | (F.col("_min") - F.col("_pmax") >= width))
+              .select("member_id", "_b", "_min"))
+    first_b = first_new.select(
+        "member_id",
+        anchored._floor_div(anchored.to_micros("_tmin"), width).alias("_tb"))
+    return (starts.join(first_b, "member_id").where(F.col("_b") <= F.col("_tb"))
+            .groupBy("member_id").agg(F.max("_min").alias("_cut")))
 
 
 def start(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
@@ -32,15 +61,30 @@ def start(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
     lines = shoplog.basket_lines_of(reader.parquet(source_glob(source)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/lines/batch={batch_id}")
-        stored = spark.read.parquet(f"{out_dir}/lines").where(F.col("batch") <= batch_id)
-        touched = spark.read.parquet(f"{out_dir}/lines/batch={batch_id}").select(
-            "member_id").distinct()
-        history = stored.join(touched, "member_id", "left_semi").drop("batch")
-        windows = anchored.anchored_baskets(history, ["member_id"], "logged_at", "item",
+        here = f"{out_dir}/lines/batch={batch_id}"
+        (batch.withColumn("mb", F.pmod(F.xxhash64("member_id"), F.lit(MEMBER_BUCKETS)))
+         .write.mode("overwrite").partitionBy("mb").parquet(here))
+        if not exists(here):
+            return
+        first_new = (spark.read.parquet(here).groupBy("member_id", "mb")
+                     .agg(F.min("logged_at").alias("_tmin")))
+        # at most MEMBER_BUCKETS small ints: used to prune the line store
+        buckets = [r["mb"] for r in first_new.select("mb").distinct().collect()]
+        if not buckets:
+            return
+        stored = (spark.read.parquet(f"{out_dir}/lines")
+                  .where((F.col("batch") <= batch_id) & F.col("mb").isin(buckets)))
+        history = stored.join(first_new.select("member_id"), "member_id", "left_semi")
+        cuts = _cuts(history, first_new, threshold_s).persist()
+        rebuild = (history.join(cuts, "member_id")
+                   .where(anchored.to_micros("logged_at") >= F.col("_cut"))
+                   .select("member_id", "logged_at", "item"))
+        windows = anchored.anchored_baskets(rebuild, ["member_id"], "logged_at", "item",
                                             threshold_s)
         windows.write.mode("overwrite").parquet(f"{out_dir}/windows/batch={batch_id}")
-        touched.write.mode("overwrite").parquet(f"{out_dir}/touched/batch={batch_id}")
+        cuts.select("member_id", anchored.from_micros("_cut").alias("cut_at")).write.mode(
+            "overwrite").parquet(f"{out_dir}/cuts/batch={batch_id}")
+        cuts.unpersist()
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     return (lines.writeStream.foreachBatch(process)
@@ -49,15 +93,19 @@ def start(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
 
 
 def read_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current windows: per member, those of the latest batch that touched it."""
+    """Current windows: those no later rebuild of their member has replaced."""
     if not exists(f"{out_dir}/windows"):
         return spark.createDataFrame(
             [], "member_id bigint, window_start timestamp_ntz, n_lines bigint, items array<string>")
-    latest = (spark.read.parquet(f"{out_dir}/touched").groupBy("member_id")
-              .agg(F.max("batch").alias("batch")))
+    later = (Window.partitionBy("member_id").orderBy(F.col("batch").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    cuts = (spark.read.parquet(f"{out_dir}/cuts")
+            .withColumn("next_cut", F.min("cut_at").over(later))
+            .select("member_id", "batch", "next_cut"))
     windows = spark.read.parquet(f"{out_dir}/windows")
-    return windows.join(latest, ["member_id", "batch"], "left_semi").select(
-        "member_id", "window_start", "n_lines", "items")
+    return (windows.join(cuts, ["member_id", "batch"])
+            .where(F.col("next_cut").isNull() | (F.col("window_start") < F.col("next_cut")))
+            .select("member_id", "window_start", "n_lines", "items"))
 
 
 def run(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,

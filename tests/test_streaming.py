@@ -56,3 +56,18 @@ def test_shop_baskets_with_late_uploads_and_restart(spark, small, tmp_path):
         os.link(name, landing / os.path.basename(name))
     got = shop_baskets.run(spark, str(landing), out, ckpt, max_files_per_trigger=1)
     assert_same_rows(got, baskets.ANCHORED_MEMBER_BASKETS_SQL, small)
+
+
+def test_shop_baskets_many_small_batches(spark, odd, tmp_path):
+    staged = _landing(os.path.join(odd, "shop_log.parquet"), str(tmp_path / "staged"),
+                      "uploaded_at", 6)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for name in staged[:4]:
+        os.link(name, landing / os.path.basename(name))
+    shop_baskets.run(spark, str(landing), out, ckpt, max_files_per_trigger=1)
+    for name in staged[4:]:
+        os.link(name, landing / os.path.basename(name))
+    got = shop_baskets.run(spark, str(landing), out, ckpt, max_files_per_trigger=1)
+    assert_same_rows(got, baskets.ANCHORED_MEMBER_BASKETS_SQL, odd)
