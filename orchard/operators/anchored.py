@@ -39,7 +39,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orchard.session import work_dir
+from orchard.session import checkpoint, work_dir
 
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -60,7 +60,7 @@ def _floor_div(x: Column, d: int) -> Column:
 
 def _save(df: DataFrame) -> DataFrame:
     """Materialize a round's table in the checkpoint folder, cutting lineage."""
-    return df.checkpoint(eager=True)
+    return checkpoint(df)
 
 
 def anchors(times: DataFrame, keys: list[str], threshold_s: int) -> DataFrame:

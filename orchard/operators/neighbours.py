@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions import vectors as vx
+from orchard.session import checkpoint
 
 
 def _cells(units: DataFrame, n_cells: int, seed: int) -> DataFrame:
@@ -79,7 +80,7 @@ def approx_top_k(vecs: DataFrame, k: int = 10, probes: int | None = None,
                  sample: int = 256, break_even: float = 0.5,
                  block_rows: int = 2048) -> DataFrame:
     """vec_id, rank, neighbour_id, cosine for vectors of one length (``dim``)."""
-    from orchard.operators.scoring import _top_k_fn, top_k_pairs, unit_vectors
+    from orchard.operators.scoring import _top_k_fn, spread_groups, top_k_pairs, unit_vectors
     n = vecs.count()
     if n == 0:
         return vecs.sparkSession.createDataFrame(
@@ -94,8 +95,8 @@ def approx_top_k(vecs: DataFrame, k: int = 10, probes: int | None = None,
     if n <= exact_below:
         return exact()
     nrm = vx.norm("v")
-    units = (vecs.where(nrm > 0)
-             .select("id", vx.scale("v", 1.0 / nrm).alias("v"), "dim")).checkpoint(eager=True)
+    units = checkpoint(vecs.where(nrm > 0)
+                       .select("id", vx.scale("v", 1.0 / nrm).alias("v"), "dim"))
     n_cells = max(1, math.ceil(math.sqrt(n)))
     cells = _cells(units, n_cells, seed)
     n_probe = probes or calibrate_probes(units, cells, k, target, sample, seed)
@@ -104,17 +105,18 @@ def approx_top_k(vecs: DataFrame, k: int = 10, probes: int | None = None,
         return exact()
     # the centroid table has about sqrt(N) rows
     cent = cells.agg(F.collect_list(F.struct("cell", "c")).alias("cs")).scalar()
-    placed = (units.withColumn("_cs", cent)
-              .withColumn("_near", F.slice(_cell_order("_cs"), 1, n_probe))
-              .select("id", "v", "dim", F.col("_near")[0].alias("home"),
-                      F.col("_near").alias("probe"))).checkpoint(eager=True)
+    placed = checkpoint(units.withColumn("_cs", cent)
+                        .withColumn("_near", F.slice(_cell_order("_cs"), 1, n_probe))
+                        .select("id", "v", "dim", F.col("_near")[0].alias("home"),
+                                F.col("_near").alias("probe")))
     n_qb = max(1, math.ceil(n * n_probe / n_cells / block_rows))
     queries = placed.select("dim", F.explode("probe").alias("lb"),
                             F.pmod(F.xxhash64("id"), F.lit(n_qb)).alias("rb"),
                             F.lit(0).alias("side"), "id", "v")
     members = (placed.select("dim", F.col("home").alias("lb"), F.lit(1).alias("side"), "id", "v")
                .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
-    groups = queries.unionByName(members.select(*queries.columns))
+    groups = spread_groups(queries.unionByName(members.select(*queries.columns)),
+                           n_cells * n_qb)
     cands = groups.groupBy("dim", "lb", "rb").applyInPandas(
         _top_k_fn(k, True, "cosine"), "user_id long, item_id long, cosine double")
     w = Window.partitionBy("user_id").orderBy(F.col("cosine").desc(), "item_id")

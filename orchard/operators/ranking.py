@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orchard.session import work_dir
+from orchard.session import checkpoint
 
 
 def _local_index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -43,13 +43,12 @@ def global_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
     ``order`` must be a total order (add a unique tie-breaker).
     """
     spark: SparkSession = df.sparkSession
-    work_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.repartitionByRange(n_parts, *order)
                .sortWithinPartitions(*order)
                .withColumn("_pid", F.spark_partition_id()))
     schema = T.StructType(ordered.schema.fields + [T.StructField("_local", T.LongType())])
-    numbered = ordered.mapInPandas(_local_index, schema).checkpoint(eager=True)
+    numbered = checkpoint(ordered.mapInPandas(_local_index, schema))
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",

@@ -65,6 +65,18 @@ def ranked_limit(df: DataFrame, order: list[Column], k: int, rank_col: str = "ra
 # ---------------------------------------------------------------- blocked product
 
 
+def spread_groups(rows: DataFrame, n_groups: int, keys=("dim", "lb", "rb")) -> DataFrame:
+    """Hash-partition block-pair rows into an explicit number of partitions.
+
+    Each group is real NumPy work. Left to itself, adaptive execution would
+    coalesce the (small) shuffle feeding the groups into a few partitions and
+    run the groups one after another; an explicit partition count is kept.
+    """
+    par = rows.sparkSession.sparkContext.defaultParallelism
+    n = max(1, min(2 * n_groups, 4 * par))
+    return rows.repartition(n, *keys)
+
+
 def _n_blocks(vecs: DataFrame, block_rows: int) -> int:
     n = vecs.count()
     return max(1, math.ceil(n / block_rows))
@@ -80,7 +92,7 @@ def _paired_blocks(left: DataFrame, right: DataFrame, block_rows: int) -> DataFr
              .withColumn("lb", F.explode(F.sequence(F.lit(0), F.lit(bl - 1))))
              .withColumn("side", F.lit(1)))
     cols = ["dim", "lb", "rb", "side", "id", "v"]
-    return lrows.select(*cols).unionByName(rrows.select(*cols))
+    return spread_groups(lrows.select(*cols).unionByName(rrows.select(*cols)), bl * br)
 
 
 def _split(pdf: pd.DataFrame):
@@ -188,19 +200,31 @@ def _positions_fn(pdf: pd.DataFrame) -> pd.DataFrame:
     iid = items["id"].to_numpy(dtype=np.int64)
     im = np.stack(items["v"].to_numpy()).astype(np.float64)
     row_of = pd.Series(np.arange(len(uid)), index=uid)
+    col_of = pd.Series(np.arange(len(iid)), index=iid)
     rows = row_of.reindex(ru).to_numpy()
+    cols = col_of.reindex(ri).to_numpy()
     s = um @ im.T
     beats = np.zeros(len(ru), dtype=np.int64)
     known = ~np.isnan(rows)
     by_user = pd.Series(np.nonzero(known)[0]).groupby(rows[known].astype(np.int64))
     for r, idx in by_user:
         idx = idx.to_numpy()
+        row = s[r]
+        ordered = np.sort(row)
         own = own_all[idx]
-        scores = s[r][None, :]
-        mine = ri[idx][:, None]
-        better = (scores > own[:, None]) | ((scores == own[:, None]) & (iid[None, :] < mine))
-        better &= iid[None, :] != mine
-        beats[idx] = better.sum(axis=1)
+        hi = np.searchsorted(ordered, own, side="right")
+        lo = np.searchsorted(ordered, own, side="left")
+        count = len(row) - hi
+        # the relevant item itself never counts, whatever its rounding
+        here = ~np.isnan(cols[idx])
+        if here.any():
+            self_scores = row[cols[idx][here].astype(np.int64)]
+            count[here] -= (self_scores > own[here]).astype(np.int64)
+        # exact ties are rare: the smaller item id ranks first
+        for t in np.nonzero(hi > lo)[0]:
+            item = ri[idx[t]]
+            count[t] += int(((row == own[t]) & (iid < item) & (iid != item)).sum())
+        beats[idx] = count
     return pd.DataFrame({"user_id": ru, "item_id": ri, "beats": beats})
 
 
@@ -236,7 +260,7 @@ def relevant_positions(users: DataFrame, items: DataFrame, relevant: DataFrame,
             .select(F.col("idim").alias("dim"), "lb", "rb", F.lit(2).alias("side"),
                     F.col("user_id").alias("id"), F.col("item_id").alias("item"), "own",
                     F.lit(None).cast("array<double>").alias("v")))
-    groups = lrows.unionByName(rrows).unionByName(prow)
+    groups = spread_groups(lrows.unionByName(rrows).unionByName(prow), bl * br)
     counted = groups.groupBy("dim", "lb", "rb").applyInPandas(
         _positions_fn, "user_id long, item_id long, beats long")
     return counted.groupBy("user_id", "item_id").agg(

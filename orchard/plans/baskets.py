@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orchard.functions.timeparse import TILL_TIME_PATTERN
 from orchard.operators import anchored, itemsets, shoplog
-from orchard.session import scratch_path
+from orchard.session import checkpoint, scratch_path
 from orchard.sources import tables
 
 THRESHOLD_S = 6000
@@ -173,7 +173,7 @@ def anchored_windows_unkeyed(spark: SparkSession, data_dir: str,
 def log_to_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT,
                     threshold_s: int = THRESHOLD_S) -> DataFrame:
     """Member baskets from the raw log, then every frequent itemset across them."""
-    baskets = member_baskets(spark, data_dir, threshold_s).select("items").checkpoint(eager=True)
+    baskets = checkpoint(member_baskets(spark, data_dir, threshold_s).select("items"))
     return itemsets.frequent_itemsets(baskets, "items", min_support)
 
 

@@ -68,3 +68,18 @@ def local_path(path: str) -> str:
 
 def exists(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+def checkpoint(df):
+    """Reliably checkpoint ``df`` to the work folder, computing it only once.
+
+    ``DataFrame.checkpoint`` alone computes the plan twice (once to count,
+    once to write the checkpoint files); persisting first lets the write read
+    the cached partitions. The cache is released once the files exist.
+    """
+    from pyspark import StorageLevel
+    work_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
