@@ -20,7 +20,12 @@ TYPED_COLUMNS = ["log_id", "member_id", "logged_at", "item", "store_code",
 def parsed_log(shop_log: DataFrame) -> DataFrame:
     """One row per log_id with the parsed time (null when unparseable)."""
     item = F.regexp_replace(F.col("item_code"), r"^\s+|\s+$", "")
-    return (shop_log.dropDuplicates(["log_id"])
+    # re-sent lines are verbatim copies, so a distinct over the used columns
+    # drops them with a hash aggregate (dropDuplicates on one key would keep
+    # the other string columns with first(), which forces a sort aggregate)
+    lines = shop_log.select("log_id", "member_id", "logged_at", "item_code", "store_code",
+                            "receipt_no", "qty", "unit_price").distinct()
+    return (lines
             .select("log_id", "member_id",
                     parse_till_time("logged_at").alias("parsed_at"),
                     F.col("logged_at").alias("logged_at_text"),
