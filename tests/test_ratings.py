@@ -28,8 +28,10 @@ def test_clean_ratings_on_odd_rows(spark, odd):
     ("popularity_map_at_k", plan.POPULARITY_MAP_AT_K_SQL),
     ("popularity_mean_average_precision", plan.POPULARITY_MAP_SQL),
 ])
-def test_rating_jobs_match_sql(spark, small, name, sql):
-    assert_same_rows(getattr(plan, name)(spark, small), sql, small)
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_rating_jobs_match_sql(spark, request, folder, name, sql):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(getattr(plan, name)(spark, data), sql, data)
 
 
 def test_ingest_writes_clean_and_quarantine(spark, odd, tmp_path):
