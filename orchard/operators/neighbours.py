@@ -1,28 +1,33 @@
 """Approximate nearest neighbours by cosine with an inverted-file index.
 
 Unit vectors are clustered with ``pyspark.ml`` k-means into about sqrt(N)
-cells. Every vector is stored in its nearest cell and probes its
-``n_probe`` nearest cells; candidates are the members of the probed cells,
-scored exactly with the blocked NumPy kernel of :mod:`orchard.operators.scoring`:
-one group per (cell, query block) holds the cell's members and a bounded block
-of the queries probing it. Work is about N x n_probe x N / cells dot products
-instead of N^2, and a candidate list never spans more than ``n_probe`` cells.
-Below ``exact_below`` vectors, or when the calibrated probe count reaches
-``break_even`` of the cells, the exact blocked product is cheaper than the
-index and is used instead; the result is then exact.
+cells; the quantizer is trained on a keyed sample of about 64 vectors per cell,
+the usual practice for such indexes. Every vector is stored in its nearest
+cell and probes its ``n_probe`` nearest cells; candidates are the members of
+the probed cells, scored exactly with the blocked NumPy kernel of
+:mod:`orchard.operators.scoring`: one group per (cell, query block) holds the
+cell's members and a bounded block of the queries probing it. Cell
+assignment is a NumPy product of each Arrow batch with the centroid matrix
+(sqrt(N) x dim values, broadcast once). Work is about N x n_probe x N / cells
+dot products instead of N^2, and a candidate list never spans more than
+``n_probe`` cells.
 
 ``n_probe`` is calibrated on the data: the exact neighbours of a fixed sample
 of queries (chosen by a keyed hash, about ``sample`` of them) are found with
 the blocked product, and the probe count is the smallest one under which the
 sample's recall reaches ``target``. Well-clustered vectors need few probes;
 vectors with little structure need many, and the index then degrades towards
-the exact search instead of silently losing neighbours.
+the exact search instead of silently losing neighbours. Below
+``exact_below`` vectors, or when the calibrated probe count reaches
+``break_even`` of the cells, the exact blocked product is cheaper than the
+index and is used instead; the result is then exact.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -31,37 +36,63 @@ from pyspark.sql import functions as F
 from orchard.functions import vectors as vx
 from orchard.session import checkpoint
 
+TRAIN_PER_CELL = 64
+
+
+def _keyed_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    if fraction >= 1.0:
+        return df
+    bound = int(fraction * (1 << 20))
+    return df.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 20)) < bound)
 
-def _cells(units: DataFrame, n_cells: int, seed: int) -> DataFrame:
+
+def train_cells(units: DataFrame, n: int, n_cells: int, seed: int) -> np.ndarray:
+    """Centroid matrix (n_cells x dim) of k-means on a keyed sample."""
+    train = _keyed_sample(units, TRAIN_PER_CELL * n_cells / max(n, 1), seed)
     model = KMeans(k=n_cells, maxIter=10, seed=seed, featuresCol="features").fit(
-        units.select(array_to_vector("v").alias("features")))
-    rows = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
-    return units.sparkSession.createDataFrame(rows, "cell int, c array<double>")
+        train.select(array_to_vector("v").alias("features")))
+    return np.array(model.clusterCenters(), dtype=np.float64)
+
+
+def _cell_ranks(vectors: np.ndarray, centres: np.ndarray, keep: int) -> np.ndarray:
+    """Indices of the ``keep`` nearest centres per row, nearest first."""
+    d = (centres * centres).sum(axis=1)[None, :] - 2.0 * vectors @ centres.T
+    keep = min(keep, centres.shape[0])
+    if keep < centres.shape[0]:
+        part = np.argpartition(d, keep - 1, axis=1)[:, :keep]
+    else:
+        part = np.tile(np.arange(centres.shape[0]), (len(vectors), 1))
+    order = np.argsort(np.take_along_axis(d, part, axis=1), axis=1, kind="stable")
+    return np.take_along_axis(part, order, axis=1)
 
 
-def _cell_order(col_cs: str):
-    return F.transform(
-        F.array_sort(F.transform(
-            F.col(col_cs), lambda x: F.struct(vx.sq_dist("v", x.getField("c")).alias("d"),
-                                              x.getField("cell").alias("cell")))),
-        lambda x: x.getField("cell"))
+def place(units: DataFrame, centres, keep: int) -> DataFrame:
+    """id, v, dim, cells (the ``keep`` nearest cells, nearest first)."""
+    bc = units.sparkSession.sparkContext.broadcast(centres)
 
+    def run(batches):
+        c = bc.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["v"].to_numpy()).astype(np.float64)
+            ranks = _cell_ranks(x, c, keep).astype(np.int32)
+            yield pdf.assign(cells=list(ranks))
 
-def calibrate_probes(units: DataFrame, cells: DataFrame, k: int, target: float,
-                     sample: int, seed: int) -> int:
+    return units.mapInPandas(run, "id long, v array<double>, dim int, cells array<int>")
+
+
+def calibrate_probes(units: DataFrame, centres: np.ndarray, k: int, target: float,
+                     sample: int, seed: int, homes: DataFrame) -> int:
     """Smallest probe count whose recall on a query sample reaches ``target``."""
     from orchard.operators.scoring import top_k_pairs
     n = units.count()
-    frac = min(1.0, sample / max(n, 1))
-    bucket = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 20)) < int(frac * (1 << 20))
-    queries = units.where(bucket).withColumn("dim", F.size("v"))
-    exact = top_k_pairs(queries, units.withColumn("dim", F.size("v")), k, exclude_self=True)
-    cent = cells.agg(F.collect_list(F.struct("cell", "c")).alias("cs")).scalar()
-    order = queries.withColumn("_cs", cent).select(
-        F.col("id").alias("user_id"), _cell_order("_cs").alias("order"))
-    homes = units.withColumn("_cs", cent).select(
-        F.col("id").alias("item_id"), _cell_order("_cs")[0].alias("home"))
-    need = (exact.join(order, "user_id").join(homes, "item_id")
+    queries = _keyed_sample(units, min(1.0, sample / max(n, 1)), seed + 1)
+    exact = top_k_pairs(queries, units, k, exclude_self=True)
+    order = place(queries, centres, centres.shape[0]).select(
+        F.col("id").alias("user_id"), F.col("cells").alias("order"))
+    need = (exact.join(order, "user_id")
+            .join(homes.select(F.col("id").alias("item_id"), "home"), "item_id")
             .select(F.array_position("order", F.col("home")).alias("p")))
     hist = sorted((r["p"], r["count"]) for r in need.groupBy("p").count().collect())
     total = sum(c for _, c in hist)
@@ -98,22 +129,20 @@ def approx_top_k(vecs: DataFrame, k: int = 10, probes: int | None = None,
     units = checkpoint(vecs.where(nrm > 0)
                        .select("id", vx.scale("v", 1.0 / nrm).alias("v"), "dim"))
     n_cells = max(1, math.ceil(math.sqrt(n)))
-    cells = _cells(units, n_cells, seed)
-    n_probe = probes or calibrate_probes(units, cells, k, target, sample, seed)
+    centres = train_cells(units, n, n_cells, seed)
+    n_cells = centres.shape[0]
+    homes = checkpoint(place(units, centres, 1).select(
+        "id", "v", "dim", F.col("cells")[0].alias("home")))
+    n_probe = probes or calibrate_probes(units, centres, k, target, sample, seed, homes)
     n_probe = min(max(n_probe, 1), n_cells)
     if n_probe >= break_even * n_cells:
         return exact()
-    # the centroid table has about sqrt(N) rows
-    cent = cells.agg(F.collect_list(F.struct("cell", "c")).alias("cs")).scalar()
-    placed = checkpoint(units.withColumn("_cs", cent)
-                        .withColumn("_near", F.slice(_cell_order("_cs"), 1, n_probe))
-                        .select("id", "v", "dim", F.col("_near")[0].alias("home"),
-                                F.col("_near").alias("probe")))
     n_qb = max(1, math.ceil(n * n_probe / n_cells / block_rows))
-    queries = placed.select("dim", F.explode("probe").alias("lb"),
-                            F.pmod(F.xxhash64("id"), F.lit(n_qb)).alias("rb"),
-                            F.lit(0).alias("side"), "id", "v")
-    members = (placed.select("dim", F.col("home").alias("lb"), F.lit(1).alias("side"), "id", "v")
+    queries = (place(units, centres, n_probe)
+               .select("dim", F.explode("cells").alias("lb"),
+                       F.pmod(F.xxhash64("id"), F.lit(n_qb)).alias("rb"),
+                       F.lit(0).alias("side"), "id", "v"))
+    members = (homes.select("dim", F.col("home").alias("lb"), F.lit(1).alias("side"), "id", "v")
                .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
     groups = spread_groups(queries.unionByName(members.select(*queries.columns)),
                            n_cells * n_qb)
@@ -123,3 +152,4 @@ def approx_top_k(vecs: DataFrame, k: int = 10, probes: int | None = None,
     return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(F.col("user_id").alias("vec_id"), F.col("rank").cast("int"),
                     F.col("item_id").alias("neighbour_id"), "cosine"))
+
