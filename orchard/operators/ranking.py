@@ -2,9 +2,9 @@
 
 ``global_positions`` numbers the rows of a table 1..n in a total order without
 funnelling the table through one task: rows are range-partitioned on the sort
-key and sorted within partitions, each partition numbers its rows in an Arrow
-batch pass, and a per-partition offset (a table with one row per partition)
-shifts the local numbers into global ones. The result is checkpointed to the
+key and sorted within partitions, each partition numbers its rows, and a
+per-partition offset (a table with one row per partition) shifts the local
+numbers into global ones. The result is checkpointed to the
 shared work folder, so a lost executor cannot re-sample different range
 bounds for part of the table.
 
@@ -18,43 +18,37 @@ The ranking metrics follow the source definitions:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orchard.session import checkpoint
 
 
-def _local_index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    seen = 0
-    for pdf in batches:
-        n = len(pdf)
-        yield pdf.assign(_local=pd.RangeIndex(seen + 1, seen + n + 1).to_numpy(dtype="int64"))
-        seen += n
-
-
 def global_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
                      partitions: int | None = None) -> DataFrame:
     """``df`` with ``pos_col`` = 1..n in the given total order.
 
-    ``order`` must be a total order (add a unique tie-breaker).
+    ``order`` must be a total order (add a unique tie-breaker). After range
+    partitioning and sorting within partitions, ``monotonically_increasing_id``
+    holds the partition in its upper bits and the row's place in the
+    partition in its lower 33 bits, which gives each row its local number
+    without leaving the JVM.
     """
     spark: SparkSession = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    local_bits = (1 << 33) - 1
     ordered = (df.repartitionByRange(n_parts, *order)
                .sortWithinPartitions(*order)
-               .withColumn("_pid", F.spark_partition_id()))
-    schema = T.StructType(ordered.schema.fields + [T.StructField("_local", T.LongType())])
-    numbered = checkpoint(ordered.mapInPandas(_local_index, schema))
+               .withColumn("_mid", F.monotonically_increasing_id()))
+    numbered = checkpoint(ordered.select(
+        "*", F.shiftrightunsigned("_mid", 33).alias("_pid"),
+        ((F.col("_mid").bitwiseAND(F.lit(local_bits))) + 1).alias("_local")).drop("_mid"))
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # one row per partition: the offset table is bounded by the partition count
     offsets = sizes.select(
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
-    # one row per partition: the offset table is bounded by the partition count
     return (numbered.join(F.broadcast(offsets), "_pid")
             .withColumn(pos_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int"))
             .drop("_pid", "_local", "_offset"))
