@@ -8,7 +8,7 @@ numbers into global ones. The result is checkpointed to the
 shared work folder, so a lost executor cannot re-sample different range
 bounds for part of the table.
 
-The ranking metrics follow the source definitions:
+The ranking metrics are defined as:
 
 * precision at a hit at position r = relevant items at positions 1..r, / r
 * AP@k = sum of precision at hits within the first k positions, divided by

@@ -1,7 +1,7 @@
 """Segmentation jobs: k-means over fitted factors.
 
 Factors come from a factorization of the clean ratings with regularization
-0.1 (rank 50, 10 iterations), as in the source's segmentation workflow.
+0.1 (rank 50, 10 iterations), smoother factors for clustering.
 Segments are k-means fits of 5 clusters, 10 iterations, keeping the cheapest
 of 3 seeded runs (``pyspark.ml`` has no ``runs`` parameter, so the runs are
 separate fits). Costs are sums of squared distances to the nearest centre,
