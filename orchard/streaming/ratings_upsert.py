@@ -6,6 +6,7 @@ update mode every micro-batch emits only the pairs whose value changed; the
 sink writes them under ``changes/batch=<id>``, overwriting on replay, so the
 write is idempotent. The clean table is the latest value per pair over the
 change log, which equals the batch job's result whatever the batching.
+:func:`compact` writes a snapshot so that reads skip older change folders.
 Invalid rows go to a quarantine file sink (exactly-once by its own log).
 
 For very large tables the state store should be RocksDB
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators import ratings as rt
-from orchard.session import scratch_path
+from orchard.session import exists, scratch_path
 from orchard.streaming.common import source_glob, source_schema
 
 
@@ -48,16 +49,42 @@ def start(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
     return upsert, quarantine
 
 
+def _latest_keys(spark: SparkSession, table_dir: str) -> DataFrame:
+    """user_id, item_id, _k: the newest snapshot plus the changes written after it."""
+    changes = spark.read.parquet(f"{table_dir}/changes")
+    if exists(f"{table_dir}/snapshots"):
+        snaps = spark.read.parquet(f"{table_dir}/snapshots")
+        upto = snaps.agg(F.max("upto")).first()[0]
+        base = snaps.where(F.col("upto") == upto).select("user_id", "item_id", "_k")
+        newer = changes.where(F.col("batch") > upto).select("user_id", "item_id", "_k")
+        rows = base.unionByName(newer)
+    else:
+        rows = changes.select("user_id", "item_id", "_k")
+    return rows.groupBy("user_id", "item_id").agg(F.max("_k").alias("_k"))
+
+
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean ratings table: the latest value per pair over the change log."""
-    changes = spark.read.parquet(f"{table_dir}/changes")
-    latest = changes.groupBy("user_id", "item_id").agg(F.max("_k").alias("_k"))
+    latest = _latest_keys(spark, table_dir)
     return latest.select(
         "user_id", "item_id",
         F.pmod(F.col("_k"), F.lit(8)).cast("double").alias("rating"),
         F.expr(f"timestampadd(SECOND, (_k - pmod(_k, 8)) div 8, {rt.EPOCH_NTZ})").alias("rated_at"))
 
 
+def compact(spark: SparkSession, table_dir: str) -> int:
+    """Write a snapshot of the table as of the newest batch; returns that batch.
+
+    Later reads start from the newest snapshot and read only change folders
+    written after it (the batch folders are pruned by their partition value).
+    Nothing is deleted.
+    """
+    upto = spark.read.parquet(f"{table_dir}/changes").agg(F.max("batch")).first()[0]
+    _latest_keys(spark, table_dir).write.mode("overwrite").parquet(
+        f"{table_dir}/snapshots/upto={upto}")
+    return int(upto)
+
+
 def run(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
         max_files_per_trigger: int | None = None) -> DataFrame:
     """Process everything available at ``source`` and return the table."""

@@ -34,10 +34,13 @@ def test_ratings_upsert_survives_restart(spark, odd, tmp_path):
     for name in staged[:2]:
         os.link(name, landing / os.path.basename(name))
     ratings_upsert.run(spark, str(landing), table, ckpt, max_files_per_trigger=1)
+    ratings_upsert.compact(spark, table)
     for name in staged[2:]:
         os.link(name, landing / os.path.basename(name))
     got = ratings_upsert.run(spark, str(landing), table, ckpt, max_files_per_trigger=1)
     assert_same_rows(got, ratings.CLEAN_RATINGS_SQL, odd)
+    ratings_upsert.compact(spark, table)
+    assert_same_rows(ratings_upsert.read_table(spark, table), ratings.CLEAN_RATINGS_SQL, odd)
     n_quarantined = spark.read.parquet(f"{table}/quarantine").count()
     raw = spark.read.parquet(os.path.join(odd, "ratings.parquet"))
     assert n_quarantined == raw.count() - raw.where(
