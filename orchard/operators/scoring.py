@@ -78,8 +78,12 @@ def spread_groups(rows: DataFrame, n_groups: int, keys=("dim", "lb", "rb")) -> D
 
 
 def _n_blocks(vecs: DataFrame, block_rows: int) -> int:
+    """Blocks for one side: at most ``block_rows`` vectors each, and enough
+    that the block pairs of a small table still cover every core."""
     n = vecs.count()
-    return max(1, math.ceil(n / block_rows))
+    par = vecs.sparkSession.sparkContext.defaultParallelism
+    spread = min(n, math.ceil(math.sqrt(2 * par)))
+    return max(1, math.ceil(n / block_rows), spread)
 
 
 def _paired_blocks(left: DataFrame, right: DataFrame, block_rows: int) -> DataFrame:
