@@ -162,7 +162,8 @@ def assign_windows(rows: DataFrame, keys: list[str], time_col: str,
     width = int(threshold_s) * 1_000_000
     timed = rows.withColumn("_t", to_micros(time_col)).withColumn(
         "_b", _floor_div(F.col("_t"), width))
-    timed = timed.persist(StorageLevel.MEMORY_AND_DISK)
+    # used twice (anchors, then the row join): written once to the work folder
+    timed = checkpoint(timed)
     a = anchors(timed.select(*keys, "_t"), keys, threshold_s, bucket_rows)
     same = a.select(*keys, "_b", F.col("_a").alias("_a0"))
     before = a.select(*keys, (F.col("_b") + 1).alias("_b"), F.col("_a").alias("_a1"))

@@ -29,10 +29,9 @@ SPLIT_SEED = 123
 
 
 def _factors(spark: SparkSession, data_dir: str):
+    # ALS keeps its final factors persisted, so the tables are cheap to reuse
     model = fit_model(spark, data_dir, reg=SEGMENT_REG)
-    users = fz.factor_table(model, "user").persist(StorageLevel.MEMORY_AND_DISK)
-    items = fz.factor_table(model, "item").persist(StorageLevel.MEMORY_AND_DISK)
-    return users, items
+    return fz.factor_table(model, "user"), fz.factor_table(model, "item")
 
 
 def _segments(spark: SparkSession, vecs: DataFrame, k: int = K) -> DataFrame:
@@ -76,10 +75,11 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str,
                    ks: tuple[int, ...] = SWEEP_KS) -> DataFrame:
     """Fit on a seeded 60% of each side's factors, cost on the other 40%."""
     users, items = _factors(spark, data_dir)
-    jobs = []
+    jobs, cached = [], []
     for side, vecs in (("item", items), ("user", users)):
         parted = vecs.withColumn("part", split_part("id", SPLIT_SEED)).persist(
             StorageLevel.MEMORY_AND_DISK)
+        cached.append(parted)
         train, hold = parted.where("part = 'train'"), parted.where("part = 'test'")
         jobs += [(side, k, train, hold) for k in ks]
 
@@ -91,5 +91,7 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str,
 
     with ThreadPoolExecutor(max_workers=8) as pool:
         rows = list(pool.map(run, jobs))
+    for df in cached:
+        df.unpersist()
     return spark.createDataFrame(rows,
                                  "side string, k int, cost double")
