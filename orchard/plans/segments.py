@@ -1,7 +1,8 @@
 """Segmentation jobs: k-means over fitted factors.
 
 Factors come from a factorization of the clean ratings with regularization
-0.1 (rank 50, 10 iterations), smoother factors for clustering.
+0.1 (rank 50, 10 iterations), smoother factors for clustering, or from a
+folder written by :func:`orchard.plans.recommend.fit_als` (``factors_dir``).
 Segments are k-means fits of 5 clusters, 10 iterations, keeping the cheapest
 of 3 seeded runs (``pyspark.ml`` has no ``runs`` parameter, so the runs are
 separate fits). Costs are sums of squared distances to the nearest centre,
@@ -17,10 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators import clustering as cl
-from orchard.operators import factorization as fz
 from orchard.operators.churn import split_part
 from orchard.plans.catalog import load_catalog
-from orchard.plans.recommend import fit_model
+from orchard.plans.recommend import factor_tables
 
 SEGMENT_REG = 0.1
 K, ITERATIONS, RUNS = 5, 10, 3
@@ -28,10 +28,9 @@ SWEEP_KS = (2, 3, 4, 5, 10, 20)
 SPLIT_SEED = 123
 
 
-def _factors(spark: SparkSession, data_dir: str):
+def _factors(spark: SparkSession, data_dir: str, factors_dir: str | None = None):
     # ALS keeps its final factors persisted, so the tables are cheap to reuse
-    model = fit_model(spark, data_dir, reg=SEGMENT_REG)
-    return fz.factor_table(model, "user"), fz.factor_table(model, "item")
+    return factor_tables(spark, data_dir, factors_dir, reg=SEGMENT_REG)
 
 
 def _segments(spark: SparkSession, vecs: DataFrame, k: int = K) -> DataFrame:
@@ -39,9 +38,10 @@ def _segments(spark: SparkSession, vecs: DataFrame, k: int = K) -> DataFrame:
     return cl.centres_of(spark, model)
 
 
-def factor_segments(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def factor_segments(spark: SparkSession, data_dir: str, n: int = 20,
+                    factors_dir: str | None = None) -> DataFrame:
     """Each item segment's n items nearest the centre, with title and genres."""
-    _, items = _factors(spark, data_dir)
+    _, items = _factors(spark, data_dir, factors_dir)
     assigned = cl.assign(items, _segments(spark, items))
     top = cl.exemplars(assigned, n)
     catalog = load_catalog(spark, data_dir).select("item_id", "title", "genres")
@@ -51,17 +51,19 @@ def factor_segments(spark: SparkSession, data_dir: str, n: int = 20) -> DataFram
                     top["id"].alias("item_id"), "title", "genres", "sq_dist"))
 
 
-def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_segments(spark: SparkSession, data_dir: str,
+                  factors_dir: str | None = None) -> DataFrame:
     """Every user's segment and squared distance to its centre."""
-    users, _ = _factors(spark, data_dir)
+    users, _ = _factors(spark, data_dir, factors_dir)
     assigned = cl.assign(users, _segments(spark, users))
     return assigned.select(F.col("id").alias("user_id"),
                            F.col("cluster").cast("int").alias("cluster"), "sq_dist")
 
 
-def segment_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_cost(spark: SparkSession, data_dir: str,
+                 factors_dir: str | None = None) -> DataFrame:
     """Within-cluster sum of squares of item and of user factors, k = 5."""
-    users, items = _factors(spark, data_dir)
+    users, items = _factors(spark, data_dir, factors_dir)
     sides = (("item", items), ("user", users))
     with ThreadPoolExecutor(max_workers=2) as pool:
         centres = list(pool.map(lambda sv: _segments(spark, sv[1]), sides))
@@ -72,9 +74,10 @@ def segment_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str,
-                   ks: tuple[int, ...] = SWEEP_KS) -> DataFrame:
+                   ks: tuple[int, ...] = SWEEP_KS,
+                   factors_dir: str | None = None) -> DataFrame:
     """Fit on a seeded 60% of each side's factors, cost on the other 40%."""
-    users, items = _factors(spark, data_dir)
+    users, items = _factors(spark, data_dir, factors_dir)
     jobs, cached = [], []
     for side, vecs in (("item", items), ("user", users)):
         parted = vecs.withColumn("part", split_part("id", SPLIT_SEED)).persist(

@@ -128,3 +128,14 @@ def test_k_sweep(spark, tiny):
     assert {(r.side, r.k) for r in rows} == {(s, k) for s in ("item", "user")
                                              for k in (2, 3, 4, 5, 10, 20)}
     assert all(r.cost >= 0 for r in rows)
+
+
+def test_jobs_reuse_saved_factors(spark, tiny, tmp_path):
+    folder = str(tmp_path / "factors")
+    recommend.fit_als(spark, tiny, folder)
+    users, items = recommend.factor_tables(spark, tiny, folder)
+    assert users.count() > 0 and items.where(F.size("v") != 50).count() == 0
+    recs = recommend.recommend_top10_all_users(spark, tiny, factors_dir=folder)
+    assert recs.count() == users.count() * 10
+    seg = segments.user_segments(spark, tiny, factors_dir=folder)
+    assert seg.count() == users.count()
