@@ -178,17 +178,20 @@ def log_to_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN
 
 
 def basket_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """line_no and items (sorted set of codes) for every basket line; blank lines are empty baskets."""
     lines = tables.basket_lines(spark, data_dir)
     return lines.select("line_no", itemsets.split_basket("line").alias("items"))
 
 
 def basket_file_itemsets(spark: SparkSession, data_dir: str,
                          min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Every itemset in at least a tenth (``min_support``) of the basket lines, empty lines counted."""
     return itemsets.frequent_itemsets(basket_file(spark, data_dir), "items", min_support)
 
 
 def multi_item_itemsets(spark: SparkSession, data_dir: str,
                         min_support: float = MIN_SUPPORT) -> DataFrame:
+    """The frequent itemsets of two or more items, each with a readable ``[a,b]`` label."""
     sets = basket_file_itemsets(spark, data_dir, min_support)
     return sets.where(F.col("size") >= 2).select(
         "items", itemsets.itemset_label("items").alias("label"), "freq")

@@ -31,6 +31,7 @@ SELECT item_id, title, genres FROM catalog WHERE item_id = 1"""
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decoded catalog: latest listing per item with its genre names."""
     movies = tables.read_table(spark, data_dir, "movies",
                                ["item_id", "title", "release_date", "genre_flags", "updated_at"])
     return cat.decoded_catalog(movies, tables.genres(spark, data_dir))

@@ -148,10 +148,12 @@ SELECT (SELECT count(*) FROM n_rel) AS n_users,
 
 
 def load_clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean ratings table computed from the raw ratings."""
     return rt.clean_ratings(tables.ratings(spark, data_dir))
 
 
 def load_current_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """item_id and the title of its latest listing."""
     return cat.current_titles(tables.read_table(
         spark, data_dir, "movies", ["item_id", "title", "updated_at"]))
 
@@ -190,6 +192,7 @@ def user_history(spark: SparkSession, data_dir: str, user_id: int = 1) -> DataFr
 
 
 def count_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of raw rows, valid rows, distinct valid pairs, users and items."""
     return rt.count_entities(tables.read_table(
         spark, data_dir, "ratings", ["user_id", "item_id", "rating"]))
 
@@ -244,10 +247,12 @@ def item_mean_errors(clean: DataFrame) -> DataFrame:
 
 
 def baseline_squared_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean rating against its item's mean rating, with the squared error."""
     return item_mean_errors(load_clean_ratings(spark, data_dir))
 
 
 def baseline_rating_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MSE and RMSE of the item-mean prediction over all clean ratings."""
     return regression_metrics(item_mean_errors(load_clean_ratings(spark, data_dir)))
 
 
@@ -277,6 +282,7 @@ def _relevant(clean: DataFrame) -> DataFrame:
 
 
 def popularity_precision_at_hits(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per user, the hits of the popularity ranking's top k with running precision."""
     clean = load_clean_ratings(spark, data_dir)
     top = popularity_top(clean, k)
     # at most k ranking rows: broadcast them instead of shuffling the ratings
@@ -286,6 +292,7 @@ def popularity_precision_at_hits(spark: SparkSession, data_dir: str, k: int = 10
 
 
 def popularity_average_precision(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per user, average precision at k of the popularity ranking."""
     clean = load_clean_ratings(spark, data_dir)
     top = popularity_top(clean, k)
     return ranking.average_precision(_relevant(clean), F.broadcast(top), k)
@@ -293,6 +300,7 @@ def popularity_average_precision(spark: SparkSession, data_dir: str, k: int = 10
 
 def popularity_map_at_k(spark: SparkSession, data_dir: str,
                         ks: tuple[int, ...] = (10, 2000)) -> DataFrame:
+    """Mean average precision of the popularity ranking at each k in ``ks``."""
     clean = load_clean_ratings(spark, data_dir)
     parts = [ranking.mean_of(ranking.average_precision(
         _relevant(clean), F.broadcast(popularity_top(clean, k)), k))
@@ -304,6 +312,7 @@ def popularity_map_at_k(spark: SparkSession, data_dir: str,
 
 
 def popularity_mean_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean average precision of the full, uncut popularity ranking."""
     clean = load_clean_ratings(spark, data_dir)
     positions = popularity_positions(clean)
     return ranking.mean_of(ranking.average_precision(_relevant(clean), positions, None))

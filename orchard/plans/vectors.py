@@ -140,6 +140,7 @@ def _assigned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cosine_to_item(spark: SparkSession, data_dir: str, query_id: int = QUERY_ID) -> DataFrame:
+    """Cosine of every usable vector of the query's length to the query vector."""
     return sc.cosine_to_query(load_vectors(spark, data_dir), query_id).select(
         F.col("id").alias("vec_id"), "cosine")
 
@@ -154,20 +155,24 @@ def _ranked_cosines(spark, data_dir, query_id, k, exclude):
 
 def top_similar(spark: SparkSession, data_dir: str, query_id: int = QUERY_ID,
                 k: int = TOP_K) -> DataFrame:
+    """The k vectors most cosine-similar to the query, the query itself included."""
     return _ranked_cosines(spark, data_dir, query_id, k, exclude=False)
 
 
 def similar_items(spark: SparkSession, data_dir: str, query_id: int = QUERY_ID,
                   k: int = TOP_K) -> DataFrame:
+    """The k nearest neighbours of the query by cosine, the query excluded by id."""
     return _ranked_cosines(spark, data_dir, query_id, k, exclude=True)
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest saved centre (vec_id 0-4) and squared distance for every usable vector."""
     return _assigned(spark, data_dir).select(
         F.col("id").alias("vec_id"), F.col("cluster").cast("long"), "sq_dist")
 
 
 def cluster_exemplars(spark: SparkSession, data_dir: str, n: int = EXEMPLARS) -> DataFrame:
+    """The n vectors nearest each saved centre, with label and squared distance."""
     top = cl.exemplars(_assigned(spark, data_dir), n)
     labels = tables.read_table(spark, data_dir, "embeddings", ["vec_id", "label"])
     # at most n rows per centre: the exemplar side is bounded
@@ -176,15 +181,18 @@ def cluster_exemplars(spark: SparkSession, data_dir: str, n: int = EXEMPLARS) ->
 
 
 def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and sorted member ids of every saved centre's cluster."""
     return cl.members(_assigned(spark, data_dir)).select(
         F.col("cluster").cast("long"), "size", "members")
 
 
 def wcss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of assigned vectors and their total squared distance to their centres."""
     return cl.cost(_assigned(spark, data_dir))
 
 
 def score_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dot-product score of every ordered pair of usable vectors of equal length."""
     vecs = load_vectors(spark, data_dir)
     return sc.all_pair_scores(vecs, vecs)
 
@@ -199,11 +207,13 @@ def rank_catalog_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_k_per_user(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Each vector's k highest-scoring partners by dot product, itself included."""
     vecs = load_vectors(spark, data_dir)
     return sc.top_k_pairs(vecs, vecs, k)
 
 
 def all_items_top_similar(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Each vector's k nearest other vectors by exact cosine."""
     units = sc.unit_vectors(load_vectors(spark, data_dir))
     top = sc.top_k_pairs(units, units, k, exclude_self=True, score_name="cosine")
     return top.select(F.col("user_id").alias("vec_id"), "rank",
@@ -218,10 +228,12 @@ def saved_factor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_ratings_saved_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings scored with the saved factor vectors of their user and item."""
     return saved_factor_predictions(spark, data_dir)
 
 
 def rating_error_saved_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MSE and RMSE of the saved-factor predictions over the pairs they can score."""
     return regression_metrics(saved_factor_predictions(spark, data_dir))
 
 

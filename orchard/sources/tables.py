@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a table's Parquet dataset inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
+    """A table, projected to ``columns`` when given."""
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
 

@@ -55,6 +55,7 @@ def _cuts(history: DataFrame, first_new: DataFrame, threshold_s: int) -> DataFra
 def start(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
           max_files_per_trigger: int | None = None, threshold_s: int = THRESHOLD_S,
           available_now: bool = True):
+    """Start the basket stream over ``source``; returns the running query."""
     reader = spark.readStream.schema(source_schema(spark, source))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -110,6 +111,7 @@ def read_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process everything available at ``source`` and return the current baskets."""
     start(spark, source, out_dir, checkpoint_dir, max_files_per_trigger).awaitTermination()
     return read_table(spark, out_dir)
 
