@@ -123,6 +123,12 @@ SELECT items, CAST(len(items) AS INTEGER) AS size, CAST(freq AS BIGINT) AS freq
 
 BASKET_FILE_ITEMSETS_SQL = apriori_sql(BASKET_FILE_CTE)
 
+MEMBER_BASKETS_CTE = f"""
+baskets AS (
+  SELECT row_number() OVER () AS bid, items FROM ({ANCHORED_MEMBER_BASKETS_SQL}) w)"""
+
+LOG_ITEMSETS_SQL = apriori_sql(MEMBER_BASKETS_CTE)
+
 MULTI_ITEM_ITEMSETS_SQL = f"""
 WITH s AS ({BASKET_FILE_ITEMSETS_SQL})
 SELECT items, '[' || array_to_string(items, ',') || ']' AS label, freq FROM s WHERE size >= 2"""

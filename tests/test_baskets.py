@@ -53,3 +53,29 @@ def test_till_time_parsing_edges(spark):
     got = {r.t: (r.p.strftime("%Y-%m-%d %H:%M:%S") if r.p else None)
            for r in df.select("t", parse_till_time("t").alias("p")).collect()}
     assert got == cases
+
+
+def test_log_to_itemsets_match_sql(spark, small):
+    assert_same_rows(plan.log_to_itemsets(spark, small), plan.LOG_ITEMSETS_SQL, small)
+
+
+def test_frequent_itemsets_match_brute_force(spark):
+    from itertools import combinations
+    from orchard.operators.itemsets import frequent_itemsets, split_basket
+    # made-up basket lines: 30 lines, so a tenth is exactly 3 baskets; blanks,
+    # repeated codes and double spaces included
+    lines = ["a b c", "a b", "a  b c d", "", "c d", "a", "b b", "a c", "d", "e f",
+             "a b c", "f", "", "b c", "a d", "c", "e", "a b d", "b", " c d ",
+             "a", "b", "c", "", "g", "g h", "a b", "b c", "a c d", "f e"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "line_no long, line string")
+    baskets = df.select(split_basket("line").alias("items"))
+    got = {tuple(r.items): r.freq for r in frequent_itemsets(baskets, "items", 0.1).collect()}
+    sets = [set(t.split()) for t in lines]
+    codes = sorted(set().union(*sets))
+    want = {}
+    for size in range(1, len(codes) + 1):
+        for combo in combinations(codes, size):
+            freq = sum(1 for b in sets if set(combo) <= b)
+            if freq >= 3:
+                want[combo] = freq
+    assert got == want
