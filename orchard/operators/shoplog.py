@@ -19,7 +19,8 @@ TYPED_COLUMNS = ["log_id", "member_id", "logged_at", "item", "store_code",
 
 def parsed_log(shop_log: DataFrame) -> DataFrame:
     """One row per log_id with the parsed time (null when unparseable)."""
-    item = F.regexp_replace(F.col("item_code"), r"^\s+|\s+$", "")
+    # Unicode-aware: full-width and no-break spaces are white space too
+    item = F.regexp_replace(F.col("item_code"), r"(?U)^\s+|\s+$", "")
     # re-sent lines are verbatim copies, so a distinct over the used columns
     # drops them with a hash aggregate (dropDuplicates on one key would keep
     # the other string columns with first(), which forces a sort aggregate)

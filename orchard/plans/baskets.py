@@ -37,7 +37,8 @@ typed_log AS (
   SELECT log_id, member_id,
          try_strptime(printf('%04d-%02d-%02d %02d:%02d:%02d', y, mo, d, h24, mi, s),
                       '%Y-%m-%d %H:%M:%S') AS logged_at,
-         nullif(regexp_replace(item_code, '^\s+|\s+$', '', 'g'), '') AS item,
+         nullif(regexp_replace(item_code, '^[\s\pZ\x{0B}\x{85}]+|[\s\pZ\x{0B}\x{85}]+$', '', 'g'),
+                '') AS item,
          store_code, receipt_no, qty, unit_price
   FROM hours
   WHERE y IS NOT NULL AND h24 BETWEEN 0 AND 23 AND mi < 60 AND s < 60

@@ -79,3 +79,16 @@ def test_frequent_itemsets_match_brute_force(spark):
             if freq >= 3:
                 want[combo] = freq
     assert got == want
+
+
+def test_item_codes_lose_unicode_white_space(spark):
+    from orchard.operators.shoplog import typed_log
+    # made-up till lines padded with ASCII, no-break and full-width spaces
+    rows = [(1, "2024/1/1 09:00:00", "S1", "R1", 7, " 12345 ", 1, 1.0, None, None),
+            (2, "2024/1/1 09:00:00", "S1", "R1", 7, " 12346　", 1, 1.0, None, None),
+            (3, "2024/1/1 09:00:00", "S1", "R1", 7, " 　 ", 1, 1.0, None, None)]
+    df = spark.createDataFrame(rows, "log_id long, logged_at string, store_code string, "
+                               "receipt_no string, member_id long, item_code string, qty int, "
+                               "unit_price double, memo string, uploaded_at timestamp")
+    got = {r.log_id: r.item for r in typed_log(df).collect()}
+    assert got == {1: "12345", 2: "12346", 3: None}
