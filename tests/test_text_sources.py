@@ -61,3 +61,14 @@ def test_event_log_csv_fields(spark, small, tmp_path):
     log.write.option("header", True).csv(str(tmp_path / "log"))
     back = text.read_event_log(spark, str(tmp_path / "log"))
     assert back.count() == log.count()
+
+
+def test_malformed_rating_lines_fail_the_read(spark, tmp_path):
+    import pytest
+    # made-up malformed lines: a non-numeric id and a line missing its item field
+    for name, body in [("bad_number", "x\t1\t3\t100\n"), ("short", "1\n")]:
+        path = tmp_path / name
+        path.mkdir()
+        (path / "part.tsv").write_text(body)
+        with pytest.raises(Exception):
+            text.read_ratings(spark, str(path)).collect()
