@@ -1,3 +1,5 @@
+import pytest
+
 from orchard.plans import baskets as plan
 from tests.conftest import assert_same_rows
 
@@ -11,17 +13,23 @@ def test_typed_log_on_odd_rows(spark, odd):
     assert_same_rows(plan.ingest_shop_log(spark, odd), plan.TYPED_LOG_SQL, odd)
 
 
-def test_member_baskets_match_sql(spark, small):
-    assert_same_rows(plan.member_baskets(spark, small), plan.ANCHORED_MEMBER_BASKETS_SQL, small)
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_member_baskets_match_sql(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(plan.member_baskets(spark, data), plan.ANCHORED_MEMBER_BASKETS_SQL, data)
 
 
-def test_unkeyed_windows_match_sql(spark, small):
-    assert_same_rows(plan.anchored_windows_unkeyed(spark, small),
-                     plan.ANCHORED_LOG_BASKETS_SQL, small)
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_unkeyed_windows_match_sql(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(plan.anchored_windows_unkeyed(spark, data),
+                     plan.ANCHORED_LOG_BASKETS_SQL, data)
 
 
-def test_basket_file_itemsets_match_sql(spark, small):
-    assert_same_rows(plan.basket_file_itemsets(spark, small), plan.BASKET_FILE_ITEMSETS_SQL, small)
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_basket_file_itemsets_match_sql(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(plan.basket_file_itemsets(spark, data), plan.BASKET_FILE_ITEMSETS_SQL, data)
 
 
 def test_multi_item_itemsets_match_sql(spark, small):
