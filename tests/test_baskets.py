@@ -32,8 +32,10 @@ def test_basket_file_itemsets_match_sql(spark, request, folder):
     assert_same_rows(plan.basket_file_itemsets(spark, data), plan.BASKET_FILE_ITEMSETS_SQL, data)
 
 
-def test_multi_item_itemsets_match_sql(spark, small):
-    assert_same_rows(plan.multi_item_itemsets(spark, small), plan.MULTI_ITEM_ITEMSETS_SQL, small)
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_multi_item_itemsets_match_sql(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(plan.multi_item_itemsets(spark, data), plan.MULTI_ITEM_ITEMSETS_SQL, data)
 
 
 def test_till_time_rejections_match_sql(spark, odd):
@@ -63,8 +65,10 @@ def test_till_time_parsing_edges(spark):
     assert got == cases
 
 
-def test_log_to_itemsets_match_sql(spark, small):
-    assert_same_rows(plan.log_to_itemsets(spark, small), plan.LOG_ITEMSETS_SQL, small)
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_log_to_itemsets_match_sql(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(plan.log_to_itemsets(spark, data), plan.LOG_ITEMSETS_SQL, data)
 
 
 def test_frequent_itemsets_match_brute_force(spark):
