@@ -14,8 +14,10 @@ def test_catalog_matches_sql(spark, request, folder):
     assert_same_rows(catalog.ingest_catalog(spark, data), catalog.DECODED_CATALOG_SQL, data)
 
 
-def test_lookup_item_matches_sql(spark, small):
-    assert_same_rows(catalog.lookup_item(spark, small), catalog.LOOKUP_ITEM_SQL, small)
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_lookup_item_matches_sql(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(catalog.lookup_item(spark, data), catalog.LOOKUP_ITEM_SQL, data)
 
 
 def test_flag_decoding_edges(spark):
@@ -39,8 +41,10 @@ def test_churn_examples_match_sql(spark, request, folder):
     assert_same_rows(churn.ingest_churn_examples(spark, data), churn.LABELED_EXAMPLES_SQL, data)
 
 
-def test_churn_rule_metrics_match_sql(spark, small):
-    assert_same_rows(churn.churn_rule_metrics(spark, small), churn.SERVICE_CALL_RULE_SQL, small)
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_churn_rule_metrics_match_sql(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(churn.churn_rule_metrics(spark, data), churn.SERVICE_CALL_RULE_SQL, data)
 
 
 def test_binary_metrics_golden(spark):
