@@ -72,3 +72,15 @@ def test_malformed_rating_lines_fail_the_read(spark, tmp_path):
         (path / "part.tsv").write_text(body)
         with pytest.raises(Exception):
             text.read_ratings(spark, str(path)).collect()
+
+
+def test_latin1_catalog_is_decoded(spark, tmp_path):
+    # made-up catalog line written in ISO-8859-1, as older catalog exports are
+    folder = tmp_path / "items"
+    folder.mkdir()
+    flags = "|".join(["0"] * 18 + ["1"])
+    line = f"7|Café Society (1995)|01-Jan-1995||http://example.org/7|{flags}\n"
+    (folder / "part.txt").write_bytes(line.encode("iso-8859-1"))
+    row = text.read_catalog(spark, str(folder), encoding="ISO-8859-1").first()
+    assert row.item_id == 7 and row.title == "Café Society (1995)"
+    assert row.video_release is None and row.genre_flags[-1] == 1 and len(row.genre_flags) == 19
