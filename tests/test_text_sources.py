@@ -58,9 +58,14 @@ def test_basket_text_round_trip(spark, small, tmp_path):
 def test_event_log_csv_fields(spark, small, tmp_path):
     log = tables.shop_log(spark, small).select("logged_at", "store_code", "receipt_no",
                                                "member_id", "item_code")
-    log.write.option("header", True).csv(str(tmp_path / "log"))
+    (log.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(str(tmp_path / "log")))
     back = text.read_event_log(spark, str(tmp_path / "log"))
-    assert back.count() == log.count()
+    assert back.columns == ["logged_at", "item_code"]
+    # CSV writes nulls and empty strings alike, so compare non-empty fields
+    key = lambda r: (r[0] or "", r[1] or "")
+    assert sorted(map(key, back.collect())) == \
+        sorted(map(key, log.select("logged_at", "item_code").collect()))
 
 
 def test_malformed_rating_lines_fail_the_read(spark, tmp_path):
