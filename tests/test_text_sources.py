@@ -40,10 +40,15 @@ def test_tag_dictionary_skips_blank_lines(spark, small, tmp_path):
 
 def test_churn_csv_round_trip(spark, small, tmp_path):
     subs = tables.subscribers(spark, small)
-    subs.write.option("header", True).csv(str(tmp_path / "churn"))
+    (subs.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(str(tmp_path / "churn")))
     back = text.read_labeled_csv(spark, str(tmp_path / "churn"))
-    assert back.count() == subs.count()
     assert back.columns == subs.columns
+    # CSV cannot tell an empty field from a missing one: compare them as null
+    # (both encode to 1.0 in the examples, so labels and features agree)
+    def norm(rows):
+        return sorted((tuple(None if v == "" else v for v in r) for r in rows), key=repr)
+    assert norm(back.collect()) == norm(subs.collect())
 
 
 def test_basket_text_round_trip(spark, small, tmp_path):
