@@ -19,7 +19,7 @@ AFTERNOON = "下午"
 TILL_TIME_PATTERN = (
     r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) "
     rf"(?:({MORNING}|{AFTERNOON}) )?"
-    r"([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
+    r"([0-9]{1,2}):([0-9]{2}):([0-9]{2})\z"
 )
 
 

@@ -18,16 +18,12 @@ hot, is gathered into one task:
    time span, not on the row count) show where such gaps fall; they cut each
    key into independent segments whose first time is an anchor.
 3. ``next(t)``, the first time at or after ``t + threshold``, is found with an
-   as-of lookup inside bucket ``b + 1`` (or the start of bucket ``b + 2``).
-   When the busiest bucket holds more than ``bucket_rows`` distinct times,
-   buckets are cut into equal sub-buckets: the lookup runs inside a
-   sub-bucket, and a miss takes the minimum of the next non-empty sub-bucket
-   from a summary of at most two rows per sub-bucket, so no lookup partition
-   grows with a hot key's density.
+   as-of lookup inside bucket ``b + 1`` (or the start of bucket ``b + 2``): one
+   running minimum over the bucket's distinct times, latest first.
    The anchors of a segment are the orbit of its first time under ``next``.
 4. Orbits are expanded by pointer doubling: jump tables ``next^(2^j)`` are
    built by self-joins, then the anchor set grows as ``P | jump_j(P)`` for
-   ``j`` from high to low. Both loops take ``log2`` of the longest segment (in
+   ``j`` from high to low. Times with no further window leave the tables. Both loops take ``log2`` of the longest segment (in
    buckets) rounds; every jump table and anchor set is checkpointed to the
    shared work folder, which keeps plans small and lets a lost executor
    recompute only one round. The first tables (distinct times, bucket
@@ -68,11 +64,7 @@ def _save(df: DataFrame) -> DataFrame:
     return checkpoint(df)
 
 
-BUCKET_ROWS = 100_000
-
-
-def anchors(times: DataFrame, keys: list[str], threshold_s: int,
-            bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def anchors(times: DataFrame, keys: list[str], threshold_s: int) -> DataFrame:
     """Anchor times of every key.
 
     ``times`` holds ``keys`` and ``_t`` (microseconds); duplicates are fine.
@@ -85,71 +77,49 @@ def anchors(times: DataFrame, keys: list[str], threshold_s: int,
          .withColumn("_b", _floor_div(F.col("_t"), width))).persist(StorageLevel.MEMORY_AND_DISK)
 
     # 2. bucket summary and segment starts
-    s = d.groupBy(*keys, "_b").agg(F.min("_t").alias("_min"), F.max("_t").alias("_max"),
-                                   F.count(F.lit(1)).alias("_n"))
+    s = d.groupBy(*keys, "_b").agg(F.min("_t").alias("_min"), F.max("_t").alias("_max"))
     prev = s.select(*keys, (F.col("_b") + 1).alias("_b"), F.col("_max").alias("_pmax"))
     s = s.join(prev, [*keys, "_b"], "left").withColumn(
         "_start", F.col("_pmax").isNull() | (F.col("_min") - F.col("_pmax") >= width))
     seg_w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     s = s.withColumn("_seg", F.max(F.when(F.col("_start"), F.col("_b"))).over(seg_w))
-    s = s.select(*keys, "_b", "_min", "_start", "_seg", "_n").persist(StorageLevel.MEMORY_AND_DISK)
-    stats = (s.groupBy(*keys, "_seg").agg(F.count(F.lit(1)).alias("_len"), F.max("_n").alias("_n"))
-             .agg(F.max("_len"), F.max("_n")).first())
-    longest, densest = stats[0] or 1, stats[1] or 1
+    s = s.select(*keys, "_b", "_min", "_start", "_seg").persist(StorageLevel.MEMORY_AND_DISK)
+    longest = s.groupBy(*keys, "_seg").count().agg(F.max("count")).first()[0] or 1
     rounds = max(1, math.ceil(math.log2(longest + 1)))
-    n_sub = min(4096, max(1, math.ceil(densest / bucket_rows)))
-    sub_width = -(-width // n_sub)
 
     # 3. next(t): first time >= t + width, inside bucket b+1 or at the start of b+2
     cont = s.where(~F.col("_start")).select(*keys, "_b", "_min")
-    def sub(time_col: str) -> F.Column:
-        return _floor_div(F.col(time_col) - F.col("_b") * width, sub_width)
-
     probes = (d.join(cont.select(*keys, (F.col("_b") - 1).alias("_b")), [*keys, "_b"], "left_semi")
               .select(*keys, (F.col("_b") + 1).alias("_b"), F.col("_t").alias("_src"),
-                      (F.col("_t") + width).alias("_time"), F.lit(0).alias("_kind"))
-              .withColumn("_sb", sub("_time")))
+                      (F.col("_t") + width).alias("_time"), F.lit(0).alias("_kind")))
     targets = (d.join(cont.select(*keys, "_b"), [*keys, "_b"], "left_semi").select(
         *keys, "_b", F.lit(None).cast("long").alias("_src"), F.col("_t").alias("_time"),
-        F.lit(1).alias("_kind")).withColumn("_sb", sub("_time")))
-    follow = (Window.partitionBy(*keys, "_b", "_sb").orderBy("_time", "_kind")
-              .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+        F.lit(1).alias("_kind")))
+    # latest first, so that the frame grows by one row at a time; a time equal to the probe counts
+    seen = (Window.partitionBy(*keys, "_b").orderBy(F.desc("_time"), F.desc("_kind"))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inside = (probes.unionByName(targets)
-              .withColumn("_hit", F.min(F.when(F.col("_kind") == 1, F.col("_time"))).over(follow))
+              .withColumn("_hit", F.min(F.when(F.col("_kind") == 1, F.col("_time"))).over(seen))
               .where(F.col("_kind") == 0)
-              .select(*keys, "_b", "_sb", "_src", "_hit"))
-    if n_sub > 1:
-        # a miss in its sub-bucket takes the first time of a later sub-bucket
-        summary = targets.groupBy(*keys, "_b", "_sb").agg(F.min("_time").alias("_smin"))
-        missed = inside.where(F.col("_hit").isNull()).select(*keys, "_b", "_sb").distinct()
-        marks = (missed.select(*keys, "_b", "_sb", F.lit(None).cast("long").alias("_smin"),
-                               F.lit(0).alias("_kind"))
-                 .unionByName(summary.withColumn("_kind", F.lit(1))))
-        later = (Window.partitionBy(*keys, "_b").orderBy(F.col("_sb").desc(), "_kind")
-                 .rowsBetween(Window.unboundedPreceding, -1))
-        nxt_sub = (marks.withColumn("_next", F.min("_smin").over(later))
-                   .where(F.col("_kind") == 0).select(*keys, "_b", "_sb", "_next"))
-        inside = (inside.join(nxt_sub, [*keys, "_b", "_sb"], "left")
-                  .withColumn("_hit", F.coalesce("_hit", "_next")).drop("_next"))
-    inside = inside.select(*keys, F.col("_b").alias("_pb"), "_src", "_hit")
+              .select(*keys, F.col("_b").alias("_pb"), "_src", "_hit"))
     after = cont.select(*keys, (F.col("_b") - 1).alias("_pb"), F.col("_min").alias("_after"))
     nxt = (inside.join(after, [*keys, "_pb"], "left")
            .select(*keys, F.col("_src").alias("_t"),
-                   F.coalesce("_hit", "_after").alias("_n")))
-    jump = _save(d.select(*keys, "_t").join(nxt, [*keys, "_t"], "left"))
+                   F.coalesce("_hit", "_after").alias("_n")).where(F.col("_n").isNotNull()))
+    jump = _save(nxt)
 
     # 4. pointer doubling
     jumps = [jump]
     for _ in range(rounds - 1):
         a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
         cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys] + [F.col("a._n") == F.col("b._t")]
-        nxt2 = a.join(b, cond, "left").select(*[F.col(f"a.{k}") for k in keys],
-                                              F.col("a._t"), F.col("b._n").alias("_n"))
+        nxt2 = a.join(b, cond).select(*[F.col(f"a.{k}") for k in keys],
+                                      F.col("a._t"), F.col("b._n").alias("_n"))
         jumps.append(_save(nxt2))
     found = s.where("_start").select(*keys, F.col("_min").alias("_t"))
     for j in reversed(range(rounds)):
         step = (found.join(jumps[j], [*keys, "_t"])
-                .where(F.col("_n").isNotNull()).select(*keys, F.col("_n").alias("_t")))
+                .select(*keys, F.col("_n").alias("_t")))
         found = _save(found.unionByName(step).distinct())
     d.unpersist()
     s.unpersist()
@@ -157,14 +127,14 @@ def anchors(times: DataFrame, keys: list[str], threshold_s: int,
 
 
 def assign_windows(rows: DataFrame, keys: list[str], time_col: str,
-                   threshold_s: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+                   threshold_s: int) -> DataFrame:
     """``rows`` with ``window_start``: the anchor time of each row's window."""
     width = int(threshold_s) * 1_000_000
     timed = rows.withColumn("_t", to_micros(time_col)).withColumn(
         "_b", _floor_div(F.col("_t"), width))
     # used twice (anchors, then the row join): written once to the work folder
     timed = checkpoint(timed)
-    a = anchors(timed.select(*keys, "_t"), keys, threshold_s, bucket_rows)
+    a = anchors(timed.select(*keys, "_t"), keys, threshold_s)
     same = a.select(*keys, "_b", F.col("_a").alias("_a0"))
     before = a.select(*keys, (F.col("_b") + 1).alias("_b"), F.col("_a").alias("_a1"))
     joined = timed.join(same, [*keys, "_b"], "left").join(before, [*keys, "_b"], "left")
@@ -174,10 +144,9 @@ def assign_windows(rows: DataFrame, keys: list[str], time_col: str,
 
 
 def anchored_baskets(rows: DataFrame, keys: list[str], time_col: str, item_col: str,
-                     threshold_s: int = 6000, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+                     threshold_s: int = 6000) -> DataFrame:
     """One row per window: keys, window_start, n_lines, sorted distinct items."""
-    w = assign_windows(rows.select(*keys, time_col, item_col), keys, time_col, threshold_s,
-                       bucket_rows)
+    w = assign_windows(rows.select(*keys, time_col, item_col), keys, time_col, threshold_s)
     per_item = w.groupBy(*keys, "window_start", item_col).agg(F.count(F.lit(1)).alias("_c"))
     return per_item.groupBy(*keys, "window_start").agg(
         F.sum("_c").cast("long").alias("n_lines"),

@@ -69,3 +69,15 @@ def attach_titles(rows: DataFrame, titles: DataFrame, id_col: str = "item_id") -
     """
     t = titles.select(F.col("item_id").alias(id_col), "title")
     return rows.join(t, id_col, "left")
+
+
+def join_spread(rows: DataFrame, table: DataFrame, key: str, by: str, how: str = "left", salts: int = 16) -> DataFrame:
+    """Join a table with one row per ``key`` so that a hot key is dealt over ``salts`` tasks.
+
+    Rows are split by a hash of the column ``by``; the table is repeated once
+    per part. Adaptive execution splits hot partitions only where nothing stands
+    between the join and its exchange, which does not hold after an aggregate.
+    """
+    parted = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(salts)).cast("int"))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return parted.join(repeated, [key, "_salt"], how).drop("_salt")

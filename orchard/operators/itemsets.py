@@ -61,3 +61,20 @@ def itemset_label(items: Column | str) -> Column:
     """"[a,b]" for items a, b."""
     c = F.col(items) if isinstance(items, str) else items
     return F.concat(F.lit("["), F.array_join(c, ","), F.lit("]"))
+
+
+def association_rules(sets: DataFrame, n_baskets: int) -> DataFrame:
+    """One rule per item of every frequent set of two or more: the other items imply that one.
+
+    Every subset of a frequent set is frequent, so both sides of a rule are
+    found in ``sets`` itself. Output: antecedent, consequent, freq, support,
+    confidence, lift.
+    """
+    rules = (sets.where("size >= 2").select("items", "freq", F.explode("items").alias("consequent"))
+             .withColumn("antecedent", F.array_remove("items", F.col("consequent"))))
+    left = sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("_left"))
+    right = sets.where("size = 1").select(F.col("items")[0].alias("consequent"), F.col("freq").alias("_right"))
+    confidence = F.col("freq") / F.col("_left")
+    return rules.join(left, "antecedent").join(right, "consequent").select(
+        "antecedent", "consequent", "freq", (F.col("freq") / n_baskets).alias("support"),
+        confidence.alias("confidence"), (confidence / (F.col("_right") / n_baskets)).alias("lift"))

@@ -1,8 +1,7 @@
 """Approximate nearest neighbours by cosine with an inverted-file index.
 
 Unit vectors are clustered with ``pyspark.ml`` k-means into about sqrt(N)
-cells; the quantizer is trained on a keyed sample of about 64 vectors per cell,
-the usual practice for such indexes. Every vector is stored in its nearest
+cells, trained on all of them. Every vector is stored in its nearest
 cell and probes its ``n_probe`` nearest cells; candidates are the members of
 the probed cells, scored exactly with the blocked NumPy kernel of
 :mod:`orchard.operators.scoring`: one group per (cell, query block) holds the
@@ -17,10 +16,8 @@ of queries (chosen by a keyed hash, about ``sample`` of them) are found with
 the blocked product, and the probe count is the smallest one under which the
 sample's recall reaches ``target``. Well-clustered vectors need few probes;
 vectors with little structure need many, and the index then degrades towards
-the exact search instead of silently losing neighbours. Below
-``exact_below`` vectors, or when the calibrated probe count reaches
-``break_even`` of the cells, the exact blocked product is cheaper than the
-index and is used instead; the result is then exact.
+the exact search instead of silently losing neighbours. All-zero vectors have
+no direction and no cosine; they list, and are listed, after all others.
 """
 
 from __future__ import annotations
@@ -36,9 +33,6 @@ from pyspark.sql import functions as F
 from orchard.functions import vectors as vx
 from orchard.session import checkpoint
 
-TRAIN_PER_CELL = 64
-
-
 def _keyed_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     if fraction >= 1.0:
         return df
@@ -46,11 +40,10 @@ def _keyed_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 20)) < bound)
 
 
-def train_cells(units: DataFrame, n: int, n_cells: int, seed: int) -> np.ndarray:
-    """Centroid matrix (n_cells x dim) of k-means on a keyed sample."""
-    train = _keyed_sample(units, TRAIN_PER_CELL * n_cells / max(n, 1), seed)
-    model = KMeans(k=n_cells, maxIter=10, seed=seed, featuresCol="features").fit(
-        train.select(array_to_vector("v").alias("features")))
+def train_cells(units: DataFrame, n_cells: int, seed: int) -> np.ndarray:
+    """Centroid matrix (n_cells x dim) of k-means on all unit vectors."""
+    model = KMeans(k=n_cells, maxIter=5, seed=seed, featuresCol="features").fit(
+        units.select(array_to_vector("v").alias("features")))
     return np.array(model.clusterCenters(), dtype=np.float64)
 
 
@@ -106,50 +99,54 @@ def calibrate_probes(units: DataFrame, centres: np.ndarray, k: int, target: floa
     return int(hist[-1][0])
 
 
-def approx_top_k(vecs: DataFrame, k: int = 10, probes: int | None = None,
-                 exact_below: int = 20_000, seed: int = 11, target: float = 0.95,
-                 sample: int = 256, break_even: float = 0.5,
-                 block_rows: int = 2048) -> DataFrame:
+def _without_direction(vecs: DataFrame, k: int, n_units: int) -> DataFrame:
+    """Pairs with null cosine: the k smallest other ids for each all-zero vector, its better
+    neighbours being none; and all-zero neighbours for others that have fewer than k."""
+    zero = vx.norm("v") == 0
+    ids = vecs.select(F.col("id").alias("item_id"), zero.alias("item_zero"))
+    some = F.broadcast(ids.orderBy("item_id").limit(k + 1))  # k + 1 rows
+    pairs = vecs.where(zero).select(F.col("id").alias("user_id")).join(
+        some, F.col("user_id") != F.col("item_id")).select("user_id", "item_id")
+    if n_units <= k:
+        few = F.broadcast(ids.where("item_zero").orderBy("item_id").limit(k))  # k rows
+        pairs = pairs.unionByName(vecs.where(~zero).select(F.col("id").alias("user_id")).join(
+            few, F.col("user_id") != F.col("item_id")).select("user_id", "item_id"))
+    return pairs.withColumn("cosine", F.lit(None).cast("double"))
+
+
+def approx_top_k(vecs: DataFrame, k: int = 10, probes: int | None = None, seed: int = 11,
+                 target: float = 0.95, sample: int = 256, block_rows: int = 2048) -> DataFrame:
     """vec_id, rank, neighbour_id, cosine for vectors of one length (``dim``)."""
-    from orchard.operators.scoring import _top_k_fn, spread_groups, top_k_pairs, unit_vectors
-    n = vecs.count()
-    if n == 0:
-        return vecs.sparkSession.createDataFrame(
-            [], "vec_id long, rank int, neighbour_id long, cosine double")
-
-    def exact() -> DataFrame:
-        units_all = unit_vectors(vecs)
-        top = top_k_pairs(units_all, units_all, k, exclude_self=True, score_name="cosine")
-        return top.select(F.col("user_id").alias("vec_id"), "rank",
-                          F.col("item_id").alias("neighbour_id"), "cosine")
-
-    if n <= exact_below:
-        return exact()
+    from orchard.operators.scoring import _top_k_fn, spread_groups
     nrm = vx.norm("v")
     units = checkpoint(vecs.where(nrm > 0)
                        .select("id", vx.scale("v", 1.0 / nrm).alias("v"), "dim"))
-    n_cells = max(1, math.ceil(math.sqrt(n)))
-    centres = train_cells(units, n, n_cells, seed)
-    n_cells = centres.shape[0]
-    homes = checkpoint(place(units, centres, 1).select(
-        "id", "v", "dim", F.col("cells")[0].alias("home")))
-    n_probe = probes or calibrate_probes(units, centres, k, target, sample, seed, homes)
-    n_probe = min(max(n_probe, 1), n_cells)
-    if n_probe >= break_even * n_cells:
-        return exact()
-    n_qb = max(1, math.ceil(n * n_probe / n_cells / block_rows))
-    queries = (place(units, centres, n_probe)
-               .select("dim", F.explode("cells").alias("lb"),
-                       F.pmod(F.xxhash64("id"), F.lit(n_qb)).alias("rb"),
-                       F.lit(0).alias("side"), "id", "v"))
-    members = (homes.select("dim", F.col("home").alias("lb"), F.lit(1).alias("side"), "id", "v")
-               .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
-    groups = spread_groups(queries.unionByName(members.select(*queries.columns)),
-                           n_cells * n_qb)
-    cands = groups.groupBy("dim", "lb", "rb").applyInPandas(
-        _top_k_fn(k, True, "cosine"), "user_id long, item_id long, cosine double")
-    w = Window.partitionBy("user_id").orderBy(F.col("cosine").desc(), "item_id")
-    return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    n = units.count()
+    pairs = _without_direction(vecs, k, n)
+    if n > 1:
+        # a cell holds more than k vectors on average, so small tables have a single cell
+        n_cells = max(1, min(math.ceil(math.sqrt(n)), n // (2 * k + 1)))
+        centres = train_cells(units, n_cells, seed)
+        n_cells = centres.shape[0]
+        homes = checkpoint(place(units, centres, 1).select(
+            "id", "v", "dim", F.col("cells")[0].alias("home")))
+        n_probe = probes or calibrate_probes(units, centres, k, target, sample, seed, homes)
+        n_probe = min(max(n_probe, 1), n_cells)
+        # members and queries of a cell meet in blocks, however many a cell holds
+        n_qb = max(1, math.ceil(n * n_probe / n_cells / block_rows))
+        n_mb = max(1, math.ceil(n / n_cells / block_rows))
+        queries = (place(units, centres, n_probe)
+                   .select("dim", F.explode("cells").alias("cell"), "id", "v",
+                           F.pmod(F.xxhash64("id"), F.lit(n_qb)).alias("rb"), F.lit(0).alias("side"))
+                   .withColumn("mb", F.explode(F.sequence(F.lit(0), F.lit(n_mb - 1)))))
+        members = (homes.select("dim", F.col("home").alias("cell"), "id", "v",
+                                F.pmod(F.xxhash64("id"), F.lit(n_mb)).cast("int").alias("mb"), F.lit(1).alias("side"))
+                   .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
+        both = queries.unionByName(members).withColumn("lb", F.col("cell") * n_mb + F.col("mb")).drop("cell", "mb")
+        found = spread_groups(both, n_cells * n_mb * n_qb).groupBy("dim", "lb", "rb").applyInPandas(
+            _top_k_fn(k, True, "cosine"), "user_id long, item_id long, cosine double")
+        pairs = pairs.unionByName(found)
+    w = Window.partitionBy("user_id").orderBy(F.col("cosine").desc_nulls_last(), "item_id")
+    return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(F.col("user_id").alias("vec_id"), F.col("rank").cast("int"),
                     F.col("item_id").alias("neighbour_id"), "cosine"))
-

@@ -70,11 +70,11 @@ def spread_groups(rows: DataFrame, n_groups: int, keys=("dim", "lb", "rb")) -> D
 
     Each group is real NumPy work. Left to itself, adaptive execution would
     coalesce the (small) shuffle feeding the groups into a few partitions and
-    run the groups one after another; an explicit partition count is kept.
+    run the groups one after another; an explicit partition count is kept,
+    of at most about eight groups each on large tables.
     """
     par = rows.sparkSession.sparkContext.defaultParallelism
-    n = max(1, min(2 * n_groups, 4 * par))
-    return rows.repartition(n, *keys)
+    return rows.repartition(max(1, min(2 * n_groups, 4 * par), n_groups // 8), *keys)
 
 
 def _n_blocks(vecs: DataFrame, block_rows: int) -> int:
@@ -135,24 +135,19 @@ def _top_k_fn(k: int, exclude_self: bool, score_name: str):
             return pd.DataFrame({"user_id": [], "item_id": [], score_name: []})
         lid, lm, rid, rm = parts
         s = lm @ rm.T
+        keep = np.ones_like(s, dtype=bool)
         if exclude_self:
-            s = np.where(lid[:, None] == rid[None, :], np.nan, s)
             keep = lid[:, None] != rid[None, :]
-        else:
-            keep = np.ones_like(s, dtype=bool)
-        # order: score descending with missing scores last, then item id ascending
-        key = np.where(np.isnan(s), -np.inf, s)
-        users, items, scores = [], [], []
-        for i in range(len(lid)):
-            cand = np.nonzero(keep[i])[0]
-            order = cand[np.lexsort((rid[cand], -key[i, cand]))][:k]
-            users.append(np.full(len(order), lid[i], dtype=np.int64))
-            items.append(rid[order])
-            scores.append(s[i, order])
-        if not users:
-            return pd.DataFrame({"user_id": [], "item_id": [], score_name: []})
-        out = pd.DataFrame({"user_id": np.concatenate(users), "item_id": np.concatenate(items),
-                            score_name: np.concatenate(scores)})
+        # missing scores come last; one partial sort finds each row's k-th best, ties included
+        key = np.where(keep & ~np.isnan(s), s, -np.inf)
+        last = min(k, len(rid)) - 1
+        cut = -np.partition(-key, last, axis=1)[:, last]
+        row, col = np.nonzero((key >= cut[:, None]) & keep)
+        order = np.lexsort((rid[col], -key[row, col], row))
+        row, col = row[order], col[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        row, col = row[best], col[best]
+        out = pd.DataFrame({"user_id": lid[row], "item_id": rid[col], score_name: s[row, col]})
         out[score_name] = out[score_name].astype("float64")
         return out
     return top

@@ -202,3 +202,35 @@ def multi_item_itemsets(spark: SparkSession, data_dir: str,
     sets = basket_file_itemsets(spark, data_dir, min_support)
     return sets.where(F.col("size") >= 2).select(
         "items", itemsets.itemset_label("items").alias("label"), "freq")
+
+
+BASKET_SIZES_SQL = f"""
+WITH w AS ({ANCHORED_MEMBER_BASKETS_SQL}),
+v AS (SELECT 'items' AS measure, CAST(len(items) AS BIGINT) AS value FROM w
+      UNION ALL SELECT 'lines', CAST(n_lines AS BIGINT) FROM w)
+SELECT measure, value, count(*) AS n_baskets, count(*) / (SELECT count(*) FROM w) AS share FROM v GROUP BY measure, value"""
+
+ASSOCIATION_RULES_SQL = f"""
+WITH s AS ({BASKET_FILE_ITEMSETS_SQL}), n AS (SELECT count(*) AS n FROM basket_lines),
+r AS (SELECT items, freq, unnest(items) AS consequent FROM s WHERE size >= 2),
+a AS (SELECT list_filter(items, lambda x: x <> consequent) AS antecedent, consequent, freq FROM r)
+SELECT a.antecedent, a.consequent, a.freq, a.freq / n AS support, a.freq / l.freq AS confidence,
+       a.freq / l.freq / (c.freq / n) AS lift
+FROM a JOIN s l ON l.items = a.antecedent JOIN s c ON c.items = [a.consequent], n"""
+
+
+def basket_size_profile(spark: SparkSession, data_dir: str, threshold_s: int = THRESHOLD_S) -> DataFrame:
+    """How many member baskets hold each number of distinct items, and of till lines."""
+    sizes = member_baskets(spark, data_dir, threshold_s).select(F.explode(F.array(
+        F.struct(F.lit("items").alias("measure"), F.size("items").cast("long").alias("value")),
+        F.struct(F.lit("lines").alias("measure"), F.col("n_lines").alias("value")))).alias("m"))
+    counts = checkpoint(sizes.groupBy("m.measure", "m.value").agg(F.count(F.lit(1)).alias("n_baskets")))
+    total = counts.where("measure = 'items'").agg(F.sum("n_baskets")).scalar()
+    return counts.withColumn("share", F.col("n_baskets") / total)
+
+
+def basket_association_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Rules "baskets with these items also hold that one" from every frequent itemset."""
+    baskets = basket_file(spark, data_dir)
+    sets = checkpoint(itemsets.frequent_itemsets(baskets, "items", min_support))
+    return itemsets.association_rules(sets, baskets.count())

@@ -230,7 +230,7 @@ def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 def titled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ratings with the current title; unlisted items keep a null title."""
     clean = load_clean_ratings(spark, data_dir)
-    return cat.attach_titles(clean, load_current_titles(spark, data_dir)).select(
+    return cat.join_spread(clean, load_current_titles(spark, data_dir), "item_id", by="user_id").select(
         "user_id", "item_id", "rating", "title")
 
 
@@ -241,7 +241,7 @@ def item_mean_errors(clean: DataFrame) -> DataFrame:
     a window over the item would put the whole hot item into one task.
     """
     means = clean.groupBy("item_id").agg(F.avg("rating").alias("prediction"))
-    return (clean.join(means, "item_id")
+    return (cat.join_spread(clean, means, "item_id", by="user_id", how="inner")
             .select("user_id", "item_id", "rating", "prediction",
                     F.pow(F.col("prediction") - F.col("rating"), 2).alias("sq_error")))
 

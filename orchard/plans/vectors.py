@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators import clustering as cl
+from orchard.operators.ranking import global_positions
 from orchard.operators import scoring as sc
 from orchard.operators.metrics import regression_metrics
 from orchard.plans.ratings import CLEAN_RATINGS_CTE, load_clean_ratings
@@ -262,7 +263,7 @@ def approx_similar_items(spark: SparkSession, data_dir: str, k: int = TOP_K) ->
     """About k nearest other items per item, from an inverted-file index.
 
     Vectors of each length are indexed separately (the set of lengths is
-    small). Zero vectors have no defined cosine and are not indexed.
+    small).
     """
     from orchard.operators.neighbours import approx_top_k
     vecs = load_vectors(spark, data_dir)
@@ -274,3 +275,39 @@ def approx_similar_items(spark: SparkSession, data_dir: str, k: int = TOP_K) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def predict_rating(spark: SparkSession, data_dir: str, user_id: int = 1, item_id: int = 123) -> DataFrame:
+    """One user's predicted rating of one item from the saved factor table, rated or not."""
+    vecs = load_vectors(spark, data_dir)
+    return sc.predict_rating(vecs, vecs, user_id, item_id)
+
+
+def cluster_membership_long(spark: SparkSession, data_dir: str, n_centres: int = 5, length: int = 50) -> DataFrame:
+    """Members of every cluster of saved item factors, one row each, numbered by distance.
+
+    The first ``n_centres`` usable items serve as centres. Numbers come from one
+    global order of all members, so no cluster is sorted in a single task.
+    """
+    finite = ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    items = (tables.read_table(spark, data_dir, "item_factors", ["item_id", "features"])
+             .select(F.col("item_id").alias("id"), F.col("features").cast("array<double>").alias("v"))
+             .where((F.size("v") == length) & finite).withColumn("dim", F.size("v")))
+    assigned = cl.assign(items, items.orderBy("id").limit(n_centres).select("id", "v"))
+    order = [F.col("cluster"), F.col("sq_dist"), F.col("id")]
+    placed = global_positions(assigned, order, "place")
+    first = placed.groupBy("cluster").agg(F.min("place").alias("first"))  # one row per centre
+    return placed.join(F.broadcast(first), "cluster").select(
+        "cluster", (F.col("place") - F.col("first") + 1).cast("long").alias("position"),
+        F.col("id").alias("item_id"), "sq_dist")
+
+
+CLUSTER_MEMBERSHIP_SQL = """
+WITH items AS (
+  SELECT item_id, CAST(features AS DOUBLE[]) AS v FROM item_factors
+  WHERE len(features) = 50 AND len(list_filter(features, lambda x: x IS NOT NULL AND isfinite(x))) = 50),
+centres AS (SELECT item_id AS cluster, v AS c FROM items ORDER BY item_id LIMIT 5),
+d AS (SELECT item_id, cluster, list_sum(list_transform(list_zip(v, c), lambda p: (p[1] - p[2]) * (p[1] - p[2]))) AS sq_dist
+      FROM items, centres),
+best AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY sq_dist, cluster) = 1)
+SELECT cluster, row_number() OVER (PARTITION BY cluster ORDER BY sq_dist, item_id) AS position, item_id, sq_dist FROM best"""

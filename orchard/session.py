@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Keeps streaming state on local disk instead of in executor heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -32,6 +33,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -42,16 +45,18 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (a
-    startup setting) and every executor can reach it. Only when no checkpoint
-    folder is configured at all (a local session, a test) is a fresh private
-    folder created and registered, so ``DataFrame.checkpoint`` works in both
-    cases.
+    startup setting) and every executor can reach it; without that setting
+    this fails. A local session without it gets a fresh private folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    path = sc.getConf().get(CHECKPOINT_CONF, None) or tempfile.mkdtemp(prefix="orchard-work-")
+    path = sc.getConf().get(CHECKPOINT_CONF, None)
+    if not path:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError(f"Set {CHECKPOINT_CONF} to a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="orchard-work-")
     sc.setCheckpointDir(path)
     return (sc.getCheckpointDir() or path).rstrip("/")
 
@@ -61,13 +66,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os`` calls."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def _file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its own terms."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark reads."""
+    system, at = _file_system(spark, path)
+    return system.exists(at)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, at = _file_system(spark, path)
+    return system.exists(at) and system.getFileStatus(at).isDirectory()
 
 
 def checkpoint(df):

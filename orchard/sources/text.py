@@ -15,6 +15,7 @@ casts for split lines) rather than producing silent nulls.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,11 +33,22 @@ CHURN_SCHEMA = ", ".join(
 
 
 def scan_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """One row per line, column ``value``."""
+    """One row per line, column ``value``; blank lines are kept.
+
+    Lines are cut at line feeds as bytes and decoded afterwards, so any
+    encoding works whose characters contain no line feed byte, Big5 included.
+    Bytes that the encoding does not know become U+FFFD.
+    """
+    lines = spark.read.text(path)
     if encoding.upper().replace("-", "") == "UTF8":
-        return spark.read.text(path)
-    return spark.read.option("encoding", encoding).option("sep", "\u0000").option(
-        "quote", "").schema("value string").csv(path)
+        return lines
+
+    def decode(batches):
+        for batch in batches:
+            values = [x.decode(encoding, "replace") for x in batch.column(0).to_pylist()]
+            yield pa.record_batch([pa.array(values, pa.string())], ["value"])
+
+    return lines.select(F.col("value").cast("binary").alias("value")).mapInArrow(decode, "value string")
 
 
 def drop_blank_lines(lines: DataFrame) -> DataFrame:
@@ -87,11 +99,14 @@ def read_baskets(spark: SparkSession, path: str) -> DataFrame:
 def read_event_log(spark: SparkSession, path: str, encoding: str = "UTF-8",
                    time_field: int = 0, item_field: int = 4) -> DataFrame:
     """logged_at (text) and item_code from a headed CSV log."""
-    raw = (spark.read.option("header", True).option("encoding", encoding)
-           .option("mode", "FAILFAST").csv(path))
-    cols = raw.columns
-    return raw.select(F.col(cols[time_field]).alias("logged_at"),
-                      F.col(cols[item_field]).alias("item_code"))
+    lines = scan_text(spark, path, encoding)
+    header = lines.first()
+    width = len(header["value"].split(",")) if header else 1
+    fields = ", ".join(f"c{i} string" for i in range(width))
+    parsed = drop_blank_lines(lines).where(F.col("value") != (header["value"] if header else "")).select(
+        F.from_csv("value", fields, {"mode": "FAILFAST"}).alias("f"))
+    return parsed.select(F.col(f"f.c{time_field}").alias("logged_at"),
+                         F.col(f"f.c{item_field}").alias("item_code"))
 
 
 def write_baskets(baskets: DataFrame, path: str, items_col: str = "items") -> None:

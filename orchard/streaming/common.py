@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from orchard.session import local_path
+from orchard.session import is_folder
 
 
-def source_glob(path: str) -> str:
+def source_glob(spark: SparkSession, path: str) -> str:
     """A file-stream path for ``path``: a folder as is, one file as a one-name glob."""
-    if os.path.isdir(local_path(path)):
+    if is_folder(spark, path):
         return path
     head, name = path.rstrip("/").rsplit("/", 1)
     return f"{head}/{name[:-1]}[{name[-1]}]"

@@ -29,7 +29,7 @@ def start(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
     reader = spark.readStream.schema(source_schema(spark, source))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(source_glob(source))
+    raw = reader.parquet(source_glob(spark, source))
 
     best = (raw.where(rt.is_valid())
             .groupBy("user_id", "item_id")
@@ -52,7 +52,7 @@ def start(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
 def _latest_keys(spark: SparkSession, table_dir: str) -> DataFrame:
     """user_id, item_id, _k: the newest snapshot plus the changes written after it."""
     changes = spark.read.parquet(f"{table_dir}/changes")
-    if exists(f"{table_dir}/snapshots"):
+    if exists(spark, f"{table_dir}/snapshots"):
         snaps = spark.read.parquet(f"{table_dir}/snapshots")
         upto = snaps.agg(F.max("upto")).first()[0]
         base = snaps.where(F.col("upto") == upto).select("user_id", "item_id", "_k")

@@ -59,13 +59,13 @@ def start(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
     reader = spark.readStream.schema(source_schema(spark, source))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = shoplog.basket_lines_of(reader.parquet(source_glob(source)))
+    lines = shoplog.basket_lines_of(reader.parquet(source_glob(spark, source)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         here = f"{out_dir}/lines/batch={batch_id}"
         (batch.withColumn("mb", F.pmod(F.xxhash64("member_id"), F.lit(MEMBER_BUCKETS)))
          .write.mode("overwrite").partitionBy("mb").parquet(here))
-        if not exists(here):
+        if not exists(spark, here):
             return
         first_new = (spark.read.parquet(here).groupBy("member_id", "mb")
                      .agg(F.min("logged_at").alias("_tmin")))
@@ -95,7 +95,7 @@ def start(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
 
 def read_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current windows: those no later rebuild of their member has replaced."""
-    if not exists(f"{out_dir}/windows"):
+    if not exists(spark, f"{out_dir}/windows"):
         return spark.createDataFrame(
             [], "member_id bigint, window_start timestamp_ntz, n_lines bigint, items array<string>")
     later = (Window.partitionBy("member_id").orderBy(F.col("batch").desc())

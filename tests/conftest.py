@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from orchard.session import build_session
 
 TABLES = ["ratings", "movies", "genres", "subscribers", "shop_log",
-          "basket_lines", "embeddings"]
+          "basket_lines", "embeddings", "item_factors"]
 
 
 def data_root() -> str:

@@ -45,14 +45,12 @@ def random_rows(seed):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("keyed", [True, False])
-@pytest.mark.parametrize("bucket_rows", [100_000, 3])
-def test_matches_sequential_model(spark, seed, keyed, bucket_rows):
-    """bucket_rows=3 forces the sub-bucket lookup on these small inputs."""
+def test_matches_sequential_model(spark, seed, keyed):
     rows = random_rows(seed)
     df = spark.createDataFrame(rows, "member_id long, logged_at timestamp_ntz, item string")
     shuffled = df.repartition(5)
     keys = ["member_id"] if keyed else []
-    out = anchored_baskets(shuffled, keys, "logged_at", "item", T, bucket_rows=bucket_rows)
+    out = anchored_baskets(shuffled, keys, "logged_at", "item", T)
     got = {((r.member_id if keyed else None), r.window_start): (r.n_lines, list(r.items))
            for r in out.collect()}
     assert got == sequential(rows, keyed)
