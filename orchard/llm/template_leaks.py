@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orchard.llm.words import hashes, in_slices, split_words, window_hashes
+from orchard.session import checkpoint
 
 BITS = 24  # the bit table takes 2 MB
 UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml cl l ms s min h hr hrs sec secs second seconds minute minutes hour hours "
@@ -95,7 +96,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_share
     table = np.zeros(1 << (BITS - 6), np.int64)
     table[filled.column("at").to_numpy()] = filled.column("bits").to_numpy()
 
-    found = template_windows(docs.where("doc_id is not null"), "doc_id", window, table.view(np.uint64))
+    found = checkpoint(template_windows(docs.where("doc_id is not null"), "doc_id", window, table.view(np.uint64)))
     wanted = items.select("item_id", "hash", F.col("nth").alias("item_nth"), F.col("slots").alias("item_slots"))
     hits = found.join(wanted, "hash").withColumn("shift", F.col("nth") - F.col("item_nth"))
     aligned = ["doc_id", "item_id", "shift"]
