@@ -146,7 +146,7 @@ def identify_language(docs: DataFrame, training: Column, documents_per_language:
     model = fit(words, np.array(target), np.concatenate(weight), len(names)) if names else None
 
     def read(batches):
-        for batch in in_slices(batches, "text", 16_000_000):
+        for batch in in_slices(batches, "text", 8_000_000):
             split = split_words(batch.column("text"))
             plain = letters(split.distinct).dictionary_encode()
             spelled = [w.encode() for w in plain.dictionary.to_pylist()]

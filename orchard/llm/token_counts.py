@@ -115,7 +115,7 @@ def count_tokens(words: list[bytes], vocabulary: Vocabulary) -> np.ndarray:
 def count_text_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Tokens of every whole text: ``doc_id``, ``n_words`` and ``n_tokens``. Null and empty texts have none."""
     def read(batches):
-        for batch in in_slices(batches, "text", 16_000_000):
+        for batch in in_slices(batches, "text", 8_000_000):
             words = split_words(batch.column("text"))
             spelled = [(MARK + w).encode() for w in words.distinct.to_pylist()]
             order = sorted(range(len(spelled)), key=spelled.__getitem__)

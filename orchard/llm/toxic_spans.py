@@ -230,7 +230,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, documen
                          * len(y) / sum(counts.values()))
 
     def score(batches):
-        for batch in in_slices(batches, "text", 16_000_000):
+        for batch in in_slices(batches, "text", 8_000_000):
             words = split_words(batch.column("text"))
             place, chance, bounds, x = read(letters(words.distinct), words.codes, words.starts)
             sure = chance >= 0.5

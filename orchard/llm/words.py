@@ -62,7 +62,7 @@ def hashes(strings: pa.Array, seed: int = 0) -> np.ndarray:
                        dtype=np.uint64, count=len(strings))
 
 
-def in_slices(batches, column: str, max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def in_slices(batches, column: str, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``max_bytes`` of text, and one row at least."""
     for batch in batches:
         if not batch.num_rows:
