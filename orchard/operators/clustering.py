@@ -70,9 +70,7 @@ def fit_best_of(vecs: DataFrame, k: int, max_iter: int = 10, runs: int = 3,
     not pay for many near-empty tasks in every iteration.
     """
     spark = vecs.sparkSession
-    n = vecs.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism * 2,
-                       -(-n // ROWS_PER_PARTITION)))
+    parts = max(1, -(-vecs.count() // ROWS_PER_PARTITION))
     data = vecs.select("id", "v", "dim").repartition(parts).cache()
     feats = data.select(array_to_vector("v").alias("features"))
 
