@@ -24,6 +24,7 @@ from orchard.llm.block_counts import answers, deal_into_blocks, totals_by_key
 from orchard.llm.labelled import carried
 from orchard.llm.words import Words, hashes, one_array, sorted_groups, split_words, window_hashes
 
+BLOCK_BYTES = 5_000_000  # nearly all windows are distinct, so larger blocks would save no shuffling
 WORD_AND_SPACE = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
 
@@ -38,7 +39,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, carry: tuple[str,
     a window is never cut; rows repeated in the input are copies of each
     other. An empty table gives an empty result.
     """
-    blocks, n_blocks = deal_into_blocks(docs.select("doc_id", "text", carried(carry)))
+    blocks, n_blocks = deal_into_blocks(docs.select("doc_id", "text", carried(carry)), BLOCK_BYTES)
 
     def windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
         return window_hashes(hashes(words.distinct)[words.codes], words.starts, window)
