@@ -35,11 +35,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data: str) -> DataFr
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
     """Cut passages of 35 words or more that occur more than once; drop documents that held nothing else."""
-    kept = repeated_windows.remove_repeated_windows(docs, window=35, carry=tuple(docs.columns))
-    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
-    return kept.where("n_removed = 0 or n_removed < n_words").select(
-        *(F.when(F.col("n_removed") > 0, changed[c]).otherwise(F.col(f"carried.{c}")).alias(c) if c in changed
-          else F.col(f"carried.{c}") for c in docs.columns))
+    kept = repeated_windows.remove_repeated_windows(docs, window=35, carry=tuple(c for c in docs.columns if c != "text"))
+    new = {"text": F.col("text"), "n_chars": F.when(F.col("n_removed") > 0, F.char_length("text").cast("long"))
+           .otherwise(F.col("carried.n_chars")).alias("n_chars")}
+    return kept.where("n_removed = 0 or n_removed < n_words").select(*(new.get(c, F.col(f"carried.{c}")) for c in docs.columns))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orchard.llm.labelled import carried, letters, sample_by_class, word_list
+from orchard.llm.labelled import letters, sample_by_class, word_list
 from orchard.llm.words import in_slices, split_words
 
 UNKNOWN = "und"
@@ -162,10 +162,11 @@ def identify_language(docs: DataFrame, training: Column, documents_per_language:
                 share = total[:, :-1] / np.maximum(size, 1)[:, None]
                 best, score = share.argmax(1), share.max(1)
             found = [names[b] if s > 0 else UNKNOWN for b, s in zip(best.tolist(), size.tolist())]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(found, pa.string()), pa.array(np.clip(score, 0, 1)),
-                                   batch.column("carried")], ["doc_id", "lang_pred", "score", "carried"])
-
-    texts = docs.select("doc_id", "text", carried(carry))
-    return texts.mapInArrow(read, T.StructType([
-        texts.schema["doc_id"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
-        texts.schema["carried"]]))
+            held = pa.StructArray.from_arrays([batch.column(c) for c in carry], carry) if carry else pa.nulls(n, pa.string())
+            yield pa.record_batch([batch.column("doc_id"), pa.array(found, pa.string()), pa.array(np.clip(score, 0, 1)), held],
+                                  ["doc_id", "lang_pred", "score", "carried"])
+
+    kept = T.StructType([docs.schema[c] for c in carry]) if carry else T.StringType()
+    return docs.select(*dict.fromkeys(("doc_id", "text", *carry))).mapInArrow(read, T.StructType([
+        docs.schema["doc_id"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
+        T.StructField("carried", kept)]))
