@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orchard.functions.timeparse import TILL_TIME_PATTERN
 from orchard.operators import anchored, itemsets, shoplog
 from orchard.session import checkpoint, scratch_path
-from orchard.sources import tables
+from orchard.sources import tables, text
 
 THRESHOLD_S = 6000
 MIN_SUPPORT = 0.1
@@ -163,13 +163,31 @@ def log_to_basket_file(spark: SparkSession, data_dir: str, out_dir: str | None =
                        threshold_s: int = THRESHOLD_S) -> DataFrame:
     """Write member baskets as a table and as text, one space-joined basket per line."""
     out = out_dir or scratch_path(spark, "member_baskets")
-    member_baskets(spark, data_dir, threshold_s).write.mode("overwrite").parquet(f"{out}/windows")
-    windows = spark.read.parquet(f"{out}/windows")
-    windows.select(F.array_join("items", " ").alias("value")).write.mode(
-        "overwrite").text(f"{out}/baskets.txt")
+    return write_basket_file(member_baskets(spark, data_dir, threshold_s), out)
+
+
+def write_basket_file(baskets: DataFrame, out: str) -> DataFrame:
+    """Write baskets as ``<out>/windows`` and as text in ``<out>/baskets.txt``; returns them as written."""
+    baskets.write.mode("overwrite").parquet(f"{out}/windows")
+    windows = baskets.sparkSession.read.parquet(f"{out}/windows")
+    text.write_baskets(windows, f"{out}/baskets.txt")
     return windows
 
 
+def mine_till_export(spark: SparkSession, export: str, encoding: str = "Big5", out_dir: str | None = None,
+                     min_support: float = MIN_SUPPORT, threshold_s: int = THRESHOLD_S) -> DataFrame:
+    """From a till export in text to frequent itemsets, by way of a basket file.
+
+    Cuts the export's lines into member baskets, writes those as text, one
+    basket per line, and mines that file as written: an item that holds white
+    space reads back as several.
+    """
+    out = out_dir or scratch_path(spark, "till_export")
+    lines = shoplog.basket_lines_of(text.read_till_export(spark, export, encoding))
+    write_basket_file(anchored.anchored_baskets(lines, ["member_id"], "logged_at", "item", threshold_s), out)
+    return itemsets.frequent_itemsets(text.read_baskets(spark, f"{out}/baskets.txt"), "items", min_support)
+
+
 def anchored_windows_unkeyed(spark: SparkSession, data_dir: str,
                              threshold_s: int = THRESHOLD_S) -> DataFrame:
     """Anchored windows over the whole log, all members together."""

@@ -21,6 +21,7 @@ from orchard.operators import clustering as cl
 from orchard.operators.churn import split_part
 from orchard.plans.catalog import load_catalog
 from orchard.plans.recommend import factor_tables
+from orchard.session import checkpoint
 
 SEGMENT_REG = 0.1
 K, ITERATIONS, RUNS = 5, 10, 3
@@ -51,6 +52,20 @@ def factor_segments(spark: SparkSession, data_dir: str, n: int = 20,
                     top["id"].alias("item_id"), "title", "genres", "sq_dist"))
 
 
+def segment_profiles(spark: SparkSession, data_dir: str,
+                     factors_dir: str | None = None) -> DataFrame:
+    """Share of every genre among the listed items of each item segment, to name segments by."""
+    _, items = _factors(spark, data_dir, factors_dir)
+    assigned = cl.assign(items, _segments(spark, items))
+    catalog = load_catalog(spark, data_dir).select(F.col("item_id").alias("id"), "genres")
+    listed = checkpoint(assigned.join(catalog, "id").select(F.col("cluster").cast("int").alias("segment"), "genres"))
+    size = listed.groupBy("segment").agg(F.count(F.lit(1)).alias("n_items"))  # one row per segment
+    shown = (listed.select("segment", F.explode(F.array_distinct("genres")).alias("genre"))
+             .groupBy("segment", "genre").agg(F.count(F.lit(1)).alias("n_genre")))
+    return shown.join(F.broadcast(size), "segment").select(
+        "segment", "genre", "n_items", "n_genre", (F.col("n_genre") / F.col("n_items")).alias("share"))
+
+
 def user_segments(spark: SparkSession, data_dir: str,
                   factors_dir: str | None = None) -> DataFrame:
     """Every user's segment and squared distance to its centre."""

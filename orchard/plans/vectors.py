@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators import clustering as cl
+from orchard.operators.factorization import fold_in
 from orchard.operators.ranking import global_positions
 from orchard.operators import scoring as sc
 from orchard.operators.metrics import regression_metrics
 from orchard.plans.ratings import CLEAN_RATINGS_CTE, load_clean_ratings
+from orchard.session import scratch_path
 from orchard.sources import tables
 
 CENTRE_IDS = (0, 1, 2, 3, 4)
@@ -283,16 +285,29 @@ def predict_rating(spark: SparkSession, data_dir: str, user_id: int = 1, item_id
     return sc.predict_rating(vecs, vecs, user_id, item_id)
 
 
+def saved_item_factors(spark: SparkSession, data_dir: str, length: int = 50) -> DataFrame:
+    """item_id and v of every saved item vector that holds exactly ``length`` finite numbers."""
+    finite = ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return (tables.read_table(spark, data_dir, "item_factors", ["item_id", "features"])
+            .select("item_id", F.col("features").cast("array<double>").alias("v"))
+            .where((F.size("v") == length) & finite))
+
+
+def fold_in_user_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None, length: int = 50) -> DataFrame:
+    """Write every user's factors for their current ratings and the saved item factors, without a refit."""
+    out = out_dir or scratch_path(spark, "user_factors")
+    fold_in(load_clean_ratings(spark, data_dir), saved_item_factors(spark, data_dir, length), length).write.mode(
+        "overwrite").parquet(f"{out}/user_factors")
+    return spark.read.parquet(f"{out}/user_factors")
+
+
 def cluster_membership_long(spark: SparkSession, data_dir: str, n_centres: int = 5, length: int = 50) -> DataFrame:
     """Members of every cluster of saved item factors, one row each, numbered by distance.
 
     The first ``n_centres`` usable items serve as centres. Numbers come from one
     global order of all members, so no cluster is sorted in a single task.
     """
-    finite = ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    items = (tables.read_table(spark, data_dir, "item_factors", ["item_id", "features"])
-             .select(F.col("item_id").alias("id"), F.col("features").cast("array<double>").alias("v"))
-             .where((F.size("v") == length) & finite).withColumn("dim", F.size("v")))
+    items = saved_item_factors(spark, data_dir, length).withColumnRenamed("item_id", "id").withColumn("dim", F.size("v"))
     assigned = cl.assign(items, items.orderBy("id").limit(n_centres).select("id", "v"))
     order = [F.col("cluster"), F.col("sq_dist"), F.col("id")]
     placed = global_positions(assigned, order, "place")

@@ -31,6 +31,10 @@ CHURN_SCHEMA = ", ".join(
     + [f"{c} double" for c in USAGE_FIELDS]
     + [f"{LABEL_FIELD} string"])
 
+#: Time text comes first and the item fifth.
+TILL_SCHEMA = ("logged_at string, store_code string, receipt_no string, member_id bigint, item_code string, "
+               "log_id bigint, qty int, unit_price double")
+
 
 def scan_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """One row per line, column ``value``; blank lines are kept.
@@ -109,6 +113,16 @@ def read_event_log(spark: SparkSession, path: str, encoding: str = "UTF-8",
                          F.col(f"f.c{item_field}").alias("item_code"))
 
 
+def read_till_export(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """The till log from headed CSV lines with the fields of ``TILL_SCHEMA`` in order.
+
+    Every file of a folder may have its own header line. An empty field is null.
+    """
+    header = ",".join(field.split()[0] for field in TILL_SCHEMA.split(", "))
+    lines = drop_blank_lines(scan_text(spark, path, encoding)).where(F.col("value") != header)
+    return lines.select(F.from_csv("value", TILL_SCHEMA, {"mode": "FAILFAST"}).alias("f")).select("f.*")
+
+
 def write_baskets(baskets: DataFrame, path: str, items_col: str = "items") -> None:
     """One space-joined basket per line, the format :func:`read_baskets` reads."""
     baskets.select(F.array_join(items_col, " ").alias("value")).write.mode(

@@ -6,14 +6,13 @@ by streaming de-duplication on ``log_id`` (checkpointed state).
 Each micro-batch:
 
 1. stores its new lines under ``lines/batch=<id>/mb=<member bucket>``;
-2. for every member it touched, finds the *cut*: the start of the segment
-   holding the member's earliest new line. A segment starts after a gap of at
-   least the threshold, and no window crosses such a gap, so windows that
-   start before the cut cannot change. The cut comes from per-bucket minima
-   and maxima of the member's times (a table sized by time span, not rows);
+2. for every member it touched, finds the *cut*: the member's last current
+   window start at or before their earliest new line, or that line if there is
+   none. A window's start depends on earlier lines only, so new lines change
+   nothing before the cut;
 3. rebuilds the member's windows from its lines at or after the cut (reading
-   only the touched member buckets) and writes them under
-   ``windows/batch=<id>``, with the cuts under ``cuts/batch=<id>``.
+   only the touched member buckets, from the earliest cut on) and writes them
+   under ``windows/batch=<id>``, with the cuts under ``cuts/batch=<id>``.
 
 A window written by batch j is current unless a later batch cut the same
 member at or before its start. The current table applies that rule with an
@@ -35,21 +34,16 @@ THRESHOLD_S = 6000
 MEMBER_BUCKETS = 64
 
 
-def _cuts(history: DataFrame, first_new: DataFrame, threshold_s: int) -> DataFrame:
-    """member_id, _cut (microseconds): start of the segment of the first new line."""
-    width = threshold_s * 1_000_000
-    h = (history.select("member_id", anchored.to_micros("logged_at").alias("_t"))
-         .withColumn("_b", anchored._floor_div(F.col("_t"), width)))
-    summ = h.groupBy("member_id", "_b").agg(F.min("_t").alias("_min"), F.max("_t").alias("_max"))
-    prev = summ.select("member_id", (F.col("_b") + 1).alias("_b"), F.col("_max").alias("_pmax"))
-    starts = (summ.join(prev, ["member_id", "_b"], "left")
-              .where(F.col("_pmax").isNull() | (F.col("_min") - F.col("_pmax") >= width))
-              .select("member_id", "_b", "_min"))
-    first_b = first_new.select(
-        "member_id",
-        anchored._floor_div(anchored.to_micros("_tmin"), width).alias("_tb"))
-    return (starts.join(first_b, "member_id").where(F.col("_b") <= F.col("_tb"))
-            .groupBy("member_id").agg(F.max("_min").alias("_cut")))
+def cuts_of(first_new: DataFrame, windows: DataFrame) -> DataFrame:
+    """member_id, cut_at: where each member's windows must be rebuilt from.
+
+    ``first_new`` has each member's earliest new line as ``first_at``;
+    ``windows`` are the current ones.
+    """
+    held = (windows.join(first_new, "member_id").where(F.col("window_start") <= F.col("first_at"))
+            .groupBy("member_id").agg(F.max("window_start").alias("held_from")))
+    return first_new.join(held, "member_id", "left").select(
+        "member_id", F.coalesce("held_from", "first_at").alias("cut_at"))
 
 
 def start(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
@@ -68,23 +62,22 @@ def start(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
         if not exists(spark, here):
             return
         first_new = (spark.read.parquet(here).groupBy("member_id", "mb")
-                     .agg(F.min("logged_at").alias("_tmin")))
+                     .agg(F.min("logged_at").alias("first_at")))
         # at most MEMBER_BUCKETS small ints: used to prune the line store
         buckets = [r["mb"] for r in first_new.select("mb").distinct().collect()]
         if not buckets:
             return
+        cuts = cuts_of(first_new.drop("mb"), read_table(spark, out_dir, before=batch_id)).persist()
+        since = cuts.agg(F.min("cut_at").cast("string")).first()[0]
         stored = (spark.read.parquet(f"{out_dir}/lines")
-                  .where((F.col("batch") <= batch_id) & F.col("mb").isin(buckets)))
-        history = stored.join(first_new.select("member_id"), "member_id", "left_semi")
-        cuts = _cuts(history, first_new, threshold_s).persist()
-        rebuild = (history.join(cuts, "member_id")
-                   .where(anchored.to_micros("logged_at") >= F.col("_cut"))
+                  .where((F.col("batch") <= batch_id) & F.col("mb").isin(buckets))
+                  .where(F.col("logged_at") >= F.lit(since).cast("timestamp_ntz")))
+        rebuild = (stored.join(cuts, "member_id").where(F.col("logged_at") >= F.col("cut_at"))
                    .select("member_id", "logged_at", "item"))
         windows = anchored.anchored_baskets(rebuild, ["member_id"], "logged_at", "item",
                                             threshold_s)
         windows.write.mode("overwrite").parquet(f"{out_dir}/windows/batch={batch_id}")
-        cuts.select("member_id", anchored.from_micros("_cut").alias("cut_at")).write.mode(
-            "overwrite").parquet(f"{out_dir}/cuts/batch={batch_id}")
+        cuts.write.mode("overwrite").parquet(f"{out_dir}/cuts/batch={batch_id}")
         cuts.unpersist()
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
@@ -93,17 +86,21 @@ def start(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
             .trigger(**trigger).start())
 
 
-def read_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current windows: those no later rebuild of their member has replaced."""
-    if not exists(spark, f"{out_dir}/windows"):
+def read_table(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """Current windows: those no later rebuild of their member has replaced.
+
+    ``before`` gives the table as it stood before that batch.
+    """
+    if before == 0 or not exists(spark, f"{out_dir}/windows"):
         return spark.createDataFrame(
             [], "member_id bigint, window_start timestamp_ntz, n_lines bigint, items array<string>")
+    past = F.lit(True) if before is None else F.col("batch") < before
     later = (Window.partitionBy("member_id").orderBy(F.col("batch").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
-    cuts = (spark.read.parquet(f"{out_dir}/cuts")
+    cuts = (spark.read.parquet(f"{out_dir}/cuts").where(past)
             .withColumn("next_cut", F.min("cut_at").over(later))
             .select("member_id", "batch", "next_cut"))
-    windows = spark.read.parquet(f"{out_dir}/windows")
+    windows = spark.read.parquet(f"{out_dir}/windows").where(past)
     return (windows.join(cuts, ["member_id", "batch"])
             .where(F.col("next_cut").isNull() | (F.col("window_start") < F.col("next_cut")))
             .select("member_id", "window_start", "n_lines", "items"))
