@@ -1,10 +1,11 @@
 """Documents that contain benchmark questions, also with other numbers, names or units.
 
 Texts are reduced to templates: numbers, names and units become typed slots,
-other words lose capitals and punctuation. A window of consecutive template
-words that a document shares with a benchmark item is evidence, if the slots
-agree: wherever the item repeats a value, the document must repeat its own
-value, and different values must stay different.
+other words lose capitals and punctuation. A value of several words (New York,
+1 200) is one slot. A window of consecutive template words that a document
+shares with a benchmark item is evidence, if the slots agree: wherever the item
+repeats a value, the document must repeat its own value, and different values
+must stay different.
 
 A bit table of fixed size, filled from the hashes of all benchmark windows,
 lets each task drop nearly all of its own windows at once. The rest are joined
@@ -13,13 +14,16 @@ on the full hash, so the result is exact for benchmarks of any size.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orchard.llm.words import hashes, in_slices, split_words, window_hashes
+from orchard.llm.words import BASE, hashes, in_slices, split_words, window_hashes
 from orchard.session import checkpoint
 
 BITS = 24  # the bit table takes 2 MB
@@ -30,64 +34,128 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml cl l ms s min h hr hrs sec s
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 
-def templates(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template words of every text: hashes, slot values (0: no slot), starts by text, and positions among its words."""
+class Templates(NamedTuple):
+    """Template words of many texts; text i has those from ``starts[i]`` to ``starts[i + 1]``."""
+
+    token: np.ndarray  # hashes
+    value: np.ndarray  # of slots; 0: no slot
+    starts: np.ndarray
+    word: np.ndarray  # position of the first word in its text
+    last: np.ndarray  # and of the last one
+
+
+def templates(texts) -> Templates:
     words = split_words(texts)
     core = pc.replace_substring_regex(words.distinct, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
     plain = pc.utf8_lower(core)
+
+    def each(found) -> np.ndarray:
+        return found.to_numpy(zero_copy_only=False)[words.codes]
+
     number = pc.match_substring_regex(core, r"^\p{N}[\p{N}.,:/]*$")
     unit = pc.is_in(plain, pa.array(UNITS))
-    capital = pc.match_substring_regex(core, r"^\p{Lu}[\p{Ll}\p{M}'-]+$").to_numpy(zero_copy_only=False)
-    ends = pc.match_substring_regex(words.distinct, r"[.!?:][\"')]*$").to_numpy(zero_copy_only=False)
     form = pc.if_else(number, NUMBER, pc.if_else(unit, UNIT, plain))
-    slot = pc.or_(number, unit).to_numpy(zero_copy_only=False)
-
-    value = hashes(plain)
+    slot = each(pc.or_(number, unit))
     inside = np.ones(len(words.codes), bool)  # not the first word of a sentence
     inside[words.starts[:-1][words.lengths > 0]] = False
-    inside[1:] &= ~ends[words.codes[:-1]]
-    name = capital[words.codes] & inside & ~slot[words.codes]
+    inside[1:] &= ~each(pc.match_substring_regex(words.distinct, r"[.!?:][\"')]*$"))[:-1]
+    name = each(pc.match_substring_regex(core, r"^\p{Lu}[\p{Ll}\p{M}'-]+$")) & inside & ~slot
     token = np.where(name, hashes(pa.array([NAME]))[0], hashes(form)[words.codes])
-    values = np.where(name | slot[words.codes], value[words.codes], np.uint64(0))
-    kept = pc.not_equal(core, "").to_numpy(zero_copy_only=False)[words.codes]
-    starts = np.concatenate([[0], np.cumsum(kept)])[words.starts]
-    place = np.arange(len(kept)) - np.repeat(words.starts[:-1], words.lengths)
-    return token[kept], values[kept], starts, place[kept]
+    value = np.where(name | slot, hashes(plain)[words.codes], np.uint64(0))
+
+    kept = each(pc.not_equal(core, ""))
+    goes_on = np.zeros(len(kept), bool)  # the slot of the word before, with no punctuation between
+    goes_on[1:] = (value[1:] > 0) & (value[:-1] > 0) & (token[1:] == token[:-1])
+    goes_on[1:] &= each(pc.match_substring_regex(words.distinct, r"[\p{L}\p{N}]$"))[:-1]
+    goes_on &= each(pc.match_substring_regex(words.distinct, r"^[\p{L}\p{N}]"))
+    goes_on[words.starts[:-1][words.lengths > 0]] = False
+    first = np.flatnonzero(kept & ~goes_on)
+    run = np.cumsum(kept & ~goes_on) - 1
+    nth = np.arange(len(kept)) - first[run] if len(first) else run
+    size = np.bincount(run[goes_on], minlength=len(first)) + 1
+    whole = value[first]
+    np.add.at(whole, run[goes_on], value[goes_on] * np.power(np.uint64(BASE), nth[goes_on].astype(np.uint64)))
+    starts = np.concatenate([[0], np.cumsum(kept & ~goes_on)])[words.starts]
+    place = first - np.repeat(words.starts[:-1], np.diff(starts))
+    return Templates(token[first], whole, starts, place, place + size - 1)
 
 
 def template_windows(rows: DataFrame, key: str, window: int, table: np.ndarray | None = None) -> DataFrame:
-    """Windows with more words than slots: ``key``, ``hash``, ``nth`` window of its text, its first ``word``, ``slots``."""
+    """Windows with more words than slots: ``key``, ``hash``, ``nth`` window of its text, its first ``word`` and ``last``, ``slots``."""
     def read(batches):
         for batch in in_slices(batches, "text"):
-            token, value, starts, place = templates(batch.column("text"))
-            first, hashed = window_hashes(token, starts, window)
-            slots = np.concatenate([[0], np.cumsum(value > 0)])
+            text = templates(batch.column("text"))
+            first, hashed = window_hashes(text.token, text.starts, window)
+            slots = np.concatenate([[0], np.cumsum(text.value > 0)])
             some = 2 * (slots[first + window] - slots[first]) < window
             if table is not None:
                 at = hashed >> np.uint64(64 - BITS)
                 some &= (table[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)) > 0
             first, hashed = first[some], hashed[some]
-            owner = np.searchsorted(starts, first, side="right") - 1
-            held = value[first[:, None] + np.arange(window)].view(np.int64)
+            owner = np.searchsorted(text.starts, first, side="right") - 1
+            held = text.value[first[:, None] + np.arange(window)].view(np.int64)
             yield pa.record_batch([
-                batch.column(key).take(pa.array(owner)), pa.array(hashed.view(np.int64)), pa.array(first - starts[owner]),
-                pa.array(place[first]), pa.FixedSizeListArray.from_arrays(pa.array(held.ravel()), window).cast(pa.list_(pa.int64()))],
-                [key, "hash", "nth", "word", "slots"])
+                batch.column(key).take(pa.array(owner)), pa.array(hashed.view(np.int64)), pa.array(first - text.starts[owner]),
+                pa.array(text.word[first]), pa.array(text.last[first + window - 1]),
+                pa.FixedSizeListArray.from_arrays(pa.array(held.ravel()), window).cast(pa.list_(pa.int64()))],
+                [key, "hash", "nth", "word", "last", "slots"])
 
     kind = rows.schema[key].dataType.simpleString()
-    return rows.select(key, "text").mapInArrow(read, f"{key} {kind}, hash long, nth long, word long, slots array<long>")
+    return rows.select(key, "text").mapInArrow(read, f"{key} {kind}, hash long, nth long, word long, last long, slots array<long>")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_share: float = 0.5) -> DataFrame:
+def best_passage(hits: dict[str, np.ndarray], windows: int, window: int, min_share: float, min_run: int) -> tuple | None:
+    """Share, first and last word of the passage that holds most of an item's ``windows``; None if that is too little.
+
+    ``hits`` are the windows that one document shares with one item. Those at
+    one alignment must agree in their slots. Words that the document adds or
+    leaves out move the rest of the item to another alignment, so windows at
+    alignments up to ``window`` words away are added if their slots agree too.
+    """
+    shift = hits["nth"] - hits["item_nth"]
+    order = np.lexsort((hits["nth"], shift))
+    aligned = []
+    for rows in np.split(order, np.flatnonzero(np.diff(shift[order])) + 1):
+        here, there = hits["slots"][rows], hits["item_slots"][rows]
+        pairs = set(zip(there[here != 0].tolist(), here[here != 0].tolist()))
+        if len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs}):
+            aligned.append((int(shift[rows[0]]), rows, pairs))
+    shifts, best = [a[0] for a in aligned], None
+    for at, rows, pairs in aligned:
+        places = hits["item_nth"][rows]
+        cuts = np.flatnonzero(np.diff(places) > window)
+        run = int((places[np.append(cuts, -1)] - places[np.append(0, cuts + 1)]).max()) + window
+        there, here, seen = dict(pairs), {b: a for a, b in pairs}, set(places.tolist())
+        added: list[int] = []
+        near = aligned[bisect_left(shifts, at - window):bisect_right(shifts, at + window)]
+        for _, more, _ in sorted(near, key=lambda a: -len(a[1])):
+            for row in more.tolist():
+                place = int(hits["item_nth"][row])
+                others = [(a, b) for a, b in zip(hits["item_slots"][row].tolist(), hits["slots"][row].tolist()) if b]
+                if place not in seen and all(there.get(a, b) == b and here.get(b, a) == a for a, b in others):
+                    there.update(others)
+                    here.update((b, a) for a, b in others)
+                    seen.add(place)
+                    added.append(row)
+        rows = np.append(rows, np.array(added, np.int64))
+        share = min(len(seen), len(np.unique(hits["nth"][rows]))) / windows
+        if share >= min_share or run >= min_run:
+            found = share, -int(hits["word"][rows].min()), int(hits["last"][rows].max())
+            best = max(best or found, found)
+    return best and (best[0], -best[1], best[2])
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_share: float = 0.5, min_run: int = 16) -> DataFrame:
     """Pairs of documents and the benchmark items that they contain.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``. A document contains an item if, at one alignment with agreeing
-    slots, it holds at least ``min_share`` of the item's windows. Returns
-    ``doc_id``, ``item_id``, ``share``, and ``first_word`` and ``last_word``,
-    the positions of the passage in the document. Null texts and those of
-    fewer words than a window match nothing; an item found at several places
-    is reported at the best one. Rows without an id are left out.
+    ``text``. A document contains an item if one passage with agreeing slots
+    holds at least ``min_share`` of the item's windows, or ``min_run`` of its
+    template words in a row. Returns ``doc_id``, ``item_id``, ``share``, and
+    ``first_word`` and ``last_word``, the positions of the passage in the
+    document. Null texts and those of fewer words than a window match nothing;
+    an item found at several places is reported at the best one. Rows without
+    an id are left out.
     """
     items = template_windows(benchmark.where("item_id is not null").dropDuplicates(["item_id"]), "item_id", window)
     slot = F.shiftrightunsigned("hash", 64 - BITS)
@@ -98,17 +166,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_share
 
     found = checkpoint(template_windows(docs.where("doc_id is not null"), "doc_id", window, table.view(np.uint64)))
     wanted = items.select("item_id", "hash", F.col("nth").alias("item_nth"), F.col("slots").alias("item_slots"))
-    hits = found.join(wanted, "hash").withColumn("shift", F.col("nth") - F.col("item_nth"))
-    aligned = ["doc_id", "item_id", "shift"]
-    pairs = hits.where(F.exists("slots", lambda v: v != 0)).select(
-        *aligned, F.explode(F.arrays_zip("slots", "item_slots")).alias("pair")).where("pair.slots <> 0").select(
-        *aligned, F.col("pair.slots").alias("here"), F.col("pair.item_slots").alias("there"))
-    clashes = [pairs.groupBy(*aligned, a).agg(F.min(b).alias("low"), F.max(b).alias("high")).where("low <> high").select(*aligned)
-               for a, b in (("here", "there"), ("there", "here"))]
-    agreeing = hits.join(clashes[0].unionByName(clashes[1]), aligned, "left_anti")
+    numbers, lists = ["nth", "item_nth", "word", "last"], ["slots", "item_slots"]
     size = items.groupBy("item_id").agg(F.count("*").alias("windows"))
-    share = (agreeing.groupBy(*aligned).agg(F.count("*").alias("n"), F.min("word").alias("first_word"),
-                                            (F.max("word") + window - 1).alias("last_word"))
-             .join(size, "item_id").withColumn("share", F.col("n") / F.col("windows")).where(F.col("share") >= min_share))
-    best = F.max_by(F.struct("share", "first_word", "last_word"), F.struct("share", -F.col("first_word")))
-    return share.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    pairs = (found.join(wanted, "hash").groupBy("doc_id", "item_id").agg(F.collect_list(F.struct(*numbers, *lists)).alias("hits"))
+             .join(size, "item_id").where(F.size(F.array_distinct("hits.item_nth")) >= F.least(
+                 F.col("windows") * min_share, F.lit(min_run / window))))
+
+    def judge(batches):
+        for batch in batches:
+            hits = batch.column("hits")
+            flat, cuts = hits.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(hits).to_numpy())])
+            columns = {c: flat.field(c).to_numpy() for c in numbers}
+            columns |= {c: flat.field(c).flatten().to_numpy().reshape(-1, window) for c in lists}
+            best = [best_passage({c: v[a:b] for c, v in columns.items()}, n, window, min_share, min_run)
+                    for a, b, n in zip(cuts, cuts[1:], batch.column("windows").to_pylist())]
+            some = pa.array([i for i, b in enumerate(best) if b], pa.int64())
+            share, first, last = zip(*filter(None, best)) if len(some) else ((), (), ())
+            yield pa.record_batch([batch.column("doc_id").take(some), batch.column("item_id").take(some), pa.array(share, pa.float64()),
+                                   pa.array(first, pa.int64()), pa.array(last, pa.int64())],
+                                  ["doc_id", "item_id", "share", "first_word", "last_word"])
+
+    kinds = [f"{c} {pairs.schema[c].dataType.simpleString()}" for c in ("doc_id", "item_id")]
+    return pairs.select("doc_id", "item_id", "windows", "hits").mapInArrow(
+        judge, ", ".join([*kinds, "share double, first_word long, last_word long"]))

@@ -86,6 +86,21 @@ def test_leaks_with_other_values_but_not_with_clashing_ones(spark):
     assert (rows[1].first_word, rows[1].last_word) == (3, 22)  # the item's 20 words
 
 
+def leaks(spark, docs, items):
+    found = template_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                      spark.createDataFrame(items, "item_id long, text string"))
+    return sorted((r.doc_id, r.item_id) for r in found.collect())
+
+
+def test_leaks_with_values_of_other_lengths_and_in_part(spark):
+    item = ("A baker sells small loaves every morning and keeps a careful list. One day the baker visits Paris with fresh bread "
+            "and returns before noon with nothing left but an empty basket.")  # made up, as is all below
+    long = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(59))
+    docs = [(1, item.replace("Paris", "Rome")), (2, item.replace("Paris", "New York")), (3, item.replace("Paris", "Rio de Janeiro")),
+            (4, item.replace("visits", "then gladly visits")), (5, " ".join(long.split()[:32])), (6, " ".join(long.split()[:12]))]
+    assert leaks(spark, docs, [(1, item), (2, long)]) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 2)]
+
+
 def test_top_products_match_full_sort(spark):
     rng = np.random.default_rng(7)
     rows = [(i, rng.integers(-9, 9, 5).tolist()) for i in range(300)] + [(300, [0] * 5), (301, [1, 2]), (302, None), (None, [1] * 5)]
