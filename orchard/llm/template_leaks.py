@@ -7,6 +7,11 @@ shares with a benchmark item is evidence, if the slots agree: wherever the item
 repeats a value, the document must repeat its own value, and different values
 must stay different.
 
+Where slots prevail, a template says little, so there the values themselves
+must be equal, and the signs between them (12 + 7, 12 * 7). Such windows are
+evidence for items that have no others. An item shorter than a window is one
+window of its own length.
+
 A bit table of fixed size, filled from the hashes of all benchmark windows,
 lets each task drop nearly all of its own windows at once. The rest are joined
 on the full hash, so the result is exact for benchmarks of any size.
@@ -27,10 +32,11 @@ from orchard.llm.words import BASE, hashes, in_slices, split_words, window_hashe
 from orchard.session import checkpoint
 
 BITS = 24  # the bit table takes 2 MB
-UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml cl l ms s min h hr hrs sec secs second seconds minute minutes hour hours "
+UNITS = ("mm cm km ft yd mg kg lb oz ml cl hr hrs sec secs seconds minute minutes hour hours "
          "day days week weeks month months year years meter meters metre metres kilometer kilometers mile miles foot feet "
          "inch inches gram grams kilogram kilograms pound pounds liter liters litre litres dollar dollars euro euros cent "
          "cents percent degree degrees mph kmh").split()
+AFTER_NUMBER = "m in mi g t l ms s min h second".split()  # units only there; elsewhere common words or parts of them
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 
@@ -39,6 +45,8 @@ class Templates(NamedTuple):
 
     token: np.ndarray  # hashes
     value: np.ndarray  # of slots; 0: no slot
+    exact: np.ndarray  # hashes of the words as they stand, with the signs before them
+    signs: np.ndarray  # the part of ``exact`` that comes from signs
     starts: np.ndarray
     word: np.ndarray  # position of the first word in its text
     last: np.ndarray  # and of the last one
@@ -53,15 +61,18 @@ def templates(texts) -> Templates:
         return found.to_numpy(zero_copy_only=False)[words.codes]
 
     number = pc.match_substring_regex(core, r"^\p{N}[\p{N}.,:/]*$")
-    unit = pc.is_in(plain, pa.array(UNITS))
-    form = pc.if_else(number, NUMBER, pc.if_else(unit, UNIT, plain))
-    slot = each(pc.or_(number, unit))
+    counted = np.zeros(len(words.codes), bool)  # the word after a number
+    counted[1:] = each(number)[:-1]
+    counted[words.starts[:-1][words.lengths > 0]] = False
+    unit = each(pc.is_in(plain, pa.array(UNITS))) | each(pc.is_in(plain, pa.array(AFTER_NUMBER))) & counted
+    slot = each(number) | unit
     inside = np.ones(len(words.codes), bool)  # not the first word of a sentence
     inside[words.starts[:-1][words.lengths > 0]] = False
     inside[1:] &= ~each(pc.match_substring_regex(words.distinct, r"[.!?:][\"')]*$"))[:-1]
     name = each(pc.match_substring_regex(core, r"^\p{Lu}[\p{Ll}\p{M}'-]+$")) & inside & ~slot
-    token = np.where(name, hashes(pa.array([NAME]))[0], hashes(form)[words.codes])
-    value = np.where(name | slot, hashes(plain)[words.codes], np.uint64(0))
+    spelled = hashes(plain)[words.codes]
+    token = np.select([name, unit, slot], list(hashes(pa.array([NAME, UNIT, NUMBER]))), spelled)
+    value = np.where(name | slot, spelled, np.uint64(0))
 
     kept = each(pc.not_equal(core, ""))
     goes_on = np.zeros(len(kept), bool)  # the slot of the word before, with no punctuation between
@@ -75,33 +86,67 @@ def templates(texts) -> Templates:
     size = np.bincount(run[goes_on], minlength=len(first)) + 1
     whole = value[first]
     np.add.at(whole, run[goes_on], value[goes_on] * np.power(np.uint64(BASE), nth[goes_on].astype(np.uint64)))
+    sign = hashes(words.distinct) * pc.match_substring_regex(words.distinct, r"^[\p{Sm}*/^-]+$").to_numpy(zero_copy_only=False)
+    signs = np.diff(np.cumsum(sign[words.codes])[first], prepend=np.uint64(0))
     starts = np.concatenate([[0], np.cumsum(kept & ~goes_on)])[words.starts]
     place = first - np.repeat(words.starts[:-1], np.diff(starts))
-    return Templates(token[first], whole, starts, place, place + size - 1)
-
-
-def template_windows(rows: DataFrame, key: str, window: int, table: np.ndarray | None = None) -> DataFrame:
-    """Windows with more words than slots: ``key``, ``hash``, ``nth`` window of its text, its first ``word`` and ``last``, ``slots``."""
+    exact = np.where(whole > 0, whole, spelled[first]) + signs
+    return Templates(token[first], whole, exact, signs, starts, place, place + size - 1)
+
+
+def windows_of(text: Templates, size: int, exact: bool, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of the windows of ``size`` words; ``exact``: of those with ``window / 2`` plain words or fewer."""
+    first, hashed = window_hashes(text.exact if exact else text.token, text.starts, size)
+    if exact:
+        hashed = hashed - text.signs[first]
+    slots = np.concatenate([[0], np.cumsum(text.value > 0)])
+    some = (2 * (size - slots[first + size] + slots[first]) <= window) == exact
+    return first[some], hashed[some] ^ np.uint64((2 * size + exact) * BASE % 2**64)
+
+
+def item_windows(text: Templates, window: int) -> list[tuple[int, bool, np.ndarray, np.ndarray]]:
+    """Size, exactness, first words and hashes of the windows by which each text is found."""
+    found = [(window, False, *windows_of(text, window, False, window))]
+    size = np.minimum(np.diff(text.starts), window)
+    size[np.searchsorted(text.starts, found[0][2], side="right") - 1] = 0  # found by these
+    for n in np.unique(size[size > 0]).tolist():
+        for exact in (False, True):
+            first, hashed = windows_of(text, n, exact, window)
+            some = size[np.searchsorted(text.starts, first, side="right") - 1] == n
+            found.append((n, exact, first[some], hashed[some]))
+    return found
+
+
+def template_windows(rows: DataFrame, key: str, window: int, table: np.ndarray | None = None,
+                     forms: tuple[tuple[int, bool], ...] = ()) -> DataFrame:
+    """``key``, ``hash``, ``nth`` window of its text, its first ``word`` and ``last``, ``slots``, ``size`` and ``exact``.
+
+    Without a bit ``table``: the windows by which items are found. With one:
+    the windows of the given ``forms``, sizes and exactness, that it holds.
+    """
     def read(batches):
         for batch in in_slices(batches, "text"):
             text = templates(batch.column("text"))
-            first, hashed = window_hashes(text.token, text.starts, window)
-            slots = np.concatenate([[0], np.cumsum(text.value > 0)])
-            some = 2 * (slots[first + window] - slots[first]) < window
-            if table is not None:
-                at = hashed >> np.uint64(64 - BITS)
-                some &= (table[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)) > 0
-            first, hashed = first[some], hashed[some]
-            owner = np.searchsorted(text.starts, first, side="right") - 1
-            held = text.value[first[:, None] + np.arange(window)].view(np.int64)
-            yield pa.record_batch([
-                batch.column(key).take(pa.array(owner)), pa.array(hashed.view(np.int64)), pa.array(first - text.starts[owner]),
-                pa.array(text.word[first]), pa.array(text.last[first + window - 1]),
-                pa.FixedSizeListArray.from_arrays(pa.array(held.ravel()), window).cast(pa.list_(pa.int64()))],
-                [key, "hash", "nth", "word", "last", "slots"])
+            found = item_windows(text, window) if table is None else (
+                (size, exact, *windows_of(text, size, exact, window)) for size, exact in forms)
+            for size, exact, first, hashed in found:
+                if table is not None:
+                    at = hashed >> np.uint64(64 - BITS)
+                    some = (table[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)) > 0
+                    first, hashed = first[some], hashed[some]
+                owner = np.searchsorted(text.starts, first, side="right") - 1
+                held = np.zeros((len(first), window), np.int64)
+                held[:, :size] = text.value[first[:, None] + np.arange(size)].view(np.int64)
+                yield pa.record_batch([
+                    batch.column(key).take(pa.array(owner)), pa.array(hashed.view(np.int64)), pa.array(first - text.starts[owner]),
+                    pa.array(text.word[first]), pa.array(text.last[first + size - 1]),
+                    pa.FixedSizeListArray.from_arrays(pa.array(held.ravel()), window).cast(pa.list_(pa.int64())),
+                    pa.array(np.full(len(first), size)), pa.array(np.full(len(first), exact))],
+                    [key, "hash", "nth", "word", "last", "slots", "size", "exact"])
 
     kind = rows.schema[key].dataType.simpleString()
-    return rows.select(key, "text").mapInArrow(read, f"{key} {kind}, hash long, nth long, word long, last long, slots array<long>")
+    return rows.select(key, "text").mapInArrow(
+        read, f"{key} {kind}, hash long, nth long, word long, last long, slots array<long>, size long, exact boolean")
 
 
 def best_passage(hits: dict[str, np.ndarray], windows: int, window: int, min_share: float, min_run: int) -> tuple | None:
@@ -153,18 +198,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_share
     holds at least ``min_share`` of the item's windows, or ``min_run`` of its
     template words in a row. Returns ``doc_id``, ``item_id``, ``share``, and
     ``first_word`` and ``last_word``, the positions of the passage in the
-    document. Null texts and those of fewer words than a window match nothing;
-    an item found at several places is reported at the best one. Rows without
-    an id are left out.
+    document. An item of few words is found wherever these stand, with other
+    values only if it has more than ``window / 2`` plain words. Null texts and
+    those without a letter or digit match nothing; an item found at several
+    places is reported at the best one. Rows without an id are left out.
     """
     items = template_windows(benchmark.where("item_id is not null").dropDuplicates(["item_id"]), "item_id", window)
     slot = F.shiftrightunsigned("hash", 64 - BITS)
     filled = items.groupBy(F.shiftright(slot, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - BITS}) & 63 as int))")).alias("bits")).toArrow()
+        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - BITS}) & 63 as int))")).alias("bits"),
+        F.collect_set(F.struct("size", "exact")).alias("forms")).toArrow()
     table = np.zeros(1 << (BITS - 6), np.int64)
     table[filled.column("at").to_numpy()] = filled.column("bits").to_numpy()
+    kinds = pa.table(pc.list_flatten(filled.column("forms")).combine_chunks().flatten(), ["size", "exact"])
+    forms = tuple((r["size"], r["exact"]) for r in kinds.group_by(["size", "exact"]).aggregate([]).to_pylist())
 
-    found = checkpoint(template_windows(docs.where("doc_id is not null"), "doc_id", window, table.view(np.uint64)))
+    found = checkpoint(template_windows(docs.where("doc_id is not null"), "doc_id", window, table.view(np.uint64), forms))
     wanted = items.select("item_id", "hash", F.col("nth").alias("item_nth"), F.col("slots").alias("item_slots"))
     numbers, lists = ["nth", "item_nth", "word", "last"], ["slots", "item_slots"]
     size = items.groupBy("item_id").agg(F.count("*").alias("windows"))

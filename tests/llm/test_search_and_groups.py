@@ -101,6 +101,16 @@ def test_leaks_with_values_of_other_lengths_and_in_part(spark):
     assert leaks(spark, docs, [(1, item), (2, long)]) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 2)]
 
 
+def test_leaks_of_short_items_and_of_items_full_of_values(spark):
+    items = [(1, "What is the capital city of France?"), (2, "Compute 12 + 7 - 30 + 5 + 3 * 2 and 9 * 4."), (3, "What is 6 * 7?"),
+             (4, "Put it in, s or t, min and in a box in time."), (5, "..."),
+             (6, "Add 12 , 7 , 30 , 5 , 3 , 2 , 9 , 4 , 8 and 6.")]
+    docs = [(i, f"Some words first. {text} And more.") for i, text in items]
+    docs += [(11, "So what is the capital city of New Zealand?"), (12, items[1][1].replace("12", "13").replace("5", "6").replace("9", "8")),
+             (13, "What is 6 + 7?"), (14, "What is 6 * 8?"), (15, "- What is 6 * 7?")]
+    assert leaks(spark, docs, items) == [(1, 1), (2, 2), (3, 3), (4, 4), (6, 6), (11, 1), (15, 3)]
+
+
 def test_top_products_match_full_sort(spark):
     rng = np.random.default_rng(7)
     rows = [(i, rng.integers(-9, 9, 5).tolist()) for i in range(300)] + [(300, [0] * 5), (301, [1, 2]), (302, None), (None, [1] * 5)]
