@@ -201,9 +201,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_share
     document. An item of few words is found wherever these stand, with other
     values only if it has more than ``window / 2`` plain words. Null texts and
     those without a letter or digit match nothing; an item found at several
-    places is reported at the best one. Rows without an id are left out.
+    places is reported at the best one. Different texts under one ``item_id``
+    are different items, each with its own row. Rows without an id are left out.
     """
-    items = template_windows(benchmark.where("item_id is not null").dropDuplicates(["item_id"]), "item_id", window)
+    different = benchmark.where("item_id is not null").select("item_id", "text").distinct()
+    items = template_windows(different.select(F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"), "text"),
+                             "item", window)
     slot = F.shiftrightunsigned("hash", 64 - BITS)
     filled = items.groupBy(F.shiftright(slot, 6).alias("at")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - BITS}) & 63 as int))")).alias("bits"),
@@ -214,12 +217,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_share
     forms = tuple((r["size"], r["exact"]) for r in kinds.group_by(["size", "exact"]).aggregate([]).to_pylist())
 
     found = checkpoint(template_windows(docs.where("doc_id is not null"), "doc_id", window, table.view(np.uint64), forms))
-    wanted = items.select("item_id", "hash", F.col("nth").alias("item_nth"), F.col("slots").alias("item_slots"))
+    wanted = items.select("item", "hash", F.col("nth").alias("item_nth"), F.col("slots").alias("item_slots"))
     numbers, lists = ["nth", "item_nth", "word", "last"], ["slots", "item_slots"]
-    size = items.groupBy("item_id").agg(F.count("*").alias("windows"))
-    pairs = (found.join(wanted, "hash").groupBy("doc_id", "item_id").agg(F.collect_list(F.struct(*numbers, *lists)).alias("hits"))
-             .join(size, "item_id").where(F.size(F.array_distinct("hits.item_nth")) >= F.least(
-                 F.col("windows") * min_share, F.lit(min_run / window))))
+    size = items.groupBy("item").agg(F.count("*").alias("windows"))
+    pairs = (found.join(wanted, "hash").groupBy("doc_id", "item").agg(F.collect_list(F.struct(*numbers, *lists)).alias("hits"))
+             .join(size, "item").where(F.size(F.array_distinct("hits.item_nth")) >= F.least(
+                 F.col("windows") * min_share, F.lit(min_run / window)))
+             .select("doc_id", "item.item_id", "windows", "hits"))
 
     def judge(batches):
         for batch in batches:
@@ -236,5 +240,4 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_share
                                   ["doc_id", "item_id", "share", "first_word", "last_word"])
 
     kinds = [f"{c} {pairs.schema[c].dataType.simpleString()}" for c in ("doc_id", "item_id")]
-    return pairs.select("doc_id", "item_id", "windows", "hits").mapInArrow(
-        judge, ", ".join([*kinds, "share double, first_word long, last_word long"]))
+    return pairs.mapInArrow(judge, ", ".join([*kinds, "share double, first_word long, last_word long"]))

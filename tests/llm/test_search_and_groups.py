@@ -111,6 +111,13 @@ def test_leaks_of_short_items_and_of_items_full_of_values(spark):
     assert leaks(spark, docs, items) == [(1, 1), (2, 2), (3, 3), (4, 4), (6, 6), (11, 1), (15, 3)]
 
 
+def test_leaks_of_items_that_share_an_id(spark):
+    items = [(0, "How many legs do seven spiders have?"), (0, "Which river flows through the old town of Prague?"),
+             (0, "Why does ice float on cold water in winter?"), (0, "Why does ice float on cold water in winter?")]
+    assert leaks(spark, [(i, text) for i, (_, text) in enumerate(items)], items) == [(i, 0) for i in range(4)]
+    assert leaks(spark, items, [(1, None)]) == []
+
+
 def test_top_products_match_full_sort(spark):
     rng = np.random.default_rng(7)
     rows = [(i, rng.integers(-9, 9, 5).tolist()) for i in range(300)] + [(300, [0] * 5), (301, [1, 2]), (302, None), (None, [1] * 5)]
