@@ -16,9 +16,13 @@ from orchard.session import checkpoint, scratch_path
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
-    """Drop documents in no recognisable language: those without a single letter."""
+    """Drop documents in no recognisable language: those without a single letter.
+
+    If no document names its language, none can be learned, and all with a letter stay.
+    """
     found = byte_language.identify_language(docs, F.lit(True), carry=tuple(docs.columns))
-    return found.where(F.col("lang_pred") != byte_language.UNKNOWN).select("carried.*")
+    known = F.col("lang_pred") != byte_language.UNKNOWN
+    return found.where(known | F.col("carried.text").rlike(r"\p{L}")).select("carried.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:

@@ -99,3 +99,9 @@ def test_pipeline_stages_keep_columns_and_act(spark, small):
     assert docs.where("n_chars <> char_length(text)").count() == 0
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_pipeline_keeps_documents_when_no_language_is_given(spark):
+    docs = spark.createDataFrame([(1, "A clean text.", None), (2, "12 34", None), (3, None, None), (4, "Ж", None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()} == {1, 4}
