@@ -28,13 +28,16 @@ def known_languages(spark: SparkSession, docs: DataFrame, data: str) -> DataFram
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies.
 
-    Rows that repeat a ``doc_id`` leave one row; rows without one are kept.
+    Different texts that share a ``doc_id`` are judged each by itself; rows without one are kept.
     """
-    groups = checkpoint(simhash_dedup.near_duplicates(docs, shingle=4, max_distance=4).select("doc_id", "component_id"))
-    rest = docs.join(groups.where("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    groups = checkpoint(simhash_dedup.near_duplicates(docs, shingle=4, max_distance=4))
     repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return rest.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    copies = groups.where("component_id <> doc_id").select("doc_id")
+    once = docs.join(copies.unionByName(repeated).distinct(), "doc_id", "left_anti").select(docs.columns)
+    first = groups.where("component_id = doc_id").select("doc_id", "fingerprint", "component").distinct()
+    shared = simhash_dedup.fingerprinted(docs.join(repeated, "doc_id", "left_semi"), 4, carry=tuple(docs.columns))
+    kept = shared.select("doc_id", simhash_dedup.spelled("print"), "carried").join(first, ["doc_id", "fingerprint"])
+    return once.unionByName(kept.dropDuplicates(["doc_id", "component"]).select("carried.*"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:

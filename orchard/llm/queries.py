@@ -61,7 +61,7 @@ def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data: str) -> DataFrame:
     """Every document's fingerprint and the smallest id of its group of near copies."""
-    return simhash_dedup.near_duplicates(read_table(spark, data, "documents"))
+    return simhash_dedup.near_duplicates(read_table(spark, data, "documents")).select("doc_id", "fingerprint", "component_id")
 
 
 def unigram_token_counts(spark: SparkSession, data: str) -> DataFrame:

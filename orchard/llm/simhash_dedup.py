@@ -20,8 +20,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orchard.llm.components import connected_components
 from orchard.llm.words import in_slices, split_words
@@ -110,12 +111,31 @@ def links_within(prints: np.ndarray, max_distance: int) -> tuple[list[int], list
     return a, b
 
 
+def fingerprinted(docs: DataFrame, shingle: int, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every row's ``doc_id`` and ``print``, and ``carried``, a struct of the columns named in ``carry``, if any are."""
+    def read(batches):
+        for batch in in_slices(batches, "text"):
+            held = {"carried": pa.StructArray.from_arrays([batch.column(c) for c in carry], carry)} if carry else {}
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "print": pa.array(
+                fingerprints(batch.column("text"), shingle).view(np.int64))} | held)
+
+    kinds = [docs.schema["doc_id"], T.StructField("print", T.LongType())]
+    kinds += [T.StructField("carried", T.StructType([docs.schema[c] for c in carry]))] if carry else []
+    return docs.select(*dict.fromkeys(("doc_id", "text", *carry))).mapInArrow(read, T.StructType(kinds))
+
+
+def spelled(column: str) -> Column:
+    """A fingerprint as 16 hexadecimal digits."""
+    return F.lower(F.lpad(F.hex(column), 16, "0")).alias("fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """Group documents whose fingerprints differ in ``max_distance`` bits or fewer, also through others.
 
     Takes ``doc_id`` and ``text``; returns per row ``doc_id``, ``fingerprint``
-    (16 hexadecimal digits) and ``component_id``, the smallest ``doc_id`` of
-    the group. Texts of fewer words than a shingle are one shingle; null and
+    (16 hexadecimal digits), ``component_id``, the smallest ``doc_id`` of the
+    group, and ``component``, which tells groups apart even where different
+    texts share a ``doc_id``. Texts of fewer words than a shingle are one shingle; null and
     empty texts have fingerprint zero and form a group like any other. A row
     without ``doc_id`` counts towards no group's smallest id. An empty table
     gives an empty result. ``max_distance`` is 5 at most.
@@ -123,13 +143,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) ->
     if not 0 <= max_distance <= 5:
         raise ValueError("max_distance must lie between 0 and 5")
 
-    def read(batches):
-        for batch in in_slices(batches, "text"):
-            yield pa.record_batch([batch.column("doc_id"), pa.array(fingerprints(batch.column("text"), shingle).view(np.int64))],
-                                  ["doc_id", "print"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    printed = checkpoint(docs.select("doc_id", "text").mapInArrow(read, f"doc_id {id_type}, print long"))
+    printed = checkpoint(fingerprinted(docs, shingle))
 
     def spread(batches):
         for batch in batches:
@@ -182,6 +196,5 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) ->
     placed = different.join(groups, different["print"] == groups["id"], "left").select(
         "print", "first", F.coalesce("component", "print").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = placed.join(smallest, "component").select("print", "component_id")
-    return printed.join(named, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    named = placed.join(smallest, "component").select("print", "component_id", "component")
+    return printed.join(named, "print").select("doc_id", spelled("print"), "component_id", "component")

@@ -105,3 +105,10 @@ def test_pipeline_keeps_documents_when_no_language_is_given(spark):
     docs = spark.createDataFrame([(1, "A clean text.", None), (2, "12 34", None), (3, None, None), (4, "Ж", None)],
                                  "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()} == {1, 4}
+
+
+def test_pipeline_judges_texts_that_share_an_id_each_by_itself(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    rows = [(1, a), (1, a), (1, b), (2, a), (3, b), (4, c), (5, c), (5, d), (None, d)]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, d), (1, a), (1, b), (4, c), (5, d)]
