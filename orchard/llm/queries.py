@@ -39,8 +39,8 @@ def in_fold(parts: int, part: int) -> Column:
 
 
 def language_model_scores(spark: SparkSession, data: str) -> DataFrame:
-    """Log10 probability of every document under a two-word backoff model, beside that of a one-word model."""
-    scores = backoff_lm.score_texts(read_table(spark, data, "documents"), ~in_fold(7, 2))
+    """Log10 probability of every document under a three-word backoff model, beside that of a one-word model."""
+    scores = backoff_lm.score_texts(read_table(spark, data, "documents"), ~in_fold(7, 2), order=3)
     return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
 

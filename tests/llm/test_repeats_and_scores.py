@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orchard.llm import queries
 from orchard.llm.backoff_lm import score_texts
 from orchard.llm.repeated_windows import remove_repeated_windows
 from orchard.llm.token_counts import MARK, Vocabulary, count_text_tokens
@@ -102,3 +103,9 @@ def test_token_counts_match_search_over_all_segmentations(spark, texts):
     got = {r.doc_id: r for r in count_text_tokens(spark.createDataFrame(texts, SCHEMA), vocabulary).collect()}
     for doc_id, text, *_ in texts:
         assert got[doc_id].n_tokens == sum(best((MARK + w).encode()) for w in words(text))
+
+
+def test_document_scores_use_three_words(spark, tiny):
+    docs = spark.read.parquet(f"{tiny}/documents.parquet")
+    want = {r.doc_id: r.score for r in score_texts(docs, ~queries.in_fold(7, 2), order=3).collect()}
+    assert {r.doc_id: r.score for r in queries.language_model_scores(spark, tiny).collect()} == pytest.approx(want)
