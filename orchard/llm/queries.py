@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm import (backoff_lm, byte_language, quality_votes, repeated_windows, residual_packing, simhash_dedup,
-                         template_leaks, token_counts, toxic_spans, vector_search)
+from orchard.llm import (backoff_lm, byte_language, neighbour_lists, pivot_orders, quality_votes, repeated_windows,
+                         residual_packing, simhash_dedup, template_leaks, token_counts, toxic_spans, vector_search)
 from orchard.llm.words import SPACE
 
 TOXIC_FROM, GOOD_FROM = 0.7, 0.5
@@ -82,6 +82,12 @@ def benchmark_leaks(spark: SparkSession, data: str) -> DataFrame:
     return template_leaks.find_leaks(read_table(spark, data, "documents"), read_table(spark, data, "benchmark"))
 
 
+def finite_vectors(spark: SparkSession, data: str) -> DataFrame:
+    """``vec_id`` and ``embedding`` of the vectors without a null or non-finite component."""
+    broken = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return read_table(spark, data, "embeddings").where(F.col("embedding").isNotNull() & ~broken).select("vec_id", "embedding")
+
+
 def nearest_vectors(spark: SparkSession, data: str) -> DataFrame:
     """The 20 highest inner products of every twentieth vector with all others, in whole steps of 1/64."""
     usable = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -100,3 +106,19 @@ def quality_scores(spark: SparkSession, data: str) -> DataFrame:
     scores = quality_votes.score_quality(read_table(spark, data, "documents"), read_table(spark, data, "labels"), ~in_fold(3, 1))
     return scores.select("doc_id", in_fold(3, 1).alias("held_out"), "score",
                          (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, data: str) -> DataFrame:
+    """Eight clusters of the vectors of 64 components, in whole steps of 1/1024, with their costs."""
+    vectors = finite_vectors(spark, data).where(F.size("embedding") == 64).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    drawn = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    components = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return neighbour_lists.cluster_vectors(vectors, drawn, k=8, rounds=10).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(components, 256).alias("centroid_sha256"))
+
+
+def vectors_of_like_order(spark: SparkSession, data: str) -> DataFrame:
+    """About the 20 highest inner products of every twentieth vector with all others, from a permutation index."""
+    vectors = finite_vectors(spark, data).select("vec_id", F.col("embedding").alias("vector"))
+    return pivot_orders.search_pivots(vectors, F.col("vec_id") % 20 == 0, k=20)
