@@ -24,6 +24,18 @@ def sample_by_class(rows: DataFrame, label: str, per_class: int) -> tuple[DataFr
     return rows.where(chosen), counts
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Column, per_class: int) -> tuple[DataFrame, dict]:
+    """``doc_id``, ``text`` and ``label`` (0 or 1) of about ``per_class`` training documents of each class, and the class sizes.
+
+    The sample is drawn from ids and labels alone. It has a bounded number of rows, so it is sent to where the texts
+    are, and no other text moves.
+    """
+    learned = docs.where(training)
+    known = learned.select("doc_id").join(labels.where(F.col(label).isin(0, 1)).select("doc_id", label), "doc_id")
+    drawn, counts = sample_by_class(known, label, per_class)
+    return learned.select("doc_id", "text").join(F.broadcast(drawn.distinct()), "doc_id"), counts
+
+
 def letters(words: pa.Array) -> pa.Array:
     """Words in lower case without anything but letters and their marks."""
     return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\p{L}\p{M}]+", "")

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orchard.llm.labelled import letters, sample_by_class, word_list
+from orchard.llm.labelled import labelled_sample, letters, word_list
 from orchard.llm.words import in_slices, side_by_side, split_words
 
 PIECE = 64  # the field is trained on pieces of so many words
@@ -146,28 +146,31 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, documents_per_class: int = 4000,
-                   max_words: int = 5000) -> DataFrame:
+                   max_words: int = 5000, max_pieces: int = 32_000) -> DataFrame:
     """Learn from labelled rows where ``training`` holds; tag and score every text.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``toxic`` (0 or 1). Learns from about ``documents_per_class`` whole texts
-    of each class, a fixed bound. Returns per row ``doc_id``, ``score`` (0 to
+    of each class, a fixed bound; of texts that share their least hash of three
+    words, near copies as a rule, the one with the smallest ``doc_id`` is used.
+    The field knows at most ``max_words`` offending words and is fitted on at
+    most ``max_pieces`` pieces of ``PIECE`` words, drawn by a hash from those
+    that hold one and the first of each text. Returns per row ``doc_id``, ``score`` (0 to
     1) and ``offending``, the positions of words whose toxic tag has a
     probability of a half or more. Null and empty texts get the score of a
-    text without offending words. If labels of either class are missing, every
-    score is the share of toxic labels, or 0 without any.
+    text without offending words. If the texts used have labels of one class
+    only, every score is the share of toxic labels, or 0 without any.
     """
-    known = docs.where(training).select("doc_id", "text").join(
-        labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
-    sample, counts = sample_by_class(known, "toxic", documents_per_class)
+    sample, counts = labelled_sample(docs, labels, "toxic", training, documents_per_class)
     # Copies and near copies of one text would lend their weight to each of its words.
     triples = F.when(F.size("words") > 2, F.array_min(F.transform(
         F.sequence(F.lit(0), F.size("words") - 3), lambda i: F.xxhash64(F.slice("words", i + 1, 3)))))
     sample = (sample.select("doc_id", "toxic", word_list().alias("words"))
-              .withColumn("sketch", F.coalesce(triples, F.xxhash64("words"))).dropDuplicates(["sketch"])).persist()
+              .groupBy(F.coalesce(triples, F.xxhash64("words")).alias("sketch"))
+              .agg(F.min(F.struct("doc_id", "toxic", "words")).alias("one")).select("one.*")).persist()
     found = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
     if len(found) < 2:
-        share = float(counts.get(1, 0) > 0)
+        share = counts.get(1, 0) / max(1, sum(counts.values()))
         return docs.select("doc_id", F.lit(share).alias("score"), F.array().cast("array<long>").alias("offending"))
 
     toxic, clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
@@ -200,7 +203,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, documen
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = (sample.select("doc_id", "toxic", "words").mapInArrow(cut, f"doc_id {id_type}, toxic int, piece binary")
-            .orderBy(F.xxhash64("piece", "doc_id")).limit(8 * documents_per_class).toArrow())
+            .orderBy(F.xxhash64("piece", "doc_id")).limit(max_pieces).toArrow())
     pieces = np.stack([np.frombuffer(x, np.int32) for x in rows.column("piece").to_pylist()])
     field = fit_field(pieces, rows.column("toxic").to_numpy() == 1, len(offending))
 
