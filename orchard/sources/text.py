@@ -1,9 +1,13 @@
-"""Readers and writers for the plain-text exchange formats.
+r"""Readers and writers for the plain-text exchange formats.
 
 The formats are positional and fixed, so every reader declares its fields
-instead of inferring them. A line that is too short, or a field that is not a
-number where one is required, fails the read (``FAILFAST`` for CSV, ANSI
-casts for split lines) rather than producing silent nulls.
+instead of inferring them. A line may be too short or hold something else
+where a number is required. The ``..._records`` readers return every line with
+the ``reason`` why it can't be used, so that a job can set it aside; the
+``read_...`` ones fail instead. Neither turns bad values into silent nulls.
+
+A field spells null as ``\N``, which keeps it apart from empty text, and
+escapes line ends, backslashes and its separator (:func:`encode_field`).
 
 * ratings: tab-separated ``user, item, rating, time``; extra fields ignored
 * catalog: pipe-separated ``id|title|release|video release|url|flag...``
@@ -22,8 +26,13 @@ from pyspark.sql import functions as F
 from orchard.operators.churn import FLAG_FIELDS, LABEL_FIELD, USAGE_FIELDS
 from orchard.operators.itemsets import split_basket
 
-N_FLAGS = 19
+#: How a field spells null, and characters that it can't hold as they are.
+NULL_FIELD = "\\N"
+ESCAPES = {"\\": "\\\\", "\n": "\\n", "\r": "\\r", "\t": "\\x09", "|": "\\x7C", ",": "\\x2C", '"': "\\x22"}
 
+RATING_SCHEMA = "user_id bigint, item_id bigint, rating double, ts bigint"
+CATALOG_SCHEMA = "item_id bigint, title string, release_date string, video_release string, url string"
+TAG_SCHEMA = "tag string, idx int"
 CHURN_SCHEMA = ", ".join(
     ["account_id bigint", "state string", "account_length int", "area_code int",
      "phone_number string"]
@@ -59,40 +68,112 @@ def drop_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.length("value") > 0)
 
 
-def _fields(sep: str) -> Column:
-    return F.split(F.col("value"), "\\" + sep if sep in "|.$^*+?()[]{}" else sep, -1)
+def encode_field(value: Column, sep: str) -> Column:
+    """A value as one field of a line: ``\\N`` for null, and escapes for what would end the field or the line."""
+    text = value.cast("string")
+    for char in ("\\", "\n", "\r", sep, *('"' if sep == "," else "")):
+        text = F.replace(text, F.lit(char), F.lit(ESCAPES[char]))
+    return F.coalesce(text, F.lit(NULL_FIELD))
+
+
+def decode_field(field: Column) -> Column:
+    """The text that :func:`encode_field` was given; fields without a backslash are taken as they are."""
+    def plain(piece: Column) -> Column:
+        for char, code in ESCAPES.items():
+            if char != "\\":
+                piece = F.replace(piece, F.lit(code), F.lit(char))
+        return piece
+
+    pieces = F.transform(F.split(field, r"\\\\", -1), plain)  # between escaped backslashes
+    return F.when(field == NULL_FIELD, None).when(F.contains(field, F.lit("\\")), F.array_join(pieces, "\\")).otherwise(field)
+
+
+def _typed(fields: dict[str, Column], schema: str, problem: Column) -> list[Column]:
+    """Fields with their types, the line, and the reason why it can't be used (null if it can)."""
+    out, reason = [], [problem]
+    for name, kind in (x.split() for x in schema.split(", ")):
+        text = decode_field(fields[name])
+        if kind != "string":  # an empty field holds no number
+            text = F.nullif(F.trim(text), F.lit(""))
+            reason.append(F.when(text.isNotNull() & text.try_cast(kind).isNull(), F.lit(f"{name} is not a {kind}")))
+        out.append(text.try_cast(kind).alias(name))
+    return [*out, F.col("value").alias("line"), F.coalesce(*reason).alias("reason")]
+
+
+def _split_records(lines: DataFrame, sep: str, schema: str, required: int, more: list[Column] = ()) -> DataFrame:
+    """Typed records of lines whose fields stand between single separators; blank lines are no records."""
+    rows = drop_blank_lines(lines).withColumn("f", F.split("value", "\\" + sep if sep == "|" else sep, -1))
+    few = F.when(F.size("f") < required, F.concat(F.size("f").cast("string"), F.lit(f" fields instead of {required}")))
+    names = [x.split()[0] for x in schema.split(", ")]
+    return rows.select(*_typed({n: F.get("f", F.lit(i)) for i, n in enumerate(names)}, schema, few), *more)
+
+
+def rating_records(spark: SparkSession, path: str) -> DataFrame:
+    """user_id, item_id, rating, ts of every tab-separated line, with ``line`` and ``reason``."""
+    return _split_records(spark.read.text(path), "\t", RATING_SCHEMA, 3)
+
+
+def catalog_records(spark: SparkSession, path: str, encoding: str = "UTF-8", dated: bool = True) -> DataFrame:
+    """item_id, title, release_date, video_release, url, genre_flags and updated_at of every pipe-separated line.
+
+    The flags are all fields after the url, or all but the last where lines are ``dated``: that one is ``updated_at``.
+    """
+    f = F.slice("f", F.lit(6), F.greatest(F.size("f") - (6 if dated else 5), F.lit(0)))
+    flags = F.when((F.size(f) == 1) & (F.get(f, F.lit(0)) == NULL_FIELD), None).otherwise(F.transform(f, lambda x: x.try_cast("int")))
+    stamp = F.get("f", F.size("f") - 1) if dated else F.lit(None).cast("string")
+    rows = _split_records(scan_text(spark, path, encoding), "|", CATALOG_SCHEMA, 6 if dated else 5,
+                          [flags.alias("genre_flags"), stamp.try_cast("timestamp_ntz").alias("updated_at"),
+                           F.exists(f, lambda x: ~x.isin("", NULL_FIELD) & x.try_cast("int").isNull()).alias("odd_flag")])
+    reason = F.coalesce("reason", F.when(F.col("odd_flag"), "a genre flag is not an int"))
+    if dated:
+        reason = F.coalesce(reason, F.when(F.col("updated_at").isNull(), "updated_at is not a timestamp"))
+    return rows.withColumn("reason", reason).drop("odd_flag")
+
+
+def tag_records(spark: SparkSession, path: str) -> DataFrame:
+    """tag and idx of every pipe-separated line, with ``line`` and ``reason``."""
+    return _split_records(spark.read.text(path), "|", TAG_SCHEMA, 2)
+
+
+def churn_records(spark: SparkSession, path: str) -> DataFrame:
+    """The churn export's fields with ``line`` and ``reason``. Fields may be quoted; an empty one is null, ``""`` is empty text.
+
+    Every file of a folder may have its own header line.
+    """
+    names = [x.split()[0] for x in CHURN_SCHEMA.split(", ")]
+    lines = drop_blank_lines(spark.read.text(path)).where(F.col("value") != ",".join(names))
+    # a quote inside quotes is doubled, so backslashes are left to decode_field
+    options = {"nullValue": NULL_FIELD, "escape": '"', "columnNameOfCorruptRecord": "_line"}
+    rows = lines.withColumn("f", F.from_csv("value", ", ".join(f"{n} string" for n in [*names, "_line"]), options))
+    wrong = F.when(F.col("f._line").isNotNull(), F.lit(f"not {len(names)} fields"))
+    return rows.select(*_typed({n: F.col(f"f.{n}") for n in names}, CHURN_SCHEMA, wrong))
+
+
+def _all_usable(records: DataFrame) -> DataFrame:
+    """Records without their lines; the first one that can't be used fails the read."""
+    kept = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(F.concat("reason", F.lit(": "), "line")).cast("boolean"))
+    return records.where(kept).drop("line", "reason")
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """user_id, item_id, rating, ts from tab-separated lines."""
-    f = _fields("\t")
-    return drop_blank_lines(spark.read.text(path)).select(
-        f[0].cast("bigint").alias("user_id"), f[1].cast("bigint").alias("item_id"),
-        f[2].cast("double").alias("rating"), F.get(f, 3).cast("bigint").alias("ts"))
+    return _all_usable(rating_records(spark, path))
 
 
 def read_catalog(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """item_id, title, release_date, video_release, url, genre_flags (from field 5 on)."""
-    f = _fields("|")
-    flags = F.transform(F.slice(f, 6, N_FLAGS), lambda x: x.cast("int"))
-    return drop_blank_lines(scan_text(spark, path, encoding)).select(
-        f[0].cast("bigint").alias("item_id"), f[1].alias("title"),
-        F.nullif(f[2], F.lit("")).alias("release_date"),
-        F.nullif(f[3], F.lit("")).alias("video_release"), f[4].alias("url"),
-        flags.alias("genre_flags"))
+    """item_id, title, release_date, video_release, url, genre_flags (from field 5 on); an empty date is null."""
+    rows = _all_usable(catalog_records(spark, path, encoding, dated=False)).drop("updated_at")
+    return rows.withColumns({c: F.nullif(c, F.lit("")) for c in ("release_date", "video_release")})
 
 
 def read_tag_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """tag, idx; blank lines are skipped."""
-    f = _fields("|")
-    return drop_blank_lines(spark.read.text(path)).select(
-        f[0].alias("tag"), f[1].cast("int").alias("idx"))
+    return _all_usable(tag_records(spark, path))
 
 
 def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
     """The churn export: header line, real CSV quoting, fixed schema."""
-    return (spark.read.option("header", True).option("mode", "FAILFAST")
-            .schema(CHURN_SCHEMA).csv(path))
+    return _all_usable(churn_records(spark, path))
 
 
 def read_baskets(spark: SparkSession, path: str) -> DataFrame:
