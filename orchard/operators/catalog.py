@@ -72,7 +72,7 @@ def attach_titles(rows: DataFrame, titles: DataFrame, id_col: str = "item_id") -
 
 
 def join_spread(rows: DataFrame, table: DataFrame, key: str, by: str, how: str = "left", salts: int = 16) -> DataFrame:
-    """Join a table with one row per ``key`` so that a hot key is dealt over ``salts`` tasks.
+    """Join a table with few rows per ``key`` so that a hot key is dealt over ``salts`` tasks.
 
     Rows are split by a hash of the column ``by``; the table is repeated once
     per part. Adaptive execution splits hot partitions only where nothing stands

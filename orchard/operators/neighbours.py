@@ -23,6 +23,8 @@ no direction and no cosine; they list, and are listed, after all others.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -31,8 +33,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions import vectors as vx
+from orchard.operators.catalog import join_spread
 from orchard.session import checkpoint
 
+
+class CellIndex(NamedTuple):
+    """Unit vectors by their nearest cell: ``homes`` has id, v, dim and home, ``size`` rows."""
+
+    centres: np.ndarray
+    homes: DataFrame
+    size: int
+
+
 def _keyed_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     if fraction >= 1.0:
         return df
@@ -75,17 +87,25 @@ def place(units: DataFrame, centres, keep: int) -> DataFrame:
     return units.mapInPandas(run, "id long, v array<double>, dim int, cells array<int>")
 
 
-def calibrate_probes(units: DataFrame, centres: np.ndarray, k: int, target: float,
-                     sample: int, seed: int, homes: DataFrame) -> int:
-    """Smallest probe count whose recall on a query sample reaches ``target``."""
-    from orchard.operators.scoring import top_k_pairs
+def build_index(units: DataFrame, k: int, seed: int = 11) -> CellIndex:
+    """Cells over unit vectors (id, v, dim), each holding more than ``k`` of them on average."""
     n = units.count()
-    queries = _keyed_sample(units, min(1.0, sample / max(n, 1)), seed + 1)
-    exact = top_k_pairs(queries, units, k, exclude_self=True)
-    order = place(queries, centres, centres.shape[0]).select(
+    n_cells = max(1, min(math.ceil(math.sqrt(n)), n // (2 * k + 1)))
+    centres = train_cells(units, n_cells, seed)
+    homes = checkpoint(place(units, centres, 1).select("id", "v", "dim", F.col("cells")[0].alias("home")))
+    return CellIndex(centres, homes, n)
+
+
+def calibrate_probes(index: CellIndex, queries: DataFrame, n_queries: int, k: int, target: float,
+                     sample: int, seed: int) -> int:
+    """Smallest probe count whose recall on a sample of the queries reaches ``target``."""
+    from orchard.operators.scoring import top_k_pairs
+    drawn = _keyed_sample(queries, min(1.0, sample / max(n_queries, 1)), seed + 1)
+    exact = top_k_pairs(drawn, index.homes.select("id", "v", "dim"), k, exclude_self=True)
+    order = place(drawn, index.centres, index.centres.shape[0]).select(
         F.col("id").alias("user_id"), F.col("cells").alias("order"))
     need = (exact.join(order, "user_id")
-            .join(homes.select(F.col("id").alias("item_id"), "home"), "item_id")
+            .join(index.homes.select(F.col("id").alias("item_id"), "home"), "item_id")
             .select(F.array_position("order", F.col("home")).alias("p")))
     hist = sorted((r["p"], r["count"]) for r in need.groupBy("p").count().collect())
     total = sum(c for _, c in hist)
@@ -99,6 +119,27 @@ def calibrate_probes(units: DataFrame, centres: np.ndarray, k: int, target: floa
     return int(hist[-1][0])
 
 
+def search_index(index: CellIndex, queries: DataFrame, n_queries: int, k: int, n_probe: int,
+                 block_rows: int = 2048) -> DataFrame:
+    """user_id (the query), item_id, cosine: each cell block's k best for the unit vectors (id, v, dim) that probe it."""
+    from orchard.operators.scoring import _top_k_fn, spread_groups
+    n_cells = index.centres.shape[0]
+    n_probe = min(max(n_probe, 1), n_cells)
+    # members and queries of a cell meet in blocks, however many a cell holds
+    n_qb = max(1, math.ceil(n_queries * n_probe / n_cells / block_rows))
+    n_mb = max(1, math.ceil(index.size / n_cells / block_rows))
+    asking = (place(queries, index.centres, n_probe)
+              .select("dim", F.explode("cells").alias("cell"), "id", "v",
+                      F.pmod(F.xxhash64("id"), F.lit(n_qb)).alias("rb"), F.lit(0).alias("side"))
+              .withColumn("mb", F.explode(F.sequence(F.lit(0), F.lit(n_mb - 1)))))
+    members = (index.homes.select("dim", F.col("home").alias("cell"), "id", "v",
+                                  F.pmod(F.xxhash64("id"), F.lit(n_mb)).cast("int").alias("mb"), F.lit(1).alias("side"))
+               .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
+    both = asking.unionByName(members).withColumn("lb", F.col("cell") * n_mb + F.col("mb")).drop("cell", "mb")
+    return spread_groups(both, n_cells * n_mb * n_qb).groupBy("dim", "lb", "rb").applyInPandas(
+        _top_k_fn(k, True, "cosine"), "user_id long, item_id long, cosine double")
+
+
 def _without_direction(vecs: DataFrame, k: int, n_units: int) -> DataFrame:
     """Pairs with null cosine: the k smallest other ids for each all-zero vector, its better
     neighbours being none; and all-zero neighbours for others that have fewer than k."""
@@ -117,36 +158,64 @@ def _without_direction(vecs: DataFrame, k: int, n_units: int) -> DataFrame:
 def approx_top_k(vecs: DataFrame, k: int = 10, probes: int | None = None, seed: int = 11,
                  target: float = 0.95, sample: int = 256, block_rows: int = 2048) -> DataFrame:
     """vec_id, rank, neighbour_id, cosine for vectors of one length (``dim``)."""
-    from orchard.operators.scoring import _top_k_fn, spread_groups
-    nrm = vx.norm("v")
-    units = checkpoint(vecs.where(nrm > 0)
-                       .select("id", vx.scale("v", 1.0 / nrm).alias("v"), "dim"))
+    units = checkpoint(unit_vectors(vecs))
     n = units.count()
     pairs = _without_direction(vecs, k, n)
     if n > 1:
-        # a cell holds more than k vectors on average, so small tables have a single cell
-        n_cells = max(1, min(math.ceil(math.sqrt(n)), n // (2 * k + 1)))
-        centres = train_cells(units, n_cells, seed)
-        n_cells = centres.shape[0]
-        homes = checkpoint(place(units, centres, 1).select(
-            "id", "v", "dim", F.col("cells")[0].alias("home")))
-        n_probe = probes or calibrate_probes(units, centres, k, target, sample, seed, homes)
-        n_probe = min(max(n_probe, 1), n_cells)
-        # members and queries of a cell meet in blocks, however many a cell holds
-        n_qb = max(1, math.ceil(n * n_probe / n_cells / block_rows))
-        n_mb = max(1, math.ceil(n / n_cells / block_rows))
-        queries = (place(units, centres, n_probe)
-                   .select("dim", F.explode("cells").alias("cell"), "id", "v",
-                           F.pmod(F.xxhash64("id"), F.lit(n_qb)).alias("rb"), F.lit(0).alias("side"))
-                   .withColumn("mb", F.explode(F.sequence(F.lit(0), F.lit(n_mb - 1)))))
-        members = (homes.select("dim", F.col("home").alias("cell"), "id", "v",
-                                F.pmod(F.xxhash64("id"), F.lit(n_mb)).cast("int").alias("mb"), F.lit(1).alias("side"))
-                   .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
-        both = queries.unionByName(members).withColumn("lb", F.col("cell") * n_mb + F.col("mb")).drop("cell", "mb")
-        found = spread_groups(both, n_cells * n_mb * n_qb).groupBy("dim", "lb", "rb").applyInPandas(
-            _top_k_fn(k, True, "cosine"), "user_id long, item_id long, cosine double")
-        pairs = pairs.unionByName(found)
+        index = build_index(units, k, seed)
+        n_probe = probes or calibrate_probes(index, units, n, k, target, sample, seed)
+        pairs = pairs.unionByName(search_index(index, units, n, k, n_probe, block_rows))
     w = Window.partitionBy("user_id").orderBy(F.col("cosine").desc_nulls_last(), "item_id")
     return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(F.col("user_id").alias("vec_id"), F.col("rank").cast("int"),
                     F.col("item_id").alias("neighbour_id"), "cosine"))
+
+
+def unit_vectors(vecs: DataFrame) -> DataFrame:
+    """id, v, dim of the vectors that have a direction, at length one."""
+    nrm = vx.norm("v")
+    return vecs.where(nrm > 0).select("id", vx.scale("v", 1.0 / nrm).alias("v"), "dim")
+
+
+def nearest_unseen(asked: DataFrame, seen: DataFrame, vecs: DataFrame, k: int = 10, first: int = 32, growth: int = 8,
+                   target: float = 0.95, sample: int = 256, seed: int = 11) -> DataFrame:
+    """For every user the k items nearest to one of theirs that they have not seen, with some misses.
+
+    ``asked`` has one row per ``user_id`` with an ``item_id`` of ``vecs``
+    (id, v, dim; none all zero), ``seen`` the pairs to leave out. Users who ask about the same item share one
+    search: it lists the item's ``first`` nearest, and each user skips what
+    they have seen. Users who are left with fewer than k ask again with a list
+    ``growth`` times as long, until it holds every item; only heavy users do.
+    Returns user_id, rank, liked_item_id, item_id and cosine.
+    """
+    index = build_index(checkpoint(unit_vectors(vecs)), k, seed)
+    asked = checkpoint(asked.select("user_id", F.col("item_id").alias("liked_item_id")))
+    best = Window.partitionBy("user_id").orderBy(F.desc("cosine"), "item_id")
+    rounds, length = [], first
+    while index.size > 1:
+        length = min(length, index.size - 1)
+        liked = asked.select(F.col("liked_item_id").alias("id")).distinct()
+        queries = checkpoint(index.homes.join(liked, "id", "left_semi").select("id", "v", "dim"))
+        n_queries = queries.count()
+        if not n_queries:
+            break
+        every = length == index.size - 1
+        n_probe = index.centres.shape[0] if every else calibrate_probes(index, queries, n_queries, length, target, sample, seed)
+        near = search_index(index, queries, n_queries, length, n_probe)
+        near = near.withColumn("cosine", F.round("cosine", 12)).withColumn(  # equal vectors may differ in their last digits
+            "rank", F.row_number().over(best)).where(F.col("rank") <= length)
+        near = near.select(F.col("user_id").alias("liked_item_id"), "item_id", "cosine")
+        offered = join_spread(asked, near, "liked_item_id", by="user_id", how="inner")
+        unseen = offered.join(seen.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+        listed = checkpoint(unseen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))
+        full = listed.where(F.col("rank") == k).select("user_id")
+        rounds.append(listed if every else listed.join(full, "user_id", "left_semi"))
+        if every:
+            break
+        asked = checkpoint(asked.join(full, "user_id", "left_anti"))
+        length *= growth
+    columns = ["user_id", F.col("rank").cast("int"), "liked_item_id", "item_id", "cosine"]
+    if not rounds:
+        return asked.limit(0).select("user_id", F.lit(0).alias("rank"), "liked_item_id",
+                                     F.col("liked_item_id").alias("item_id"), F.lit(0.0).alias("cosine"))
+    return reduce(DataFrame.unionByName, rounds).select(*columns)

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators import clustering as cl
+from orchard.operators.catalog import join_spread
 from orchard.operators.factorization import fold_in
+from orchard.operators.neighbours import approx_top_k, nearest_unseen
 from orchard.operators.ranking import global_positions
 from orchard.operators import scoring as sc
 from orchard.operators.metrics import regression_metrics
 from orchard.plans.ratings import CLEAN_RATINGS_CTE, load_clean_ratings
-from orchard.session import scratch_path
+from orchard.session import checkpoint, scratch_path
 from orchard.sources import tables
 
 CENTRE_IDS = (0, 1, 2, 3, 4)
@@ -267,7 +269,6 @@ def approx_similar_items(spark: SparkSession, data_dir: str, k: int = TOP_K) ->
     Vectors of each length are indexed separately (the set of lengths is
     small).
     """
-    from orchard.operators.neighbours import approx_top_k
     vecs = load_vectors(spark, data_dir)
     dims = [r["dim"] for r in vecs.select("dim").distinct().collect()]
     parts = [approx_top_k(vecs.where(F.col("dim") == d), k) for d in dims]
@@ -301,6 +302,20 @@ def fold_in_user_factors(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/user_factors")
 
 
+def because_you_liked(spark: SparkSession, data_dir: str, k: int = 10, length: int = 50) -> DataFrame:
+    """For every user, the k unrated items most similar to the one they liked best, with some misses.
+
+    Liked best is the item of the highest, then latest rating among those with a usable saved vector.
+    """
+    items = saved_item_factors(spark, data_dir, length).where(F.exists("v", lambda x: x != 0))
+    clean = checkpoint(load_clean_ratings(spark, data_dir))
+    rated = join_spread(clean, items.select("item_id"), "item_id", by="user_id", how="inner")
+    liked = rated.groupBy("user_id").agg(
+        F.max(F.struct("rating", "rated_at", (-F.col("item_id")).alias("less"))).alias("best")).select(
+        "user_id", (-F.col("best.less")).alias("item_id"))
+    return nearest_unseen(liked, clean, items.withColumnRenamed("item_id", "id").withColumn("dim", F.size("v")), k)
+
+
 def cluster_membership_long(spark: SparkSession, data_dir: str, n_centres: int = 5, length: int = 50) -> DataFrame:
     """Members of every cluster of saved item factors, one row each, numbered by distance.
 
