@@ -19,13 +19,18 @@ TYPED_COLUMNS = ["log_id", "member_id", "logged_at", "item", "store_code",
 
 def parsed_log(shop_log: DataFrame) -> DataFrame:
     """One row per log_id with the parsed time (null when unparseable)."""
-    # Unicode-aware: full-width and no-break spaces are white space too
-    item = F.regexp_replace(F.col("item_code"), r"(?U)^\s+|\s+$", "")
     # re-sent lines are verbatim copies, so a distinct over the used columns
     # drops them with a hash aggregate (dropDuplicates on one key would keep
     # the other string columns with first(), which forces a sort aggregate)
     lines = shop_log.select("log_id", "member_id", "logged_at", "item_code", "store_code",
                             "receipt_no", "qty", "unit_price").distinct()
+    return parsed_lines(lines)
+
+
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every line with the parsed time (null when unparseable); re-sent lines are kept."""
+    # Unicode-aware: full-width and no-break spaces are white space too
+    item = F.regexp_replace(F.col("item_code"), r"(?U)^\s+|\s+$", "")
     return (lines
             .select("log_id", "member_id",
                     parse_till_time("logged_at").alias("parsed_at"),
@@ -68,5 +73,8 @@ def unparseable_of(parsed: DataFrame) -> DataFrame:
 
 def basket_lines_of(shop_log: DataFrame) -> DataFrame:
     """Typed rows usable for baskets: parseable time and a non-empty item."""
-    return typed_log(shop_log).where(F.col("item").isNotNull()).select(
-        "log_id", "member_id", "logged_at", "item")
+    return basket_columns(typed_log(shop_log))
+
+
+def basket_columns(typed: DataFrame) -> DataFrame:
+    return typed.where(F.col("item").isNotNull()).select("log_id", "member_id", "logged_at", "item")

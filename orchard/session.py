@@ -78,6 +78,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(at)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    system, at = _file_system(spark, path)
+    return [x.getPath().getName() for x in system.listStatus(at)] if system.exists(at) else []
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, at = _file_system(spark, path)
     return system.exists(at) and system.getFileStatus(at).isDirectory()

@@ -1,4 +1,7 @@
 import os
+import random
+import shutil
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 
@@ -74,3 +77,45 @@ def test_shop_baskets_many_small_batches(spark, odd, tmp_path):
         os.link(name, landing / os.path.basename(name))
     got = shop_baskets.run(spark, str(landing), out, ckpt, max_files_per_trigger=1)
     assert_same_rows(got, baskets.ANCHORED_MEMBER_BASKETS_SQL, odd)
+
+
+def test_shop_baskets_go_on_after_an_upload_of_known_lines(spark, odd, tmp_path):
+    staged = _landing(os.path.join(odd, "shop_log.parquet"), str(tmp_path / "staged"), "uploaded_at", 2)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    unreadable = pq.read_table(staged[0])
+    at = unreadable.column_names.index("logged_at")
+    unreadable = unreadable.set_column(at, "logged_at", [["--"] * unreadable.num_rows])  # made up: no line has a time
+    for i, name in enumerate((staged[0], staged[0], None, staged[1])):
+        if name:
+            shutil.copy(name, landing / f"{i}.parquet")
+        else:
+            pq.write_table(unreadable, landing / f"{i}.parquet")
+        got = shop_baskets.run(spark, str(landing), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert_same_rows(got, baskets.ANCHORED_MEMBER_BASKETS_SQL, odd)
+
+
+def test_segments_cover_all_batches_and_stay_few():
+    for n in range(600):
+        held = shop_baskets.segments(n)
+        assert [i for a, b in held for i in range(a, b + 1)] == list(range(n)) and len(held) <= 7 * 4
+
+
+def test_merged_segments_give_the_same_baskets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shop_baskets, "FAN", 2)
+    rng = random.Random(0)
+    rows = [(i, rng.randrange(3), datetime(2024, 1, 1) + timedelta(seconds=rng.randrange(200_000)), f"{rng.randrange(9):05d}")
+            for i in range(180)]
+    for n in range(5):  # members' lines arrive in no order, and every batch repeats a few of the one before
+        part = spark.createDataFrame(rows[max(0, 36 * n - 9):36 * n + 36], "log_id long, member_id long, logged_at timestamp_ntz, item string")
+        shop_baskets.add_batch(spark, part, n, str(tmp_path), 6000)
+        shop_baskets.merge_segments(spark, n, str(tmp_path))
+    want = {}
+    for _, member, at, item in sorted(rows, key=lambda r: (r[1], r[2])):
+        mine = want.setdefault(member, [])
+        if not mine or (at - mine[-1][0]).total_seconds() >= 6000:
+            mine.append((at, []))
+        mine[-1][1].append(item)
+    got = sorted((r.member_id, r.window_start, r.n_lines, r["items"]) for r in shop_baskets.read_table(spark, str(tmp_path)).collect())
+    assert got == sorted((m, at, len(x), sorted(set(x))) for m, mine in want.items() for at, x in mine)
+    assert (tmp_path / "lines" / "0-3").exists() and shop_baskets.segments(5) == [(0, 3), (4, 4)]
