@@ -54,6 +54,35 @@ def global_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
             .drop("_pid", "_local", "_offset"))
 
 
+def running_sums(df: DataFrame, keys: list[str], order: list[Column], columns: list[str]) -> DataFrame:
+    """``df`` with ``running_<column>``: sums over all rows of the same keys up to and including this one.
+
+    ``order`` must be a total order within the keys, which take few values.
+    Rows are range-partitioned by keys and order, so a key with most of the
+    rows is spread over many tasks. Each partition adds up its own rows, one
+    row per partition gives what lies before it, and one row per key what
+    belongs to other keys.
+    """
+    spread = [*(F.col(k) for k in keys), *order]
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # saved, so that a lost executor can't draw other bounds for part of the table
+    placed = checkpoint(df.repartitionByRange(n_parts, *spread).withColumn("_pid", F.spark_partition_id()))
+    so_far = Window.partitionBy("_pid").orderBy(*spread).rowsBetween(Window.unboundedPreceding, 0)
+
+    def before(by: list[str]) -> DataFrame:
+        """What lies before each partition or key: one row for each of them."""
+        earlier = Window.orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        totals = placed.groupBy(*by).agg(*(F.sum(c).alias(c) for c in columns))
+        return totals.select(*by, *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}") for c in columns))
+
+    rows = placed.select("*", *(F.sum(c).over(so_far).alias(f"running_{c}") for c in columns))
+    for by, sign in ((["_pid"], 1), (keys, -1)):
+        if by:
+            rows = rows.join(F.broadcast(before(by)), by).withColumns(
+                {f"running_{c}": F.col(f"running_{c}") + sign * F.col(f"_{c}") for c in columns}).drop(*(f"_{c}" for c in columns))
+    return rows.drop("_pid")
+
+
 def precision_at_hits(relevant: DataFrame, positions: DataFrame) -> DataFrame:
     """Per user, one row per relevant item found in the ranking.
 
