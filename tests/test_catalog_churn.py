@@ -88,6 +88,31 @@ def test_depth_sweeps(spark, small):
     assert len(hold) == 7 and len({r.n_test for r in hold}) == 1
 
 
+def test_depth_sweeps_equal_separate_fits(spark, small):
+    examples = churn.load_examples(spark, small).withColumn("part", churn.ch.split_part("account_id", churn.SPLIT_SEED)).cache()
+    train, test = examples.where("part = 'train'"), examples.where("part = 'test'")
+    swept = {(r.impurity, r.max_depth): r.area_under_roc for r in churn.churn_depth_sweep(spark, small).collect()}
+    held = {r.max_depth: r for r in churn.churn_holdout_sweep(spark, small).collect()}
+    for impurity, depth in (("entropy", 2), ("gini", 5), ("entropy", 10)):
+        own = churn.binary_report(churn._score(churn.fit_tree_model(examples, impurity, depth), churn._vectors(examples))).first()
+        assert swept[impurity, depth] == pytest.approx(own.area_under_roc)
+    for depth in (1, 5, 20):
+        own = churn.binary_report(churn._score(churn.fit_tree_model(train, "gini", depth), churn._vectors(test))).first()
+        got = held[depth]
+        assert (got.n_test, got.area_under_roc, got.area_under_pr) == pytest.approx((own.n, own.area_under_roc, own.area_under_pr))
+
+
+def test_planted_churn_rule_is_recovered(spark, tmp_path):
+    # made-up accounts that churn when they call often and have an international plan
+    usage = {c: F.lit(1.0) for c in churn.ch.USAGE_FIELDS} | {"service_calls": (F.col("account_id") % 7).cast("double")}
+    table = spark.range(600).withColumnRenamed("id", "account_id").withColumns(
+        usage | {"intl_plan": F.when(F.col("account_id") % 3 == 0, "no").otherwise("yes"), "voice_plan": F.lit("no")})
+    table = table.withColumn("churn", F.when((F.col("service_calls") > 3) & (F.col("intl_plan") == "yes"), "yes").otherwise("no"))
+    table.write.parquet(str(tmp_path / "subscribers.parquet"))
+    areas = {(r.impurity, r.max_depth): r.area_under_roc for r in churn.churn_depth_sweep(spark, str(tmp_path)).collect()}
+    assert all(area == 1.0 for (_, depth), area in areas.items() if depth > 1) and areas["gini", 1] < 1
+
+
 def test_saved_tree_scores_every_account(spark, small):
     fitted = churn.fit_tree(spark, small).first()
     assert fitted.depth <= 5
