@@ -50,7 +50,7 @@ def global_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
     return (numbered.join(F.broadcast(offsets), "_pid")
-            .withColumn(pos_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int"))
+            .withColumn(pos_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")))
             .drop("_pid", "_local", "_offset"))
 
 

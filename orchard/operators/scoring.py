@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions import vectors as vx
+from orchard.session import checkpoint
 
 BLOCK_ROWS = 2048
 
@@ -181,50 +182,26 @@ def unit_vectors(vecs: DataFrame) -> DataFrame:
 
 
 def _positions_fn(pdf: pd.DataFrame) -> pd.DataFrame:
-    users = pdf[pdf["side"] == 0]
-    items = pdf[pdf["side"] == 1]
-    rel = pdf[pdf["side"] == 2]
-    empty = pd.DataFrame({"user_id": pd.Series([], dtype="int64"),
-                          "item_id": pd.Series([], dtype="int64"),
-                          "beats": pd.Series([], dtype="int64")})
-    if rel.empty or users.empty:
-        return empty
-    uid = users["id"].to_numpy(dtype=np.int64)
-    um = np.stack(users["v"].to_numpy()).astype(np.float64)
-    ru = rel["id"].to_numpy(dtype=np.int64)
-    ri = rel["item"].to_numpy(dtype=np.int64)
-    own_all = rel["own"].to_numpy(dtype=np.float64)
-    if items.empty:
-        return pd.DataFrame({"user_id": ru, "item_id": ri, "beats": np.zeros(len(ru), np.int64)})
-    iid = items["id"].to_numpy(dtype=np.int64)
-    im = np.stack(items["v"].to_numpy()).astype(np.float64)
-    row_of = pd.Series(np.arange(len(uid)), index=uid)
-    col_of = pd.Series(np.arange(len(iid)), index=iid)
-    rows = row_of.reindex(ru).to_numpy()
-    cols = col_of.reindex(ri).to_numpy()
-    s = um @ im.T
-    beats = np.zeros(len(ru), dtype=np.int64)
-    known = ~np.isnan(rows)
-    by_user = pd.Series(np.nonzero(known)[0]).groupby(rows[known].astype(np.int64))
-    for r, idx in by_user:
-        idx = idx.to_numpy()
-        row = s[r]
-        ordered = np.sort(row)
-        own = own_all[idx]
-        hi = np.searchsorted(ordered, own, side="right")
-        lo = np.searchsorted(ordered, own, side="left")
-        count = len(row) - hi
-        # the relevant item itself never counts, whatever its rounding
-        here = ~np.isnan(cols[idx])
-        if here.any():
-            self_scores = row[cols[idx][here].astype(np.int64)]
-            count[here] -= (self_scores > own[here]).astype(np.int64)
-        # exact ties are rare: the smaller item id ranks first
-        for t in np.nonzero(hi > lo)[0]:
-            item = ri[idx[t]]
-            count[t] += int(((row == own[t]) & (iid < item) & (iid != item)).sum())
-        beats[idx] = count
-    return pd.DataFrame({"user_id": ru, "item_id": ri, "beats": beats})
+    """For one block of users and one of items: how many of the items stand ahead of each relevant one."""
+    users, items = pdf[pdf["side"] == 0], pdf[pdf["side"] == 1]
+    if users.empty:
+        return pd.DataFrame({"user_id": pd.Series([], dtype="int64"), "beats": pd.Series([], dtype=object)})
+    ahead = [np.zeros(len(x), np.int64) for x in users["items"]]
+    if len(items):
+        ids = items["id"].to_numpy(dtype=np.int64)
+        scores = np.stack(users["v"].to_numpy()).astype(np.float64) @ np.stack(items["v"].to_numpy()).astype(np.float64).T
+        by_id = np.argsort(ids)
+        for i, (own, mine) in enumerate(zip(users["own"], users["items"])):
+            row, ordered = scores[i], np.sort(scores[i])
+            high = np.searchsorted(ordered, own, side="right")
+            ahead[i] += len(row) - high
+            # the relevant item itself never counts, whatever its rounding
+            place = by_id[np.minimum(np.searchsorted(ids, mine, sorter=by_id), len(ids) - 1)]
+            ahead[i] -= (ids[place] == mine) & (row[place] > own)
+            # exact ties are rare: the smaller item id ranks first
+            for t in np.flatnonzero(high > np.searchsorted(ordered, own, side="left")):
+                ahead[i][t] += ((row == own[t]) & (ids < mine[t])).sum()
+    return pd.DataFrame({"user_id": users["id"].to_numpy(), "beats": ahead})
 
 
 def relevant_positions(users: DataFrame, items: DataFrame, relevant: DataFrame,
@@ -232,38 +209,29 @@ def relevant_positions(users: DataFrame, items: DataFrame, relevant: DataFrame,
     """user_id, item_id, pos: where each relevant item falls in its user's
     ranking of every item (score descending, ties by item id).
 
-    The full rankings are never materialized: each block pair counts, for the
-    relevant pairs of its users, how many of its items score higher, and the
-    counts are summed per pair. A relevant pair travels with its own score
-    (one double), not with its item vector.
+    The full rankings are never materialized. A user's relevant items travel as
+    one row, sorted by score, beside the user's vector; each item block merges
+    them with its own sorted scores and returns how many stand ahead of each,
+    in the same order, and these counts are added up per user.
     """
     bl, br = _n_blocks(users, block_rows), _n_blocks(items, block_rows)
-    no_item, no_score = F.lit(None).cast("long"), F.lit(None).cast("double")
-    lrows = (users.withColumn("lb", F.pmod(F.xxhash64("id"), F.lit(bl)))
+    scored = predict_pairs(users, items, relevant.select("user_id", "item_id"))
+    mine = checkpoint(scored.groupBy(F.col("user_id").alias("id")).agg(F.sort_array(F.collect_list(
+        F.struct(F.col("prediction").alias("own"), "item_id"))).alias("mine")))
+    lrows = (users.join(mine, "id").withColumn("lb", F.pmod(F.xxhash64("id"), F.lit(bl)))
              .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(br - 1))))
-             .select("dim", "lb", "rb", F.lit(0).alias("side"), "id",
-                     no_item.alias("item"), no_score.alias("own"), "v"))
+             .select("dim", "lb", "rb", F.lit(0).alias("side"), "id", "v", F.col("mine.item_id").alias("items"),
+                     F.col("mine.own").alias("own")))
     rrows = (items.withColumn("rb", F.pmod(F.xxhash64("id"), F.lit(br)))
              .withColumn("lb", F.explode(F.sequence(F.lit(0), F.lit(bl - 1))))
-             .select("dim", "lb", "rb", F.lit(1).alias("side"), "id",
-                     no_item.alias("item"), no_score.alias("own"), "v"))
-    user_vecs = users.select(F.col("id").alias("user_id"), F.col("v").alias("uv"),
-                             F.col("dim").alias("udim"))
-    item_vecs = items.select(F.col("id").alias("item_id"), F.col("v").alias("iv"),
-                             F.col("dim").alias("idim"))
-    prow = (relevant.join(user_vecs, "user_id").join(item_vecs, "item_id")
-            .where(F.col("udim") == F.col("idim"))
-            .withColumn("own", vx.dot("uv", "iv"))
-            .withColumn("lb", F.pmod(F.xxhash64("user_id"), F.lit(bl)))
-            .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(br - 1))))
-            .select(F.col("idim").alias("dim"), "lb", "rb", F.lit(2).alias("side"),
-                    F.col("user_id").alias("id"), F.col("item_id").alias("item"), "own",
-                    F.lit(None).cast("array<double>").alias("v")))
-    groups = spread_groups(lrows.unionByName(rrows).unionByName(prow), bl * br)
-    counted = groups.groupBy("dim", "lb", "rb").applyInPandas(
-        _positions_fn, "user_id long, item_id long, beats long")
-    return counted.groupBy("user_id", "item_id").agg(
-        (F.sum("beats") + 1).cast("int").alias("pos"))
+             .select("dim", "lb", "rb", F.lit(1).alias("side"), "id", "v", F.lit(None).cast("array<long>").alias("items"),
+                     F.lit(None).cast("array<double>").alias("own")))
+    groups = spread_groups(lrows.unionByName(rrows), bl * br)
+    counted = groups.groupBy("dim", "lb", "rb").applyInPandas(_positions_fn, "user_id long, beats array<long>")
+    each = counted.select("user_id", F.posexplode("beats").alias("nth", "beats")).groupBy("user_id", "nth").agg(
+        (F.sum("beats") + 1).alias("pos"))
+    place = mine.select(F.col("id").alias("user_id"), F.posexplode("mine.item_id").alias("nth", "item_id"))
+    return place.join(each, ["user_id", "nth"]).select("user_id", "item_id", "pos")
 
 
 # ---------------------------------------------------------------- pair predictions
