@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -154,6 +155,7 @@ def identify_language(docs: DataFrame, training: Column, documents_per_language:
             score, best, size = np.zeros(n), np.zeros(n, np.int64), np.zeros(n)
             if names and spelled:
                 each = np.concatenate([read_words(spelled, model), [[len(w)] for w in spelled]], 1)
+                each *= pc.match_substring_regex(plain.dictionary, r"\p{L}").to_numpy(zero_copy_only=False)[:, None]  # not marks alone
                 codes = plain.indices.to_numpy()[split.codes]
                 some = split.lengths > 0
                 total = np.zeros((n, each.shape[1]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from orchard.llm import byte_language, queries, quality_votes, toxic_spans
 
-ODD = [(-1, None), (-2, ""), (-3, " 12 -- "), (-4, "x" * 100_000)]
+ODD = [(-1, None), (-2, ""), (-3, " 12 -- "), (-4, "x" * 100_000), (-5, "\u0301 \u0308\u0301")]
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +25,7 @@ def labels(spark, small):
 
 def test_languages_of_unseen_documents(spark, docs):
     found = {r.doc_id: r for r in byte_language.identify_language(docs, ~queries.in_fold(3, 1)).collect()}
-    assert [found[i].lang_pred for i in (-1, -2, -3)] == ["und"] * 3 and found[-4].lang_pred != "und"
+    assert [found[i].lang_pred for i in (-1, -2, -3, -5)] == ["und"] * 4 and found[-4].lang_pred != "und"
     unseen = docs.where(queries.in_fold(3, 1) & F.col("lang").isNotNull()).select("doc_id", "lang").collect()
     assert np.mean([found[i].lang_pred == lang for i, lang in unseen]) > 0.97
     nothing = byte_language.identify_language(docs.limit(5), F.lit(False)).collect()
@@ -87,6 +87,22 @@ def test_scores_of_unseen_documents(spark, docs, labels, label, operator):
     assert len(operator(docs, labels.limit(0), F.lit(True)).collect()) == len(found)
 
 
+def test_toxicity_without_two_kinds_of_texts_is_the_share_of_labels(spark):
+    docs = spark.createDataFrame([(i, "one and the same text") for i in range(100)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") == 7).cast("int").alias("toxic"))
+    assert {r.score for r in toxic_spans.score_toxicity(docs, labels, F.lit(True)).collect()} == {0.01}
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_quality_of_empty_texts_is_that_of_labelled_ones(spark, parts):
+    rows = [(i, f"word{i % 9} {'good' if i % 2 else 'bad'} text") for i in range(60)] + [(i, None if i % 2 else " ") for i in range(60, 70)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+    labels = spark.createDataFrame([(i, int(i % 2 if i < 60 else i == 60)) for i in range(68)], "doc_id long, quality int")
+    found = {r.doc_id: r.score for r in quality_votes.score_quality(docs, labels, F.lit(True)).collect()}
+    assert all(abs(found[i] - 1 / 8) < 1e-9 for i in range(60, 70))
+    assert all((found[i] > 0.5) == (i % 2 == 1) for i in range(60))
+
+
 def test_pipeline_stages_keep_columns_and_act(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet").limit(300)
     extra = [(-1, None, None, None, None), (-2, "12 34", None, None, 5), (5000, docs.first().text, "en", "copy", 1)]
