@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orchard.llm.labelled import letters, sample_by_class
+from orchard.llm.labelled import labelled_sample, letters
 from orchard.llm.words import in_slices, split_words
 
 REPEAT = "="  # the term of a word that equals the two before it
@@ -30,6 +30,7 @@ class Neighbours(NamedTuple):
     axes: np.ndarray     # [terms, latent dimensions]
     vectors: np.ndarray  # [labelled documents, latent dimensions], of length one
     votes: np.ndarray    # [labelled documents, 2]: weight of a vote by label
+    blank: float         # score of texts without any of the terms
 
 
 def shapes(words: pa.Array) -> pa.Array:
@@ -85,7 +86,7 @@ def vote(vectors: np.ndarray, model: Neighbours, nearest: int) -> np.ndarray:
         weight = np.maximum(np.take_along_axis(close, best, 1), 1e-6)
         votes = np.einsum("nk,nkl->nl", weight, model.votes[best])
         score[at:at + 1024] = votes[:, 1] / votes.sum(1)
-    return score
+    return np.where(vectors.any(1), score, model.blank)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, training: Column, documents_per_class: int = 1500,
@@ -96,12 +97,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, training: Column, document
     ``quality`` (0 or 1). Neighbours are about ``documents_per_class`` whole
     labelled texts of each class, a fixed bound; a vote counts as many
     documents as it stands for. Returns per row ``doc_id`` and ``score`` (0 to
-    1). Null and empty texts have a zero vector, equally far from all
-    neighbours. If a class has no labels, every score is that of the other.
+    1). Texts without any term, null and empty ones among them, have no
+    neighbours and get the share of good ones among such labelled texts, or
+    among all where there are none. If a class has no labels, every score is
+    that of the other, or 0 without any.
     """
-    known = docs.where(training).select("doc_id", "text").join(
-        labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
-    sample, counts = sample_by_class(known, "quality", documents_per_class)
+    sample, counts = labelled_sample(docs, labels, "quality", training, documents_per_class)
     sample = sample.persist()
     found = {r[0]: r[1] for r in sample.groupBy("quality").count().collect()}
     if len(found) < 2:
@@ -124,6 +125,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, training: Column, document
             yield pa.record_batch([batch.column("quality"), pa.array([x.tobytes() for x in rows], pa.binary())], ["quality", "x"])
 
     rows = sample.select("quality", "text").mapInArrow(describe, "quality int, x binary").toArrow()
+    rows = rows.sort_by([("x", "ascending"), ("quality", "ascending")])  # so that equal distances rank alike every time
     sample.unpersist()
     table = np.stack([np.frombuffer(x, np.float32) for x in rows.column("x").to_pylist()])
     label = rows.column("quality").to_numpy()
@@ -132,7 +134,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, training: Column, document
     latent = table @ axes
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     votes = np.eye(2)[label] * np.array([counts[k] / found[k] for k in (0, 1)])
-    model = Neighbours(terms, rarity, axes, latent, votes)
+    alike = votes[~table.any(1)] if not table.any(1).all() else votes
+    model = Neighbours(terms, rarity, axes, latent, votes, float(alike[:, 1].sum() / alike.sum()))
 
     def score(batches):
         for batch in in_slices(batches, "text"):
