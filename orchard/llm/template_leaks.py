@@ -149,11 +149,31 @@ def template_windows(rows: DataFrame, key: str, window: int, table: np.ndarray |
         read, f"{key} {kind}, hash long, nth long, word long, last long, slots array<long>, size long, exact boolean")
 
 
+def agreeing_parts(rows: np.ndarray, slots: np.ndarray, item_slots: np.ndarray) -> list[tuple[np.ndarray, set]]:
+    """Successive windows cut into parts in which equal values stay equal and others differ, with the pairs of values."""
+    def one_to_one(pairs: set) -> bool:
+        return len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs})
+
+    here, there = slots[rows], item_slots[rows]
+    every = set(zip(there[here != 0].tolist(), here[here != 0].tolist()))
+    if one_to_one(every):
+        return [(rows, every)]
+    parts: list[tuple[list[int], set]] = [([], set())]
+    for row in rows.tolist():
+        pairs = {(a, b) for a, b in zip(item_slots[row].tolist(), slots[row].tolist()) if b}
+        if one_to_one(pairs):
+            if not one_to_one(parts[-1][1] | pairs):
+                parts.append(([], set()))
+            parts[-1][0].append(row)
+            parts[-1][1].update(pairs)
+    return [(np.array(part), pairs) for part, pairs in parts if part]
+
+
 def best_passage(hits: dict[str, np.ndarray], windows: int, window: int, min_share: float, min_run: int) -> tuple | None:
     """Share, first and last word of the passage that holds most of an item's ``windows``; None if that is too little.
 
     ``hits`` are the windows that one document shares with one item. Those at
-    one alignment must agree in their slots. Words that the document adds or
+    one alignment are cut where a slot clashes with the ones before it. Words that the document adds or
     leaves out move the rest of the item to another alignment, so windows at
     alignments up to ``window`` words away are added if their slots agree too.
     """
@@ -161,10 +181,7 @@ def best_passage(hits: dict[str, np.ndarray], windows: int, window: int, min_sha
     order = np.lexsort((hits["nth"], shift))
     aligned = []
     for rows in np.split(order, np.flatnonzero(np.diff(shift[order])) + 1):
-        here, there = hits["slots"][rows], hits["item_slots"][rows]
-        pairs = set(zip(there[here != 0].tolist(), here[here != 0].tolist()))
-        if len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs}):
-            aligned.append((int(shift[rows[0]]), rows, pairs))
+        aligned += [(int(shift[rows[0]]), part, pairs) for part, pairs in agreeing_parts(rows, hits["slots"], hits["item_slots"])]
     shifts, best = [a[0] for a in aligned], None
     for at, rows, pairs in aligned:
         places = hits["item_nth"][rows]

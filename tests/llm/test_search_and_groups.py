@@ -101,6 +101,14 @@ def test_leaks_with_values_of_other_lengths_and_in_part(spark):
     assert leaks(spark, docs, [(1, item), (2, long)]) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 2)]
 
 
+def test_leaks_of_long_items_with_one_clashing_value(spark):
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(180)]
+    words[20::40] = ["5"] * len(words[20::40])
+    item = " ".join(words)  # made up, and repeats one number
+    words[100] = "7"
+    assert leaks(spark, [(1, " ".join(words))], [(1, item)]) == [(1, 1)]
+
+
 def test_leaks_of_short_items_and_of_items_full_of_values(spark):
     items = [(1, "What is the capital city of France?"), (2, "Compute 12 + 7 - 30 + 5 + 3 * 2 and 9 * 4."), (3, "What is 6 * 7?"),
              (4, "Put it in, s or t, min and in a box in time."), (5, "..."),
