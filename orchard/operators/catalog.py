@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orchard.session import checkpoint
+
 
 def latest_listing(movies: DataFrame) -> DataFrame:
     """One row per item_id: the listing with the largest updated_at."""
@@ -61,14 +63,14 @@ def current_titles(movies: DataFrame) -> DataFrame:
         "item_id", "title")
 
 
-def attach_titles(rows: DataFrame, titles: DataFrame, id_col: str = "item_id") -> DataFrame:
-    """``rows`` with the current ``title`` of their item; unlisted items get null.
+def look_up(few: DataFrame, listings: DataFrame) -> DataFrame:
+    """A few rows, as many as a driver could hold, with the listing of their ``item_id``; null where there is none.
 
-    ``titles`` is :func:`current_titles` (one row per item). A left join keeps
-    every input row; a missing id gives a null title instead of an error.
+    The listings are first filtered by those ids, so the catalog itself is neither shuffled nor broadcast.
     """
-    t = titles.select(F.col("item_id").alias(id_col), "title")
-    return rows.join(t, id_col, "left")
+    few = checkpoint(few)
+    found = listings.join(F.broadcast(few.select("item_id").distinct()), "item_id", "left_semi")
+    return few.join(F.broadcast(found), "item_id", "left")
 
 
 def join_spread(rows: DataFrame, table: DataFrame, key: str, by: str, how: str = "left", salts: int = 16) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators import clustering as cl
+from orchard.operators.catalog import look_up
 from orchard.operators.churn import split_part
 from orchard.plans.catalog import load_catalog
 from orchard.plans.recommend import factor_tables
@@ -46,10 +47,8 @@ def factor_segments(spark: SparkSession, data_dir: str, n: int = 20,
     assigned = cl.assign(items, _segments(spark, items))
     top = cl.exemplars(assigned, n)
     catalog = load_catalog(spark, data_dir).select("item_id", "title", "genres")
-    # n rows per segment at most on the exemplar side
-    return (F.broadcast(top).join(catalog, top["id"] == catalog["item_id"], "left")
-            .select(F.col("cluster").cast("int").alias("cluster"), "rank",
-                    top["id"].alias("item_id"), "title", "genres", "sq_dist"))
+    return look_up(top.withColumnRenamed("id", "item_id"), catalog).select(  # n rows per segment at most
+        F.col("cluster").cast("int").alias("cluster"), "rank", "item_id", "title", "genres", "sq_dist")
 
 
 def segment_profiles(spark: SparkSession, data_dir: str,
