@@ -83,7 +83,7 @@ def current_windows(windows: DataFrame, cuts: DataFrame) -> DataFrame:
             .select("member_id", "window_start", "n_lines", "items"))
 
 
-def cuts_of(first_new: DataFrame, windows: DataFrame, threshold_s: int) -> DataFrame:
+def cuts_of(first_new: DataFrame, windows: DataFrame, threshold_s: int = THRESHOLD_S) -> DataFrame:
     """member_id, cut_at: where each member's windows must be rebuilt from.
 
     ``first_new`` has each member's earliest new line as ``first_at``;
