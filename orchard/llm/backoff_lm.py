@@ -18,6 +18,8 @@ holds, and builds the part of the automaton that its own texts walk through.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -48,32 +50,71 @@ def ngrams(texts, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, np.stack(marked), np.stack(valid)
 
 
-def walk(starts: np.ndarray, seen: np.ndarray, arc: np.ndarray, fail: np.ndarray) -> np.ndarray:
-    """Sum of weights along each text. ``seen[n]``, ``arc[n]``, ``fail[n]``: whether the state of n words
-    before a token has an arc for it, that arc's weight, and the weight of the state's failure arc."""
-    order = len(seen)
-    longest = np.max(seen * np.arange(1, order + 1)[:, None], axis=0, initial=0)
+class Automaton(NamedTuple):
+    """One row per word sequence, which is both the arc of its last word and the state after it.
+
+    ``arc``: log10 probability of the last word after the words before it.
+    ``fail``: weight of the state's failure arc, which leads to ``shorter``,
+    the sequence without its first word (-1: the state without words).
+    ``seen``: whether training has the sequence; others have no arc.
+    """
+
+    arc: np.ndarray
+    fail: np.ndarray
+    shorter: np.ndarray
+    seen: np.ndarray
+
+
+def build_automaton(sequence: np.ndarray, count: np.ndarray, prior: float, corpus: tuple[int, ...]) -> Automaton:
+    """``sequence[n]``: the row of the n + 1 words that end at each token, or -1. ``count``: each row's
+    occurrences in training. ``corpus``: tokens, distinct tokens, those seen once, those seen twice."""
+    tokens, distinct, once, twice = corpus
+    discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
+    chance, shorter = np.ones(len(count)), np.full(len(count), -1)
+    for n, rows in enumerate(sequence):
+        at = np.full(len(count), -1)  # a token where each sequence of this length ends
+        at[rows[rows >= 0]] = np.flatnonzero(rows >= 0)
+        new = np.flatnonzero(at >= 0)
+        if n:
+            shorter[new] = sequence[n - 1][at[new]]
+            before = count[sequence[n - 1][at[new] - 1]]
+            chance[new] = (count[new] + prior * chance[shorter[new]]) / (before + prior)
+        elif tokens:
+            chance[new] = np.where(count[new] > 0, count[new] - discount, discount * distinct) / tokens
+    return Automaton(np.log10(chance), np.log10(prior / (count + prior)), shorter, count > 0)
+
+
+def walk(starts: np.ndarray, sequence: np.ndarray, model: Automaton) -> np.ndarray:
+    """Sum of the weights of all arcs that each text takes from left to right."""
+    order = len(sequence)
     sizes = np.diff(starts)
     runs = -(-sizes // RUN)
     text = np.repeat(np.arange(len(sizes)), runs)
     nth = np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs)
     first = starts[text] + nth * RUN
     held, steps = side_by_side(first, np.minimum(RUN, starts[text + 1] - first))
-    state = np.where(nth > 0, np.minimum(longest[first - 1], order - 1), 0)[held]
+    state, length = np.full(len(text), -1), np.zeros(len(text), np.int64)
+    for n in range(order - 1):  # a later run starts in the longest state that the words before it reach
+        rows = sequence[n][first - 1]
+        reached = (nth > 0) & (rows >= 0) & model.seen[rows]
+        state[reached], length[reached] = rows[reached], n + 1
+    state, length = state[held], length[held]
     total = np.zeros(len(text))
     for live, at in steps:
-        now = state[:live]
-        gain, taken = np.zeros(live), np.zeros(live, np.int64)
-        for n in range(order - 1, 0, -1):
-            here = now == n
-            found = here & seen[n][at]
-            gain += np.where(found, arc[n][at], np.where(here, fail[n][at], 0.0))
-            taken[found] = n + 1
-            now = np.where(found, -1, np.where(here, n - 1, now))
-        root = now == 0
-        gain += np.where(root, arc[0][at], 0.0)
-        state[:live] = np.minimum(np.where(root, seen[0][at], taken), order - 1)
-        total[:live] += gain
+        now, words, gain = state[:live], length[:live], total[:live]
+        waiting = np.ones(live, bool)
+        for n in range(order - 1, -1, -1):
+            here = waiting & (words == n)
+            arc = sequence[n][at]
+            known = here & model.seen[arc]
+            taken = known if n else here  # without words, one arc serves all unknown words
+            gain += np.where(taken, model.arc[arc], np.where(here, model.fail[now], 0.0))
+            words[:] = np.where(known, n + 1, np.where(here, max(0, n - 1), words))
+            now[:] = np.where(known, arc, np.where(here & (now >= 0), model.shorter[now], now))
+            waiting &= ~taken
+        full = words == order
+        now[:] = np.where(full, model.shorter[now], now)
+        words[full] = order - 1
     return np.bincount(text[held], weights=total, minlength=len(sizes))
 
 
@@ -104,25 +145,22 @@ def score_texts(docs: DataFrame, training: Column, order: int = 2, prior: float
         return [int(x) for x in (single.sum(), (single > 0).sum(), (single == 1).sum(), (single == 2).sum())]
 
     def read(table: pa.Table, totals: pa.Table) -> pa.Table:
-        n, v, once, twice = totals.column("corpus")[0].as_py()
+        corpus = totals.column("corpus")[0].as_py()
+        n, v = corpus[:2]
         starts, grams, valid = ngrams(table.column("text"), order)
-        count = np.zeros(grams.shape)
-        count[valid] = answers(totals)[sorted_groups(grams[valid])[1]]
-        discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
-        chance = np.where(count[0] > 0, count[0] - discount, discount * v) / n if n else np.ones(len(count[0]))
-        arc, fail = np.zeros(grams.shape), np.zeros(grams.shape)
-        arc[0] = np.log10(chance)
-        for k in range(1, order):
-            history = np.concatenate([[0.0], count[k - 1][:-1]]) * valid[k]
-            chance = (count[k] + prior * chance) / (history + prior)
-            arc[k], fail[k] = np.log10(chance), np.log10(prior / (history + prior))
+        sequence = np.full(grams.shape, -1)
+        sequence[valid] = sorted_groups(grams[valid])[1]
+        del grams, valid
+        count = answers(totals)
+        single = count[sequence[0]]
+        model = build_automaton(sequence, count, prior, corpus)
         sizes = np.diff(starts)
-        base = np.add.reduceat(np.log10(count[0] + 1), starts[:-1]) - sizes * np.log10(n + v + 1)
+        base = np.add.reduceat(np.log10(single + 1), starts[:-1]) - sizes * np.log10(n + v + 1)
         return pa.table({
             "doc_id": table.column("doc_id"), "training": table.column("training"), "n_tokens": pa.array(sizes),
-            "n_known": pa.array(np.add.reduceat((count[0] > 0).astype(np.int64), starts[:-1])),
+            "n_known": pa.array(np.add.reduceat((single > 0).astype(np.int64), starts[:-1])),
             "train_tokens": pa.array(np.full(len(sizes), n)), "base_score": pa.array(base),
-            "score": pa.array(walk(starts, count > 0, arc, fail))})
+            "score": pa.array(walk(starts, sequence, model))})
 
     totals = totals_by_key(blocks, n_blocks, keys_of, tally)
     corpus = totals.agg(F.array(*(F.coalesce(F.sum(F.col("tally")[i]), F.lit(0)) for i in range(4))).alias("corpus"))

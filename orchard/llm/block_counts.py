@@ -6,6 +6,8 @@ the text. Here documents are dealt into blocks of bounded size; a block asks
 for each of its distinct keys once, packed by key range, every range adds up
 the counts of all blocks, and the answers go back to the blocks in the order
 of the keys. A key held by a third of all documents costs one entry per block.
+Neighbours among sorted keys start with equal bits and most counts are small,
+so both travel compressed, about six bytes a key.
 As the corpus grows, a row holds fewer keys, at worst one, as a plain shuffle.
 """
 
@@ -24,6 +26,23 @@ from orchard.llm.words import one_array, sorted_groups
 BLOCK_BYTES = 12_000_000
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed: all first bytes, then all second bytes, and so on."""
+    planes = np.ascontiguousarray(numbers, dtype="<u8").view(np.uint8).reshape(-1, 8).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], size * 8, codec="zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+def pack_ascending(keys: np.ndarray) -> bytes:
+    """As ``pack``, but of each key only the bits in which it differs from the one before."""
+    return pack(np.concatenate([keys[:1], keys[1:] ^ keys[:-1]]))
+
+
 def deal_into_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """Add ``block``, a function of the row's content, and return the number of blocks."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -38,7 +57,7 @@ def totals_by_key(blocks: DataFrame, n_blocks: int,
 
     ``keys_of`` turns a block's rows into distinct ascending 64-bit keys and
     their counts in the block. The result has one row per (``block``,
-    ``range``) with ``totals``: 32-bit counts in key order. ``tally`` may derive
+    ``range``) with ``totals``: packed counts in key order. ``tally`` may derive
     figures from a range's distinct keys and their totals; the column of that
     name holds them in one row of each range, to be summed over all ranges.
     """
@@ -49,25 +68,24 @@ def totals_by_key(blocks: DataFrame, n_blocks: int,
         part = (keys >> np.uint64(64 - bits)).astype(np.int64)
         cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(keys) else np.zeros(0, int)
         ends = np.append(cuts[1:], len(keys))
-        counts = np.minimum(counts, 0xFFFFFFFF).astype(np.uint32)
         return pa.table({
             "block": pa.array([table.column("block")[0].as_py()] * len(cuts), pa.int64()),
             "range": pa.array(part[cuts], pa.int64()),
-            "keys": pa.array([keys[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
+            "keys": pa.array([pack_ascending(keys[a:b]) for a, b in zip(cuts, ends)], pa.binary()),
+            "counts": pa.array([pack(counts[a:b]) for a, b in zip(cuts, ends)], pa.binary()),
         })
 
     def add_up(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()])
+        parts = [np.bitwise_xor.accumulate(unpack(x)) for x in table.column("keys").to_pylist()]
+        counts = np.concatenate([unpack(x) for x in table.column("counts").to_pylist()])
         keys, place = sorted_groups(np.concatenate(parts))
         total = np.bincount(place, weights=counts, minlength=len(keys))
-        answer = np.minimum(total, 0xFFFFFFFF).astype(np.uint32)[place]
+        answer = total.astype(np.uint64)[place]
         figures = [tally(keys, total) if tally else None] + [None] * (len(parts) - 1)
         ends = np.cumsum([len(x) for x in parts])
         return pa.table({
             "block": table.column("block"), "range": table.column("range"),
-            "totals": pa.array([answer[b - len(x):b].tobytes() for x, b in zip(parts, ends)], pa.binary()),
+            "totals": pa.array([pack(answer[b - len(x):b]) for x, b in zip(parts, ends)], pa.binary()),
             "tally": pa.array(figures, pa.list_(pa.int64())),
         })
 
@@ -78,5 +96,5 @@ def totals_by_key(blocks: DataFrame, n_blocks: int,
 def answers(totals: pa.Table) -> np.ndarray:
     """One block's rows of ``totals_by_key`` as counts in ascending key order."""
     rows = totals.sort_by("range") if totals.num_rows else totals
-    found = [np.frombuffer(x, np.uint32) for x in one_array(rows.column("totals")).to_pylist()]
-    return np.concatenate([np.zeros(0, np.uint32), *found]).astype(np.int64)
+    found = [unpack(x) for x in one_array(rows.column("totals")).to_pylist()]
+    return np.concatenate([np.zeros(0, np.uint64), *found]).astype(np.int64)
