@@ -35,7 +35,8 @@ RUN = 2048  # long texts are read in runs of so many tokens, each from the state
 
 def ngrams(texts, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts of the texts' tokens (words, then an end), and for n = 1..order the hash and validity of
-    the n-gram that ends at each token. The two lowest bits of a hash hold n - 1."""
+    the n-gram that ends at each token. The two lowest bits of a hash hold n - 1; sequences of several words
+    keep 58 bits of theirs, so that each takes less room on its way between blocks."""
     words = split_words(texts, lower="ascii")
     starts = words.starts + np.arange(len(words.starts))
     token = np.full(starts[-1], END)
@@ -46,7 +47,7 @@ def ngrams(texts, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for n in range(1, order):
         grams.append(np.concatenate([token[:1], grams[-1][:-1] * STEP + token[1:]]))
         valid.append(place >= n)
-    marked = [(g & ~np.uint64(3)) | np.uint64(n) for n, g in enumerate(grams)]
+    marked = [(g & ~np.uint64(63 if n else 3)) | np.uint64(n) for n, g in enumerate(grams)]
     return starts, np.stack(marked), np.stack(valid)
 
 
