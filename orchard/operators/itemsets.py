@@ -18,9 +18,11 @@ import re
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orchard.operators.catalog import join_spread
+
 
 def split_basket(line: Column | str, sep: str = " ") -> Column:
     """A text line as a sorted set of codes; empty tokens are dropped."""
@@ -63,6 +65,23 @@ def itemset_label(items: Column | str) -> Column:
     return F.concat(F.lit("["), F.array_join(c, ","), F.lit("]"))
 
 
+def suggestions(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """What each basket lacks according to the rules, best first: line_no, rank, item, confidence.
+
+    ``baskets``: line_no, items (a set). A rule applies where the basket holds
+    its whole antecedent but not its consequent; an item counts with the highest
+    confidence among its rules. A rule meets only baskets that hold the first
+    item of its antecedent; baskets with a common item are dealt over several tasks.
+    """
+    first = rules.select(F.col("antecedent")[0].alias("has"), "antecedent", "consequent", "confidence")
+    held = baskets.select("line_no", "items", F.explode("items").alias("has"))
+    applies = (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("consequent"))
+    best = (join_spread(held, first, "has", by="line_no", how="inner").where(applies)
+            .groupBy("line_no", F.col("consequent").alias("item")).agg(F.max("confidence").alias("confidence")))
+    rank = F.row_number().over(Window.partitionBy("line_no").orderBy(F.col("confidence").desc(), "item"))
+    return best.select("line_no", rank.cast("int").alias("rank"), "item", "confidence")
+
+
 def association_rules(sets: DataFrame, n_baskets: int) -> DataFrame:
     """One rule per item of every frequent set of two or more: the other items imply that one.
 

@@ -87,8 +87,11 @@ def _n_blocks(vecs: DataFrame, block_rows: int) -> int:
     return max(1, math.ceil(n / block_rows), spread)
 
 
-def _paired_blocks(left: DataFrame, right: DataFrame, block_rows: int) -> DataFrame:
-    """Rows of both sides keyed by (dim, lb, rb), one group per block pair."""
+def _paired_blocks(left: DataFrame, right: DataFrame, block_rows: int, without: DataFrame | None = None) -> DataFrame:
+    """Rows of both sides keyed by (dim, lb, rb), one group per block pair.
+
+    ``without`` (user_id, item_id, dim) adds pairs of ids, each to the one group that holds both.
+    """
     bl, br = _n_blocks(left, block_rows), _n_blocks(right, block_rows)
     lrows = (left.withColumn("lb", F.pmod(F.xxhash64("id"), F.lit(bl)))
              .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(br - 1))))
@@ -97,7 +100,13 @@ def _paired_blocks(left: DataFrame, right: DataFrame, block_rows: int) -> DataFr
              .withColumn("lb", F.explode(F.sequence(F.lit(0), F.lit(bl - 1))))
              .withColumn("side", F.lit(1)))
     cols = ["dim", "lb", "rb", "side", "id", "v"]
-    return spread_groups(lrows.select(*cols).unionByName(rrows.select(*cols)), bl * br)
+    rows = lrows.select(*cols).unionByName(rrows.select(*cols))
+    if without is not None:
+        pairs = without.select("dim", F.pmod(F.xxhash64("user_id"), F.lit(bl)).alias("lb"),
+                               F.pmod(F.xxhash64("item_id"), F.lit(br)).alias("rb"), F.lit(2).alias("side"),
+                               F.col("user_id").alias("id"), F.col("item_id").alias("other"))
+        rows = rows.unionByName(pairs, allowMissingColumns=True)
+    return spread_groups(rows, bl * br)
 
 
 def _split(pdf: pd.DataFrame):
@@ -129,6 +138,54 @@ def all_pair_scores(left: DataFrame, right: DataFrame,
         _all_scores, "user_id long, item_id long, score double")
 
 
+def _parted_scores(probes: list[tuple[int, np.ndarray]]):
+    """All scores of a block pair, with the number of probes that stand ahead of each in the user's ranking."""
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = _all_scores(pdf)
+        part = np.zeros(len(out), np.int64)
+        if len(out):
+            _, users, items, _ = _split(pdf)
+            own, ids = out["score"].to_numpy(), out["item_id"].to_numpy()
+            for probe, v in probes:
+                if len(v) == users.shape[1]:
+                    # summed row by row: a matrix product may round a user's score otherwise in another block
+                    cut = np.repeat(np.einsum("ij,j->i", users, v), len(items))
+                    part += (cut > own) | ((cut == own) & (probe < ids))
+        return out.assign(part=part)
+    return score
+
+
+def full_rankings(left: DataFrame, right: DataFrame, rows_per_task: int = 2_000_000,
+                  block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """user_id, rank (long), item_id, score: each left row's ranking of all right rows, ties by item id.
+
+    Where the right side has more than ``rows_per_task`` rows, one probe for
+    each further so many cuts every ranking into parts. Tasks sort parts, and a
+    part's places start after the sizes of the parts ahead of it.
+    """
+    order = [F.col("score").desc(), F.col("item_id")]
+    probes = [(r["id"], np.array(r["v"])) for r in right.orderBy(F.xxhash64("id"), "id").limit(
+        max(0, math.ceil(right.count() / rows_per_task) - 1)).collect()]
+    if not probes:
+        rank = F.row_number().over(Window.partitionBy("user_id").orderBy(*order))
+        return all_pair_scores(left, right, block_rows).select("user_id", rank.cast("long").alias("rank"), "item_id", "score")
+    scores = checkpoint(_paired_blocks(left, right, block_rows).groupBy("dim", "lb", "rb").applyInPandas(
+        _parted_scores(probes), "user_id long, item_id long, score double, part long"))
+    ahead = Window.partitionBy("user_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = scores.groupBy("user_id", "part").count().select(
+        "user_id", "part", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("ahead"))
+    rank = F.row_number().over(Window.partitionBy("user_id", "part").orderBy(*order))
+    return scores.withColumn("nth", rank).join(sizes, ["user_id", "part"]).select(
+        "user_id", (F.col("ahead") + F.col("nth")).alias("rank"), "item_id", "score")
+
+
+def _places(ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted id stands in ``ids``, and whether it does."""
+    order = np.argsort(ids)
+    at = order[np.minimum(np.searchsorted(ids, wanted, sorter=order), len(ids) - 1)]
+    return at, ids[at] == wanted
+
+
 def _top_k_fn(k: int, exclude_self: bool, score_name: str):
     def top(pdf: pd.DataFrame) -> pd.DataFrame:
         parts = _split(pdf)
@@ -139,6 +196,11 @@ def _top_k_fn(k: int, exclude_self: bool, score_name: str):
         keep = np.ones_like(s, dtype=bool)
         if exclude_self:
             keep = lid[:, None] != rid[None, :]
+        if "other" in pdf:
+            pairs = pdf[pdf["side"] == 2]
+            row, has_row = _places(lid, pairs["id"].to_numpy(dtype=np.int64))
+            col, has_col = _places(rid, pairs["other"].to_numpy(dtype=np.int64))
+            keep[row[has_row & has_col], col[has_row & has_col]] = False
         # missing scores come last; one partial sort finds each row's k-th best, ties included
         key = np.where(keep & ~np.isnan(s), s, -np.inf)
         last = min(k, len(rid)) - 1
@@ -155,13 +217,14 @@ def _top_k_fn(k: int, exclude_self: bool, score_name: str):
 
 
 def top_k_pairs(left: DataFrame, right: DataFrame, k: int, exclude_self: bool = False,
-                score_name: str = "score", block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """user_id, rank, item_id, score: each left row's k best right rows.
+                score_name: str = "score", block_rows: int = BLOCK_ROWS, without: DataFrame | None = None) -> DataFrame:
+    """user_id, rank, item_id, score: each left row's k best right rows, but for the pairs in ``without``
+    (user_id, item_id, dim: the length of their vectors; ids of the same types as in the tables).
 
     Ties go to the smaller item id; NaN scores (zero-norm cosines) come last
     and are returned as null.
     """
-    pairs = _paired_blocks(left, right, block_rows)
+    pairs = _paired_blocks(left, right, block_rows, without)
     cands = pairs.groupBy("dim", "lb", "rb").applyInPandas(
         _top_k_fn(k, exclude_self, score_name),
         f"user_id long, item_id long, {score_name} double")

@@ -249,6 +249,25 @@ def basket_size_profile(spark: SparkSession, data_dir: str, threshold_s: int = T
 
 def basket_association_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Rules "baskets with these items also hold that one" from every frequent itemset."""
-    baskets = basket_file(spark, data_dir)
+    return mined_rules(basket_file(spark, data_dir), min_support)
+
+
+def mined_rules(baskets: DataFrame, min_support: float) -> DataFrame:
+    """Rules of all frequent itemsets of ``baskets`` (items)."""
     sets = checkpoint(itemsets.frequent_itemsets(baskets, "items", min_support))
     return itemsets.association_rules(sets, baskets.count())
+
+
+BASKET_SUGGESTIONS_SQL = f"""
+WITH rules AS ({ASSOCIATION_RULES_SQL}),
+b AS (SELECT line_no, list_distinct(list_filter(string_split(line, ' '), lambda x: x <> '')) AS items FROM basket_lines),
+s AS (SELECT line_no, consequent AS item, max(confidence) AS confidence FROM b, rules
+      WHERE list_has_all(items, antecedent) AND NOT list_contains(items, consequent) GROUP BY line_no, consequent)
+SELECT line_no, CAST(row_number() OVER (PARTITION BY line_no ORDER BY confidence DESC, item) AS INTEGER) AS rank,
+       item, confidence FROM s"""
+
+
+def basket_suggestions(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """For every basket of the basket file, the items that its rules suggest and it lacks, best first."""
+    baskets = basket_file(spark, data_dir)
+    return itemsets.suggestions(baskets, mined_rules(baskets, min_support))

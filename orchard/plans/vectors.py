@@ -203,12 +203,9 @@ def score_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_catalog_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's full ranking; the per-user sort spills when a catalog is large."""
-    from pyspark.sql import Window
-    scores = score_all_pairs(spark, data_dir)
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "item_id")
-    return scores.select("user_id", F.row_number().over(w).cast("int").alias("rank"),
-                         "item_id", "score")
+    """Every user's full ranking; several tasks share the ranking of a very large catalog."""
+    vecs = load_vectors(spark, data_dir)
+    return sc.full_rankings(vecs, vecs).withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_k_per_user(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
