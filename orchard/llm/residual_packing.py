@@ -28,9 +28,7 @@ from orchard.session import checkpoint
 #: How byte-level vocabularies of this family cut text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"  # where a text spells it, it is one token, numbered after all ranks
-PER_TASK = 50_000  # pieces that one task of the first round packs
-HANDED_ON = 2_000  # sequences that a task leaves to the next round at most
-MERGED = 16  # tasks whose leftovers meet in one task of the next round
+PER_TASK = 50_000  # pieces that one task packs
 
 
 @lru_cache(1)
@@ -87,7 +85,8 @@ def cut_into_pieces(docs: DataFrame, ranks: bytes, size: int, end_id: int = 0) -
         read, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, size: int = 2048, nearly_full: float = 0.995) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: bytes, size: int = 2048, nearly_full: float = 0.995,
+                   per_task: int = PER_TASK) -> DataFrame:
     """Pack whole texts into as few sequences of at most ``size`` tokens as the rounds find.
 
     Takes ``doc_id`` and ``text``; ``ranks`` is the content of a byte-level
@@ -95,6 +94,10 @@ def pack_documents(docs: DataFrame, ranks: bytes, size: int = 2048, nearly_full:
     ``ids_crc32`` (of little-endian 32-bit ids), ``sequence_id`` and
     ``offset``. Null and empty texts are one token, the end mark; repeated
     rows are packed once each. An empty table gives an empty result.
+
+    A task packs about ``per_task`` pieces. Sequences that are not
+    ``nearly_full`` are dealt anew to fewer tasks and packed as items, until
+    one task holds them all or a round joins less than a twentieth of them.
     """
     pieces = cut_into_pieces(docs, ranks, size)
     members = F.array(F.struct(*pieces.columns)).alias("members")
@@ -114,7 +117,6 @@ def pack_documents(docs: DataFrame, ranks: bytes, size: int = 2048, nearly_full:
             lists = one_array(table.column("members")).take(pa.array(order))
             held = np.bincount(bins, weights=one_array(table.column("members")).value_lengths().to_numpy()).astype(np.int64)
             done = (total >= nearly_full * size) | last
-            done[np.argsort(total, kind="stable")[HANDED_ON:]] = True
             joined = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(held)]), pa.int32()), lists.flatten())
             for at in range(0, len(total), 10_000):
                 yield pa.record_batch([pa.array(total[at:at + 10_000]), pa.array(done[at:at + 10_000]),
@@ -123,15 +125,19 @@ def pack_documents(docs: DataFrame, ranks: bytes, size: int = 2048, nearly_full:
 
     finished = open_bins.where(F.col("load") == size)
     open_bins = open_bins.where(F.col("load") < size)
-    tasks = max(1, math.ceil(open_bins.count() / PER_TASK))
-    while True:
+    left = pieces_left = open_bins.count()
+    rounds = 0
+    while left:
+        tasks, before, rounds = math.ceil(pieces_left / per_task), left, rounds + 1
         first = F.col("members")[0]
-        packed = checkpoint(open_bins.repartition(tasks, F.xxhash64(first["doc_id"], first["piece"]))
+        # the round's number makes other sequences meet each time
+        packed = checkpoint(open_bins.repartition(tasks, F.xxhash64(first["doc_id"], first["piece"], F.lit(rounds)))
                             .mapInArrow(pack(tasks == 1), schema))
-        finished = finished.unionByName(packed.where("done"))
-        if tasks == 1:
+        finished, open_bins = finished.unionByName(packed.where("done")), packed.where("not done")
+        left, pieces_left = open_bins.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("members")), F.lit(0))).first()
+        if left > 0.95 * before:
             break
-        open_bins, tasks = packed.where("not done"), math.ceil(tasks / MERGED)
+    finished = finished.unionByName(open_bins)
 
     def lay_out(batches):
         for batch in batches:

@@ -146,6 +146,16 @@ def test_best_fit_prefers_the_fullest_bin():
     assert best_fit(np.array([7, 8, 2]), 10).tolist()[1:] == [0, 0]
 
 
+def test_packing_in_many_tasks_needs_hardly_more_sequences(spark, tiny):
+    docs = spark.read.parquet(f"{tiny}/documents.parquet").select("doc_id", "text")
+    one, many = (pack_documents(docs, byte_ranks(), 512, per_task=n).select("doc_id", "piece", "length", "sequence_id").toPandas()
+                 for n in (10**6, 60))
+    assert len(many) == len(one) > 8 * 60 and not many.duplicated(["doc_id", "piece"]).any()
+    assert many.groupby("sequence_id")["length"].sum().max() <= 512
+    assert many["sequence_id"].nunique() <= 1.02 * one["sequence_id"].nunique()
+    assert pack_documents(docs.limit(0), byte_ranks()).collect() == []
+
+
 def test_packing_round_trip(spark, tiny):
     from tokenizers import Tokenizer
 
