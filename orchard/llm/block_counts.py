@@ -27,15 +27,19 @@ BLOCK_BYTES = 12_000_000
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """64-bit numbers, compressed: all first bytes, then all second bytes, and so on."""
+    """64-bit numbers, compressed: all first bytes, then all second bytes, and so on, each after its packed size."""
     planes = np.ascontiguousarray(numbers, dtype="<u8").view(np.uint8).reshape(-1, 8).T
-    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+    packed = [pa.compress(plane.tobytes(), codec="zstd", asbytes=True) for plane in planes]
+    return np.array([len(numbers), *map(len, packed)], "<u8").tobytes() + b"".join(packed)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    size = int.from_bytes(packed[:8], "little")
-    planes = np.frombuffer(pa.decompress(packed[8:], size * 8, codec="zstd"), np.uint8).reshape(8, size)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+    size, *lengths = np.frombuffer(packed, "<u8", 9).tolist()
+    numbers, at = np.empty((size, 8), np.uint8), 72
+    for n, length in enumerate(lengths):
+        numbers[:, n] = np.frombuffer(pa.decompress(packed[at:at + length], size, codec="zstd"), np.uint8)
+        at += length
+    return numbers.view("<u8").ravel()
 
 
 def pack_ascending(keys: np.ndarray) -> bytes:
