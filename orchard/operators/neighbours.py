@@ -3,9 +3,8 @@
 Unit vectors are clustered with ``pyspark.ml`` k-means into about sqrt(N)
 cells, trained on all of them. Every vector is stored in its nearest
 cell and probes its ``n_probe`` nearest cells; candidates are the members of
-the probed cells, scored exactly with the blocked NumPy kernel of
-:mod:`orchard.operators.scoring`: one group per (cell, query block) holds the
-cell's members and a bounded block of the queries probing it. Cell
+the probed cells, scored exactly. A task holds a block of queries and reads the
+cells one after another, so no vector is copied for the cells that it probes. Cell
 assignment is a NumPy product of each Arrow batch with the centroid matrix
 (sqrt(N) x dim values, broadcast once). Work is about N x n_probe x N / cells
 dot products instead of N^2, and a candidate list never spans more than
@@ -119,25 +118,11 @@ def calibrate_probes(index: CellIndex, queries: DataFrame, n_queries: int, k: in
     return int(hist[-1][0])
 
 
-def search_index(index: CellIndex, queries: DataFrame, n_queries: int, k: int, n_probe: int,
-                 block_rows: int = 2048) -> DataFrame:
-    """user_id (the query), item_id, cosine: each cell block's k best for the unit vectors (id, v, dim) that probe it."""
-    from orchard.operators.scoring import _top_k_fn, spread_groups
-    n_cells = index.centres.shape[0]
-    n_probe = min(max(n_probe, 1), n_cells)
-    # members and queries of a cell meet in blocks, however many a cell holds
-    n_qb = max(1, math.ceil(n_queries * n_probe / n_cells / block_rows))
-    n_mb = max(1, math.ceil(index.size / n_cells / block_rows))
-    asking = (place(queries, index.centres, n_probe)
-              .select("dim", F.explode("cells").alias("cell"), "id", "v",
-                      F.pmod(F.xxhash64("id"), F.lit(n_qb)).alias("rb"), F.lit(0).alias("side"))
-              .withColumn("mb", F.explode(F.sequence(F.lit(0), F.lit(n_mb - 1)))))
-    members = (index.homes.select("dim", F.col("home").alias("cell"), "id", "v",
-                                  F.pmod(F.xxhash64("id"), F.lit(n_mb)).cast("int").alias("mb"), F.lit(1).alias("side"))
-               .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
-    both = asking.unionByName(members).withColumn("lb", F.col("cell") * n_mb + F.col("mb")).drop("cell", "mb")
-    return spread_groups(both, n_cells * n_mb * n_qb).groupBy("dim", "lb", "rb").applyInPandas(
-        _top_k_fn(k, True, "cosine"), "user_id long, item_id long, cosine double")
+def search_index(index: CellIndex, queries: DataFrame, k: int, n_probe: int, block_rows: int = 2048) -> DataFrame:
+    """user_id (the query), item_id, cosine: at least the k best in the probed cells for the unit vectors (id, v, dim)."""
+    from orchard.operators.scoring import best_of_blocks
+    asking = place(queries, index.centres, min(max(n_probe, 1), index.centres.shape[0]))
+    return best_of_blocks(asking, index.homes, k, True, "cosine", block_rows, near="home")
 
 
 def _without_direction(vecs: DataFrame, k: int, n_units: int) -> DataFrame:
@@ -164,7 +149,7 @@ def approx_top_k(vecs: DataFrame, k: int = 10, probes: int | None = None, seed:
     if n > 1:
         index = build_index(units, k, seed)
         n_probe = probes or calibrate_probes(index, units, n, k, target, sample, seed)
-        pairs = pairs.unionByName(search_index(index, units, n, k, n_probe, block_rows))
+        pairs = pairs.unionByName(search_index(index, units, k, n_probe, block_rows))
     w = Window.partitionBy("user_id").orderBy(F.col("cosine").desc_nulls_last(), "item_id")
     return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(F.col("user_id").alias("vec_id"), F.col("rank").cast("int"),
@@ -201,7 +186,7 @@ def nearest_unseen(asked: DataFrame, seen: DataFrame, vecs: DataFrame, k: int =
             break
         every = length == index.size - 1
         n_probe = index.centres.shape[0] if every else calibrate_probes(index, queries, n_queries, length, target, sample, seed)
-        near = search_index(index, queries, n_queries, length, n_probe)
+        near = search_index(index, queries, length, n_probe)
         near = near.withColumn("cosine", F.round("cosine", 12)).withColumn(  # equal vectors may differ in their last digits
             "rank", F.row_number().over(best)).where(F.col("rank") <= length)
         near = near.select(F.col("user_id").alias("liked_item_id"), "item_id", "cosine")
