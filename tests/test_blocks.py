@@ -21,3 +21,14 @@ def copies(df) -> bool:
 def test_index_search_needs_no_copies(table):
     index = neighbours.build_index(neighbours.unit_vectors(table), 3)
     assert not copies(neighbours.search_index(index, index.homes.select("id", "v", "dim"), 3, 2, block_rows=10))
+
+
+def test_many_missing_and_equal_scores(spark):
+    nan = float("nan")
+    rows = [(i, [nan, nan] if i % 3 == 0 else [1.0, 0.0], 2) for i in range(60)]
+    vecs = spark.createDataFrame(rows, "id long, v array<double>, dim int")
+    got = {}
+    for r in scoring.top_k_pairs(vecs, vecs, 5, exclude_self=True, block_rows=7).orderBy("rank").collect():
+        got.setdefault(r.user_id, []).append((r.item_id, r.score))
+    assert got[0] == [(i, None) for i in (1, 2, 3, 4, 5)]
+    assert got[1] == [(i, 1.0) for i in (2, 4, 5, 7, 8)]
