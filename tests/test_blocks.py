@@ -18,6 +18,10 @@ def copies(df) -> bool:
     return "explode(" in df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_best_partners_need_no_copies(table):
+    assert not copies(scoring.top_k_pairs(table, table, 3, block_rows=10))
+
+
 def test_index_search_needs_no_copies(table):
     index = neighbours.build_index(neighbours.unit_vectors(table), 3)
     assert not copies(neighbours.search_index(index, index.homes.select("id", "v", "dim"), 3, 2, block_rows=10))
