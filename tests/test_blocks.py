@@ -22,6 +22,11 @@ def test_best_partners_need_no_copies(table):
     assert not copies(scoring.top_k_pairs(table, table, 3, block_rows=10))
 
 
+def test_places_need_no_copies(table):
+    pairs = table.select(F.col("id").alias("user_id"), (119 - F.col("id")).alias("item_id"))
+    assert not copies(scoring.relevant_positions(table, table, pairs, block_rows=10))
+
+
 def test_index_search_needs_no_copies(table):
     index = neighbours.build_index(neighbours.unit_vectors(table), 3)
     assert not copies(neighbours.search_index(index, index.homes.select("id", "v", "dim"), 3, 2, block_rows=10))
