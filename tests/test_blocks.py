@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orchard.operators import neighbours, scoring
+from orchard.operators import blocks, neighbours, scoring
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +41,15 @@ def test_many_missing_and_equal_scores(spark):
         got.setdefault(r.user_id, []).append((r.item_id, r.score))
     assert got[0] == [(i, None) for i in (1, 2, 3, 4, 5)]
     assert got[1] == [(i, 1.0) for i in (2, 4, 5, 7, 8)]
+
+
+def test_a_repeated_id_is_not_its_own_neighbour(table):
+    got = scoring.top_k_pairs(table.union(table), table.union(table), 5, exclude_self=True, block_rows=50)
+    assert got.count() == 600 and got.where("user_id = item_id").count() == 0
+
+
+def test_best_partners_come_from_every_part(table, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCKS_PER_PART", 2)
+    v = np.array([r.v for r in table.orderBy("id").collect()])
+    got = {(r.user_id, r.rank): r.item_id for r in scoring.top_k_pairs(table, table, 4, block_rows=10).collect()}
+    assert got == {(u, n + 1): i for u, s in enumerate(v @ v.T) for n, i in enumerate(np.argsort(-s)[:4])}
