@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
-from orchard.operators import blocks, neighbours, scoring
+from orchard.operators import blocks, factorization, neighbours, scoring
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +54,20 @@ def test_best_partners_come_from_every_part(table, monkeypatch):
     v = np.array([r.v for r in table.orderBy("id").collect()])
     got = {(r.user_id, r.rank): r.item_id for r in scoring.top_k_pairs(table, table, 4, block_rows=10).collect()}
     assert got == {(u, n + 1): i for u, s in enumerate(v @ v.T) for n, i in enumerate(np.argsort(-s)[:4])}
+
+
+def test_places_count_every_part(table, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCKS_PER_PART", 2)
+    v = np.array([r.v for r in table.orderBy("id").collect()])
+    pairs = table.select(F.col("id").alias("user_id"), F.explode(F.array(F.lit(3).cast("long"), F.lit(77).cast("long"))).alias("item_id"))
+    got = {(r.user_id, r.item_id): r.pos for r in scoring.relevant_positions(table, table, pairs, block_rows=10).collect()}
+    assert got == {(u, i): (s > s[i]).sum() + 1 for u, s in enumerate(v @ v.T) for i in (3, 77)}
+
+
+def test_a_fit_saves_factors_on_its_way(spark, monkeypatch):
+    """Exchanges of earlier iterations can then be deleted, so that several fits don't fill the disk."""
+    given = {}
+    monkeypatch.setattr(factorization, "ALS", lambda **options: given.update(options) or ALS(**options))
+    ratings = spark.createDataFrame([(u, i, float(1 + (u + i) % 5)) for u in range(6) for i in range(5)], "user_id long, item_id long, rating double")
+    factorization.fit(ratings, rank=2, max_iter=4)
+    assert 0 < given["checkpointInterval"] < given["maxIter"]
