@@ -283,18 +283,21 @@ def predict_rating(spark: SparkSession, data_dir: str, user_id: int = 1, item_id
     return sc.predict_rating(vecs, vecs, user_id, item_id)
 
 
-def saved_item_factors(spark: SparkSession, data_dir: str, length: int = 50) -> DataFrame:
-    """item_id and v of every saved item vector that holds exactly ``length`` finite numbers."""
+def saved_item_factors(spark: SparkSession, data_dir: str, length: int = 50, as_stored: bool = False) -> DataFrame:
+    """item_id and v of every saved item vector that holds exactly ``length`` finite numbers.
+
+    They are widened to double, or left ``as_stored``, which is half as much to send.
+    """
     finite = ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return (tables.read_table(spark, data_dir, "item_factors", ["item_id", "features"])
-            .select("item_id", F.col("features").cast("array<double>").alias("v"))
+            .select("item_id", (F.col("features") if as_stored else F.col("features").cast("array<double>")).alias("v"))
             .where((F.size("v") == length) & finite))
 
 
 def fold_in_user_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None, length: int = 50) -> DataFrame:
     """Write every user's factors for their current ratings and the saved item factors, without a refit."""
     out = out_dir or scratch_path(spark, "user_factors")
-    fold_in(load_clean_ratings(spark, data_dir), saved_item_factors(spark, data_dir, length), length).write.mode(
+    fold_in(load_clean_ratings(spark, data_dir), saved_item_factors(spark, data_dir, length, as_stored=True), length).write.mode(
         "overwrite").parquet(f"{out}/user_factors")
     return spark.read.parquet(f"{out}/user_factors")
 

@@ -6,6 +6,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from orchard.operators import blocks, factorization, neighbours, scoring
+from orchard.plans import vectors
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +72,7 @@ def test_a_fit_saves_factors_on_its_way(spark, monkeypatch):
     ratings = spark.createDataFrame([(u, i, float(1 + (u + i) % 5)) for u in range(6) for i in range(5)], "user_id long, item_id long, rating double")
     factorization.fit(ratings, rank=2, max_iter=4)
     assert 0 < given["checkpointInterval"] < given["maxIter"]
+
+
+def test_fold_in_sends_vectors_as_stored(spark, tiny):
+    assert dict(vectors.saved_item_factors(spark, tiny, as_stored=True).dtypes)["v"] == "array<float>"
