@@ -76,3 +76,11 @@ def test_a_fit_saves_factors_on_its_way(spark, monkeypatch):
 
 def test_fold_in_sends_vectors_as_stored(spark, tiny):
     assert dict(vectors.saved_item_factors(spark, tiny, as_stored=True).dtypes)["v"] == "array<float>"
+
+
+def test_places_come_with_scores(table):
+    """Errors are then measured on them, without sending a vector with every rating."""
+    v = np.array([r.v for r in table.orderBy("id").collect()])
+    pairs = table.select(F.col("id").alias("user_id"), (119 - F.col("id")).alias("item_id"))
+    got = {r.user_id: r.prediction for r in scoring.relevant_positions(table, table, pairs, block_rows=10).collect()}
+    assert got == pytest.approx({u: v[u] @ v[119 - u] for u in range(120)})
