@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from orchard.operators import scoring
+from orchard.operators import blocks, scoring
 from tests.test_blocks import copies
 
 
@@ -22,3 +22,13 @@ def test_all_scores_need_no_copies(table):
     assert not copies(scores) and not exchanges(scores)
     v = np.array([r.v for r in table.orderBy("id").collect()])
     assert {(r.user_id, r.item_id): r.score for r in scores.collect()} == {(a, b): s for (a, b), s in np.ndenumerate(v @ v.T)}
+
+
+def test_rankings_are_not_shuffled(table, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCKS_PER_PART", 2)
+    monkeypatch.setattr(scoring, "SCORES_HELD", 900)
+    ranked = scoring.full_rankings(table, table, block_rows=10)
+    assert not copies(ranked) and not exchanges(ranked)
+    v = np.array([r.v for r in table.orderBy("id").collect()])
+    want = {(u, n): i for u, s in enumerate(v @ v.T) for n, i in enumerate(np.lexsort((np.arange(90), -s)), 1)}
+    assert {(r.user_id, r.rank): r.item_id for r in ranked.collect()} == want
