@@ -73,13 +73,17 @@ def look_up(few: DataFrame, listings: DataFrame) -> DataFrame:
     return few.join(F.broadcast(found), "item_id", "left")
 
 
-def join_spread(rows: DataFrame, table: DataFrame, key: str, by: str, how: str = "left", salts: int = 16) -> DataFrame:
+def join_spread(rows: DataFrame, table: DataFrame, key: str, by: str, how: str = "left", salts: int = 16,
+                tasks: int | None = None) -> DataFrame:
     """Join a table with few rows per ``key`` so that a hot key is dealt over ``salts`` tasks.
 
     Rows are split by a hash of the column ``by``; the table is repeated once
     per part. Adaptive execution splits hot partitions only where nothing stands
     between the join and its exchange, which does not hold after an aggregate.
+    Very many rows can be given more ``tasks`` than the session's exchanges have.
     """
     parted = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(salts)).cast("int"))
+    if tasks:
+        parted = parted.repartition(tasks, key, "_salt")
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return parted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from orchard.operators.metrics import regression_metrics
 from orchard.session import scratch_path
 from orchard.sources import tables
 
+#: Tables with more ratings for each partition of an exchange get more partitions, so that a task's memory stays the same.
+RATINGS_PER_TASK = 1_000_000
+
 # ---------------------------------------------------------------- reference SQL
 
 CLEAN_RATINGS_CTE = """
@@ -229,8 +234,13 @@ def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 def titled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ratings with the current title; unlisted items keep a null title."""
-    clean = load_clean_ratings(spark, data_dir)
-    return cat.join_spread(clean, load_current_titles(spark, data_dir), "item_id", by="user_id").select(
+    raw = tables.ratings(spark, data_dir)
+    tasks = math.ceil(raw.count() / RATINGS_PER_TASK)
+    if tasks <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        tasks = None
+    else:
+        raw = raw.repartition(tasks, "user_id", "item_id")
+    return cat.join_spread(rt.clean_ratings(raw), load_current_titles(spark, data_dir), "item_id", by="user_id", tasks=tasks).select(
         "user_id", "item_id", "rating", "title")
 
 
