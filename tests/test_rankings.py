@@ -32,3 +32,11 @@ def test_rankings_are_not_shuffled(table, monkeypatch):
     v = np.array([r.v for r in table.orderBy("id").collect()])
     want = {(u, n): i for u, s in enumerate(v @ v.T) for n, i in enumerate(np.lexsort((np.arange(90), -s)), 1)}
     assert {(r.user_id, r.rank): r.item_id for r in ranked.collect()} == want
+
+
+def test_a_repeated_id_has_one_ranking(table):
+    users = table.where("id < 5").union(table.where("id = 3"))
+    places = {}
+    for r in scoring.full_rankings(users, table).collect():
+        places.setdefault(r.user_id, []).append(r.rank)
+    assert {u: sorted(p) for u, p in places.items()} == {u: list(range(1, 181 if u == 3 else 91)) for u in range(5)}
