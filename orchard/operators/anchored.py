@@ -23,11 +23,13 @@ hot, is gathered into one task:
    The anchors of a segment are the orbit of its first time under ``next``.
 4. Orbits are expanded by pointer doubling: jump tables ``next^(2^j)`` are
    built by self-joins, then the anchor set grows as ``P | jump_j(P)`` for
-   ``j`` from high to low. Times with no further window leave the tables. Both loops take ``log2`` of the longest segment (in
-   buckets) rounds; every jump table and anchor set is checkpointed to the
-   shared work folder, which keeps plans small and lets a lost executor
-   recompute only one round. The first tables (distinct times, bucket
-   summary) have a short lineage and are only persisted.
+   ``j`` from high to low. Times with no further window leave the tables, and so
+   do times that neither start a segment nor are reached by a jump of the table
+   before: orbits run together, so each table is much smaller than the one before.
+   Both loops take ``log2`` of the longest segment (in buckets) rounds; every jump
+   table and anchor set is checkpointed to the shared work folder, which keeps
+   plans small and lets a lost executor recompute only one round. The first tables
+   (distinct times, bucket summary) have a short lineage and are only persisted.
 5. Each row joins the anchors of its bucket and the bucket before on equality
    keys, and windows aggregate with map-side combining.
 """
@@ -109,14 +111,16 @@ def anchors(times: DataFrame, keys: list[str], threshold_s: int) -> DataFrame:
     jump = _save(nxt)
 
     # 4. pointer doubling
+    starts = s.where("_start").select(*keys, F.col("_min").alias("_t"))
     jumps = [jump]
     for _ in range(rounds - 1):
-        a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
+        reached = jumps[-1].select(*keys, F.col("_n").alias("_t")).unionByName(starts)
+        a, b = jumps[-1].join(reached, [*keys, "_t"], "left_semi").alias("a"), jumps[-1].alias("b")
         cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys] + [F.col("a._n") == F.col("b._t")]
         nxt2 = a.join(b, cond).select(*[F.col(f"a.{k}") for k in keys],
                                       F.col("a._t"), F.col("b._n").alias("_n"))
         jumps.append(_save(nxt2))
-    found = s.where("_start").select(*keys, F.col("_min").alias("_t"))
+    found = starts
     for j in reversed(range(rounds)):
         step = (found.join(jumps[j], [*keys, "_t"])
                 .select(*keys, F.col("_n").alias("_t")))

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
+from orchard.operators import anchored
 from orchard.operators.anchored import anchored_baskets
 
 T = 6000
@@ -73,3 +74,22 @@ def test_threshold_examples(spark):
 def test_empty_input_gives_no_windows(spark):
     df = spark.createDataFrame([], "member_id long, logged_at timestamp_ntz, item string")
     assert anchored_baskets(df, ["member_id"], "logged_at", "item", T).count() == 0
+
+
+def test_jump_tables_shrink(spark, monkeypatch):
+    """Only times that can still be anchors are followed further."""
+    sizes, save = [], anchored._save
+
+    def counted(table):
+        saved = save(table)
+        if "_n" in saved.columns:
+            sizes.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(anchored, "_save", counted)
+    times = np.cumsum(np.random.default_rng(5).integers(1, 400, 3000))  # made-up seconds of a long busy stretch
+    rows = [(1, BASE + timedelta(seconds=int(t)), "a") for t in times]
+    df = spark.createDataFrame(rows, "member_id long, logged_at timestamp_ntz, item string")
+    got = {(r.member_id, r.window_start): (r.n_lines, list(r.items)) for r in anchored_baskets(df, ["member_id"], "logged_at", "item", T).collect()}
+    assert got == sequential(rows, True)
+    assert sizes[3] < sizes[0] / 2
