@@ -27,21 +27,18 @@ def parse_till_time(text: Column | str) -> Column:
     """Zoneless timestamp of a till time string, or null when unparseable."""
     s = F.col(text) if isinstance(text, str) else text
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, TILL_TIME_PATTERN, i)
-
-    matched = s.rlike(TILL_TIME_PATTERN)
-    marker = part(4)
-    hour = part(5).cast("int")
-    minute = part(6).cast("int")
-    second = part(7).cast("int")
-    hour24 = (
-        F.when(marker == "", hour)
-        .when((hour >= 1) & (hour <= 12),
-              (hour % 12) + F.when(marker == AFTERNOON, 12).otherwise(0))
-    )
-    ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        hour24, minute, second.cast("decimal(16,6)"),
-    )
-    return F.when(matched & (minute < 60) & (second < 60), ts)
+    def read(parts: Column) -> Column:
+        """Time from year, month, day, a marker on 12-hour clocks, hour, minute and second."""
+        year, month, day = (parts[i].cast("int") for i in range(3))
+        hour, minute, second = (F.element_at(parts, i).cast("int") for i in (-3, -2, -1))
+        hour24 = (
+            F.when(F.size(parts) == 6, hour)
+            .when((hour >= 1) & (hour <= 12),
+                  (hour % 12) + F.when(parts[3] == AFTERNOON, 12).otherwise(0))
+        )
+        ts = F.try_make_timestamp_ntz(year, month, day, hour24, minute, second.cast("decimal(16,6)"))
+        return F.when((minute < 60) & (second < 60), ts)
+
+    # the pattern is matched and the text split once per row; the lambda gives the parts a name
+    parts = F.split(F.translate(s, "/:", "  "), " ")
+    return F.when(s.rlike(TILL_TIME_PATTERN), F.transform(F.array(parts), read)[0])

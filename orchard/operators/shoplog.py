@@ -72,8 +72,9 @@ def unparseable_of(parsed: DataFrame) -> DataFrame:
 
 
 def basket_lines_of(shop_log: DataFrame) -> DataFrame:
-    """Typed rows usable for baskets: parseable time and a non-empty item."""
-    return basket_columns(typed_log(shop_log))
+    """Typed rows usable for baskets, one per log_id: parseable time and a non-empty item."""
+    # re-sent lines are copies, so they are equal in these columns too; the other columns are not exchanged
+    return basket_columns(typed_of(parsed_lines(shop_log))).distinct()
 
 
 def basket_columns(typed: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from orchard.functions.timeparse import AFTERNOON, MORNING, parse_till_time
 
@@ -39,3 +40,10 @@ def test_parse_matches_rules(spark, cases):
     df = spark.createDataFrame(rows, "t string")
     got = {r.t: r.p for r in df.select("t", parse_till_time("t").alias("p")).collect()}
     assert got == want
+
+
+def test_a_text_is_matched_once(spark):
+    """Matching is most of the cost of reading a till log."""
+    plan = spark.range(1).select(parse_till_time(F.concat(F.col("id").cast("string"), F.lit("/1/1 08:00:00"))).alias("t"))
+    shown = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert shown.count("RLIKE") + shown.count("regexp_extract") == 1
