@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -148,7 +149,9 @@ def start(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
     lines = shoplog.basket_columns(shoplog.typed_of(shoplog.parsed_lines(uploads)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)  # read twice, parsed once
         add_batch(spark, batch, batch_id, out_dir, threshold_s)
+        batch.unpersist()
         merge_segments(spark, batch_id, out_dir)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}

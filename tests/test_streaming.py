@@ -119,3 +119,11 @@ def test_merged_segments_give_the_same_baskets(spark, tmp_path, monkeypatch):
     got = sorted((r.member_id, r.window_start, r.n_lines, r["items"]) for r in shop_baskets.read_table(spark, str(tmp_path)).collect())
     assert got == sorted((m, at, len(x), sorted(set(x))) for m, mine in want.items() for at, x in mine)
     assert (tmp_path / "lines" / "0-3").exists() and shop_baskets.segments(5) == [(0, 3), (4, 4)]
+
+
+def test_a_batch_is_parsed_once(spark, tiny, monkeypatch):
+    """Uploads are read for their earliest time and again to store them."""
+    kept, add = [], shop_baskets.add_batch
+    monkeypatch.setattr(shop_baskets, "add_batch", lambda spark, batch, *rest: kept.append(batch.is_cached) or add(spark, batch, *rest))
+    shop_baskets.stream_shop_baskets(spark, tiny)
+    assert kept == [True]
