@@ -201,7 +201,9 @@ def read_till_export(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     """
     header = ",".join(field.split()[0] for field in TILL_SCHEMA.split(", "))
     lines = drop_blank_lines(scan_text(spark, path, encoding)).where(F.col("value") != header)
-    return lines.select(F.from_csv("value", TILL_SCHEMA, {"mode": "FAILFAST"}).alias("f")).select("f.*")
+    # Spark may parse a line before it applies these filters, so what is no record is parsed as null
+    record = F.when((F.length("value") > 0) & (F.col("value") != header), F.col("value"))
+    return lines.select(F.from_csv(record, TILL_SCHEMA, {"mode": "FAILFAST"}).alias("f")).select("f.*")
 
 
 def write_baskets(baskets: DataFrame, path: str, items_col: str = "items") -> None:
