@@ -1,10 +1,12 @@
 """Approximate nearest neighbours by cosine with an inverted-file index.
 
 Unit vectors are clustered with ``pyspark.ml`` k-means into about sqrt(N)
-cells, trained on all of them. Every vector is stored in its nearest
+cells, trained on all of them or, in large tables, on a sample that grows with the
+number of cells (``train_cells``). Every vector is stored in its nearest
 cell and probes its ``n_probe`` nearest cells; candidates are the members of
-the probed cells, scored exactly. A task holds a block of queries and reads the
-cells one after another, so no vector is copied for the cells that it probes. Cell
+the probed cells, scored exactly. Queries are sent to the cells that they probe
+while that makes no more copies than the table has rows. Otherwise a task holds
+a block of queries and reads the cells one after another, without copies. Cell
 assignment is a NumPy product of each Arrow batch with the centroid matrix
 (sqrt(N) x dim values, broadcast once). Work is about N x n_probe x N / cells
 dot products instead of N^2, and a candidate list never spans more than
@@ -26,15 +28,20 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions import vectors as vx
-from orchard.operators.catalog import join_spread
+from orchard.operators.blocks import matrix
 from orchard.session import checkpoint
 
+#: Cells are trained on so many vectors, or on so many for each cell if that is more.
+TRAINING_ROWS, TRAINING_ROWS_PER_CELL = 100_000, 64
+ROWS_AT_ONCE = 1024  # rows whose distances to all centres a task holds
+
 
 class CellIndex(NamedTuple):
     """Unit vectors by their nearest cell: ``homes`` has id, v, dim and home, ``size`` rows."""
@@ -51,10 +58,17 @@ def _keyed_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 20)) < bound)
 
 
-def train_cells(units: DataFrame, n_cells: int, seed: int) -> np.ndarray:
-    """Centroid matrix (n_cells x dim) of k-means on all unit vectors."""
-    model = KMeans(k=n_cells, maxIter=5, seed=seed, featuresCol="features").fit(
-        units.select(array_to_vector("v").alias("features")))
+def train_cells(units: DataFrame, n: int, n_cells: int, seed: int) -> np.ndarray:
+    """Centroid matrix (n_cells x dim) of k-means on the ``n`` unit vectors.
+
+    Work on all of them would grow with n * sqrt(n), so larger tables give a keyed
+    sample of about ``TRAINING_ROWS``, or ``TRAINING_ROWS_PER_CELL`` for each cell if
+    that is more, and start from random ones of these. Every vector is indexed all the
+    same, and the probe count is measured against exact neighbours afterwards.
+    """
+    share = max(TRAINING_ROWS, TRAINING_ROWS_PER_CELL * n_cells) / max(n, 1)
+    model = KMeans(k=n_cells, maxIter=5, seed=seed, featuresCol="features", initMode="random" if share < 1 else "k-means||").fit(
+        _keyed_sample(units, share, seed).select(array_to_vector("v").alias("features")))
     return np.array(model.clusterCenters(), dtype=np.float64)
 
 
@@ -76,21 +90,21 @@ def place(units: DataFrame, centres, keep: int) -> DataFrame:
 
     def run(batches):
         c = bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["v"].to_numpy()).astype(np.float64)
-            ranks = _cell_ranks(x, c, keep).astype(np.int32)
-            yield pdf.assign(cells=list(ranks))
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = pa.Table.from_batches([batch.slice(at, ROWS_AT_ONCE)])
+                ranks = _cell_ranks(matrix(rows), c, keep).astype(np.int32)
+                cells = pa.FixedSizeListArray.from_arrays(pa.array(ranks.ravel()), ranks.shape[1]).cast(pa.list_(pa.int32()))
+                yield from rows.append_column("cells", cells).to_batches()
 
-    return units.mapInPandas(run, "id long, v array<double>, dim int, cells array<int>")
+    return units.select("id", "v", "dim").mapInArrow(run, "id long, v array<double>, dim int, cells array<int>")
 
 
 def build_index(units: DataFrame, k: int, seed: int = 11) -> CellIndex:
     """Cells over unit vectors (id, v, dim), each holding more than ``k`` of them on average."""
     n = units.count()
     n_cells = max(1, min(math.ceil(math.sqrt(n)), n // (2 * k + 1)))
-    centres = train_cells(units, n_cells, seed)
+    centres = train_cells(units, n, n_cells, seed)
     homes = checkpoint(place(units, centres, 1).select("id", "v", "dim", F.col("cells")[0].alias("home")))
     return CellIndex(centres, homes, n)
 
@@ -121,7 +135,11 @@ def calibrate_probes(index: CellIndex, queries: DataFrame, n_queries: int, k: in
 def search_index(index: CellIndex, queries: DataFrame, k: int, n_probe: int, block_rows: int = 2048) -> DataFrame:
     """user_id (the query), item_id, cosine: at least the k best in the probed cells for the unit vectors (id, v, dim)."""
     from orchard.operators.scoring import best_of_blocks
-    asking = place(queries, index.centres, min(max(n_probe, 1), index.centres.shape[0]))
+    n_probe = min(max(n_probe, 1), index.centres.shape[0])
+    asking = place(queries, index.centres, n_probe)
+    if queries.count() * n_probe <= index.size:
+        sent = checkpoint(asking.select("id", "v", "dim", F.explode("cells").alias("home")))
+        return best_of_blocks(sent, index.homes, k, True, "cosine", block_rows, within="home")
     return best_of_blocks(asking, index.homes, k, True, "cosine", block_rows, near="home")
 
 
@@ -189,8 +207,9 @@ def nearest_unseen(asked: DataFrame, seen: DataFrame, vecs: DataFrame, k: int =
         near = search_index(index, queries, length, n_probe)
         near = near.withColumn("cosine", F.round("cosine", 12)).withColumn(  # equal vectors may differ in their last digits
             "rank", F.row_number().over(best)).where(F.col("rank") <= length)
-        near = near.select(F.col("user_id").alias("liked_item_id"), "item_id", "cosine")
-        offered = join_spread(asked, near, "liked_item_id", by="user_id", how="inner")
+        # saved, so that adaptive execution can split the users of a hot item without copies of its list
+        near = checkpoint(near.select(F.col("user_id").alias("liked_item_id"), "item_id", "cosine"))
+        offered = asked.join(near, "liked_item_id")
         unseen = offered.join(seen.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
         listed = checkpoint(unseen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))
         full = listed.where(F.col("rank") == k).select("user_id")

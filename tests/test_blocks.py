@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
@@ -34,6 +35,36 @@ def test_index_search_needs_no_copies(table):
     assert not copies(neighbours.search_index(index, index.homes.select("id", "v", "dim"), 3, 2, block_rows=10))
 
 
+def test_few_queries_meet_only_the_cells_that_they_probe(table):
+    """Each block of queries used to read the whole table, whatever they probed."""
+    index = neighbours.build_index(neighbours.unit_vectors(table), 3)
+    few = index.homes.where("id % 30 = 0").select("id", "v", "dim")
+    found = neighbours.search_index(index, few, 3, len(index.centres), block_rows=10)
+    assert "CartesianProduct" not in found._jdf.queryExecution().executedPlan().toString()
+    v = np.array([r.v for r in table.orderBy("id").collect()])
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    got = {}
+    for r in found.orderBy(F.desc("cosine")).collect():
+        got.setdefault(r.user_id, []).append(r.item_id)
+    assert {u: i[:3] for u, i in got.items()} == {u: np.argsort(-(v @ v[u]))[1:4].tolist() for u in range(0, 120, 30)}
+
+
+def test_cells_of_a_large_table_are_trained_on_a_sample(table, monkeypatch):
+    """Training on every vector grows faster than the table; all of them are indexed all the same."""
+    trained = []
+
+    class Counted(KMeans):
+        def fit(self, dataset, params=None):
+            trained.append(dataset.count())
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(neighbours, "KMeans", Counted)
+    monkeypatch.setattr(neighbours, "TRAINING_ROWS", 60)
+    monkeypatch.setattr(neighbours, "TRAINING_ROWS_PER_CELL", 2)
+    index = neighbours.build_index(neighbours.unit_vectors(table), 3)
+    assert 30 < trained[0] < 90 and index.homes.count() == index.size == 120
+
+
 def test_many_missing_and_equal_scores(spark):
     nan = float("nan")
     rows = [(i, [nan, nan] if i % 3 == 0 else [1.0, 0.0], 2) for i in range(60)]
