@@ -39,7 +39,7 @@ from orchard.operators.blocks import matrix
 from orchard.session import checkpoint
 
 #: Cells are trained on so many vectors, or on so many for each cell if that is more.
-TRAINING_ROWS, TRAINING_ROWS_PER_CELL = 100_000, 64
+TRAINING_ROWS, TRAINING_ROWS_PER_CELL = 50_000, 40
 ROWS_AT_ONCE = 1024  # rows whose distances to all centres a task holds
 
 
@@ -67,8 +67,15 @@ def train_cells(units: DataFrame, n: int, n_cells: int, seed: int) -> np.ndarray
     same, and the probe count is measured against exact neighbours afterwards.
     """
     share = max(TRAINING_ROWS, TRAINING_ROWS_PER_CELL * n_cells) / max(n, 1)
-    model = KMeans(k=n_cells, maxIter=5, seed=seed, featuresCol="features", initMode="random" if share < 1 else "k-means||").fit(
-        _keyed_sample(units, share, seed).select(array_to_vector("v").alias("features")))
+    drawn, options = units, {}
+    if share < 1:
+        # the block solver doesn't compare all cells with each other, but fails on fewer different vectors than cells
+        drawn = checkpoint(_keyed_sample(units, share, seed).select("v").distinct())
+        n_cells, options = min(n_cells, drawn.count()), {"initMode": "random", "solver": "block"}
+    if n_cells < 2:  # any centre will do for a single cell
+        return np.array([drawn.first()["v"]], dtype=np.float64)
+    model = KMeans(k=n_cells, maxIter=5, seed=seed, featuresCol="features", **options).fit(
+        drawn.select(array_to_vector("v").alias("features")))
     return np.array(model.clusterCenters(), dtype=np.float64)
 
 

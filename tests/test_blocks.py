@@ -65,6 +65,15 @@ def test_cells_of_a_large_table_are_trained_on_a_sample(table, monkeypatch):
     assert 30 < trained[0] < 90 and index.homes.count() == index.size == 120
 
 
+@pytest.mark.parametrize("different", [1, 5])
+def test_a_large_table_of_copies_is_indexed(spark, monkeypatch, different):
+    monkeypatch.setattr(neighbours, "TRAINING_ROWS", 60)
+    monkeypatch.setattr(neighbours, "TRAINING_ROWS_PER_CELL", 2)
+    copies_only = spark.createDataFrame([(i, [1.0, float(i % different)], 2) for i in range(120)], "id long, v array<double>, dim int")
+    index = neighbours.build_index(neighbours.unit_vectors(copies_only), 3)
+    assert len(index.centres) == different and index.homes.count() == 120
+
+
 def test_many_missing_and_equal_scores(spark):
     nan = float("nan")
     rows = [(i, [nan, nan] if i % 3 == 0 else [1.0, 0.0], 2) for i in range(60)]
